@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import ReportRules, load_rules
-from .operators import analytics
+from .operators import analytics, approx, trends
 from .operators import directory as dir_ops
 from .operators import facts as fact_ops
 from .operators import kpis as kpi_ops
 from .operators import quality
 from .operators import summaries as sec
-from .sources import tables
+from .plans import export, landing, report
+from .sources import sheets, tables, workbooks
+from .storage import state_path
+from .streaming import ledger_stream
 
 
 def rules_of(spark: SparkSession, folder: str, year: int | None = None) -> ReportRules:
@@ -231,3 +234,165 @@ def branch_ytd_running(spark: SparkSession, folder: str) -> DataFrame:
 
 def expense_mix_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.expense_mix_share(base_of(spark, folder))
+
+
+# Approximate summaries, sampling and trends ----------------------------------
+
+
+def approx_branch_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_branch_ratio_quantiles(base_of(spark, folder))
+
+
+def approx_branches_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_branches_per_group(base_of(spark, folder))
+
+
+def approx_top_expense_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_expense_groups(base_of(spark, folder))
+
+
+def audit_sample(spark: SparkSession, folder: str, k: int = 25, seed: int = 7) -> DataFrame:
+    return trends.audit_sample(ledger_facts(spark, folder), k, seed)
+
+
+def revenue_trend_smoothing(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_trend_smoothing(base_of(spark, folder))
+
+
+def expense_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.expense_forecast(base_of(spark, folder))
+
+
+def ledger_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    rules = rules_of(spark, folder)
+    entries = (
+        fact_ops.attach_branches(
+            tables.read_ledger(spark, folder).where(fact_ops.year_filter(rules)),
+            tables.read_directory(spark, folder),
+            rules,
+        )
+        .where(~dir_ops.is_excluded(rules))
+    )
+    return trends.ledger_anomaly_scores(entries)
+
+
+# Workbooks and landing -------------------------------------------------------
+
+
+def choose_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.choose_workbooks(tables.read_workbook_files(spark, folder), rules_of(spark, folder))
+
+
+def workbook_choice_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_choice_errors(tables.read_workbook_files(spark, folder), rules_of(spark, folder))
+
+
+def sheet_ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.sheet_ledger_scan(tables.read_sheet_rows(spark, folder))
+
+
+def sheet_ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.sheet_ledger_quarantine(tables.read_sheet_rows(spark, folder))
+
+
+def ledger_landing_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or state_path(spark, "ledger_landing", folder)
+    return landing.ledger_landing_write(tables.read_ledger(spark, folder), target)
+
+
+def folder_ledger_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or state_path(spark, "folder_ingest", folder)
+    return landing.folder_ledger_ingest(
+        tables.read_workbook_files(spark, folder), tables.read_sheet_rows(spark, folder), rules_of(spark, folder), target
+    )
+
+
+def branch_directory_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or state_path(spark, "directory_upsert", folder)
+    return landing.branch_directory_upsert(tables.read_directory(spark, folder), target)
+
+
+# Report document and exports -------------------------------------------------
+
+
+def year_report(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    return report.year_report(base_of(spark, folder, year))
+
+
+def multi_year_document(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    return report.multi_year_document(report.year_report(base_of(spark, folder, year)))
+
+
+def budget_report_export(
+    spark: SparkSession, folder: str, path: str | None = None, year: int | None = None
+) -> DataFrame:
+    path = path or state_path(spark, "report_document", folder)
+    return export.budget_report_export(
+        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder, year), path
+    )
+
+
+def report_sections_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or state_path(spark, "report_sections", folder)
+    return export.write_report_sections(
+        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder), target
+    )
+
+
+def report_year_refresh(
+    spark: SparkSession, folder: str, year: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Refresh one year's section partitions; the year defaults to the latest ledger year."""
+    target = target or state_path(spark, "report_sections", folder)
+    ledger = tables.read_ledger(spark, folder)
+    if year is None:
+        year = kpi_ops.active_year(ledger, ReportRules()).first()["active_year"]
+    return export.report_year_refresh(
+        ledger, tables.read_directory(spark, folder), rules_of(spark, folder), target, int(year)
+    )
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _stream_state(spark: SparkSession, job: str, folder: str) -> str:
+    return state_path(spark, job, folder)
+
+
+def stream_branch_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    return ledger_stream.stream_branch_month_totals(
+        stream, tables.read_directory(spark, folder), rules_of(spark, folder),
+        _stream_state(spark, "stream_branch_month_totals", folder),
+    )
+
+
+def stream_comparable_months(spark: SparkSession, folder: str) -> DataFrame:
+    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    return ledger_stream.stream_comparable_months(
+        stream, tables.read_directory(spark, folder), rules_of(spark, folder),
+        _stream_state(spark, "stream_comparable_months", folder),
+    )
+
+
+def stream_year_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    return ledger_stream.stream_year_kpis(
+        stream, tables.read_directory(spark, folder), rules_of(spark, folder),
+        _stream_state(spark, "stream_year_kpis", folder),
+    )
+
+
+def stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    return ledger_stream.stream_daily_arrivals(stream, _stream_state(spark, "stream_daily_arrivals", folder))
+
+
+def stream_late_entries(spark: SparkSession, folder: str, days: int = 45) -> DataFrame:
+    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    return ledger_stream.stream_late_entries(stream, _stream_state(spark, "stream_late_entries", folder), days)
+
+
+def stream_directory_state(spark: SparkSession, folder: str) -> DataFrame:
+    stream = ledger_stream.directory_stream(spark, folder, "branch_directory.parquet")
+    return ledger_stream.stream_directory_state(stream, _stream_state(spark, "stream_directory_state", folder))

@@ -108,7 +108,12 @@ def entry_totals(ledger: DataFrame) -> DataFrame:
 
 def report_base(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
     """Reduced, enriched, filtered and classified ledger; the source of every section."""
-    totals = entry_totals(ledger.where(year_filter(rules)))
+    return base_from_totals(entry_totals(ledger.where(year_filter(rules))), directory, rules)
+
+
+def base_from_totals(totals: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
+    """The report base from :func:`entry_totals` output (batch or streaming state)."""
+    totals = totals.where(year_filter(rules))
     kept = (
         attach_branches(totals, directory, rules)
         .where(~is_excluded(rules))
