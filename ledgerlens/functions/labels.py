@@ -46,3 +46,12 @@ def month_name(c: Column | str) -> Column:
     m = F.col(c) if isinstance(c, str) else c
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
     return F.when(m.between(1, 12), F.element_at(names, m))
+
+
+# The same character set as a SQL expression, for reference queries in DuckDB.
+WHITESPACE_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+
+
+def normalize_sql(expr: str) -> str:
+    """SQL twin of :func:`normalize_label`."""
+    return f"upper(trim({expr}, {WHITESPACE_SQL}))"

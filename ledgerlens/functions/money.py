@@ -46,3 +46,13 @@ def variance(actual: Column | str, budget: Column | str) -> Column:
 def round_amount(c: Column | str) -> Column:
     """Amount rounded to 2 places, ties to even, as a double."""
     return F.bround(_col(c), 2).cast("double")
+
+
+def pct_sql(n: str, d: str) -> str:
+    """SQL twin of :func:`pct` for reference queries (computed in doubles)."""
+    return f"(CASE WHEN ({d}) = 0 THEN 0.0 ELSE round_even(CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) * 100, 2) END)"
+
+
+def sum_sql(expr: str) -> str:
+    """SQL twin of :func:`safe_sum`."""
+    return f"coalesce(sum({expr}), 0)"

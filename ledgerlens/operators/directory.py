@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import ReportRules
 from ..functions import matches_any
+from ..functions.labels import normalize_sql
 from ..sources.tables import ATTRIBUTES, DIRECTORY_COLUMNS
 
 LOOKUP_COLUMNS = ("code",) + ATTRIBUTES
@@ -87,3 +88,52 @@ def directory_key_conflicts(directory: DataFrame) -> DataFrame:
             F.filter(F.array(*changed_flags), lambda x: x.isNotNull()).alias("changed"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+
+LATEST_BRANCHES_SQL = """
+SELECT branch_id, row_no, code, store, region, auditor, manager, supervisor, state
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY row_no DESC) AS rn
+  FROM branch_directory WHERE branch_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+BRANCH_REPORT_ATTRIBUTES_SQL = f"""
+WITH latest AS ({LATEST_BRANCHES_SQL}),
+rules AS (SELECT rule_kind, {normalize_sql('rule_value')} AS v FROM report_rules),
+filled AS (
+  SELECT branch_id,
+    coalesce(code, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'code_prefix') || CAST(branch_id AS VARCHAR)) AS code,
+    coalesce(store, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'missing_label')) AS store,
+    coalesce(region, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'missing_label')) AS region,
+    coalesce(auditor, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'missing_label')) AS auditor,
+    coalesce(manager, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'missing_label')) AS manager,
+    coalesce(supervisor, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'missing_label')) AS supervisor,
+    coalesce(state, (SELECT max(rule_value) FROM report_rules WHERE rule_kind = 'missing_label')) AS state
+  FROM latest
+)
+SELECT *,
+  CASE WHEN {normalize_sql('code')} IN (SELECT v FROM rules WHERE rule_kind = 'excluded_code') THEN 'code'
+       WHEN {normalize_sql('region')} IN (SELECT v FROM rules WHERE rule_kind = 'excluded_region') THEN 'region'
+  END AS excluded_by
+FROM filled
+"""
+
+DIRECTORY_KEY_CONFLICTS_SQL = """
+WITH per_key AS (
+  SELECT branch_id, count(*) AS lines, max(row_no) AS winning_row_no,
+    count(DISTINCT coalesce(code, chr(0))) AS code_n, count(DISTINCT coalesce(store, chr(0))) AS store_n,
+    count(DISTINCT coalesce(region, chr(0))) AS region_n, count(DISTINCT coalesce(auditor, chr(0))) AS auditor_n,
+    count(DISTINCT coalesce(manager, chr(0))) AS manager_n, count(DISTINCT coalesce(supervisor, chr(0))) AS supervisor_n,
+    count(DISTINCT coalesce(state, chr(0))) AS state_n
+  FROM branch_directory WHERE branch_id IS NOT NULL GROUP BY branch_id HAVING count(*) >= 2
+)
+SELECT branch_id, lines, winning_row_no,
+  list_filter([CASE WHEN code_n > 1 THEN 'code' END, CASE WHEN store_n > 1 THEN 'store' END,
+               CASE WHEN region_n > 1 THEN 'region' END, CASE WHEN auditor_n > 1 THEN 'auditor' END,
+               CASE WHEN manager_n > 1 THEN 'manager' END, CASE WHEN supervisor_n > 1 THEN 'supervisor' END,
+               CASE WHEN state_n > 1 THEN 'state' END], lambda x: x IS NOT NULL) AS changed
+FROM per_key
+"""

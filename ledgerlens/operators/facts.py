@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..config import ReportRules
 from ..functions import matches_any
-from .directory import LOOKUP_COLUMNS, is_excluded, latest_branches, report_attributes
+from ..functions.labels import normalize_sql
+from .directory import LATEST_BRANCHES_SQL, LOOKUP_COLUMNS, is_excluded, latest_branches, report_attributes
 
 LEDGER_KEYS = ("year", "month", "branch_id", "account_group")
 
@@ -125,3 +126,57 @@ def base_from_totals(totals: DataFrame, directory: DataFrame, rules: ReportRules
 def comparable_months(base: DataFrame) -> DataFrame:
     """(year, month) pairs with a positive revenue entry after exclusions."""
     return comparable_months_of(base, F.col("has_positive"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+# Row-level joins throughout: no pre-aggregation, so it checks the reduced plan above.
+
+
+def _rule_value(kind: str) -> str:
+    return f"(SELECT max(rule_value) FROM report_rules WHERE rule_kind = '{kind}')"
+
+
+def in_rules_sql(expr: str, kind: str) -> str:
+    return f"coalesce({normalize_sql(expr)} IN (SELECT {normalize_sql('rule_value')} FROM report_rules WHERE rule_kind = '{kind}'), false)"
+
+
+ENRICHED_SQL = f"""
+SELECT l.source_file, l.sheet_row, l.year, l.month, l.branch_id, l.account_group, l.actual, l.budget, l.loaded_at,
+  coalesce(b.code, {_rule_value('code_prefix')} || CAST(l.branch_id AS VARCHAR)) AS code,
+  coalesce(b.store, {_rule_value('missing_label')}) AS store,
+  coalesce(b.region, {_rule_value('missing_label')}) AS region,
+  coalesce(b.auditor, {_rule_value('missing_label')}) AS auditor,
+  coalesce(b.manager, {_rule_value('missing_label')}) AS manager,
+  coalesce(b.supervisor, {_rule_value('missing_label')}) AS supervisor,
+  coalesce(b.state, {_rule_value('missing_label')}) AS state
+FROM ledger_entries l
+LEFT JOIN ({LATEST_BRANCHES_SQL}) b ON l.branch_id = b.branch_id
+"""
+
+FACTS_CTE_SQL = f"""
+WITH enriched AS ({ENRICHED_SQL}),
+kept AS (
+  SELECT *, {in_rules_sql('account_group', 'revenue_group')} AS is_revenue
+  FROM enriched
+  WHERE year IS NOT NULL
+    AND NOT {in_rules_sql('code', 'excluded_code')}
+    AND NOT {in_rules_sql('region', 'excluded_region')}
+),
+cmonths AS (
+  SELECT DISTINCT year, month FROM kept WHERE is_revenue AND actual > 0 AND month IS NOT NULL
+),
+facts AS (
+  SELECT k.*, (c.year IS NOT NULL) AS is_comparable
+  FROM kept k LEFT JOIN cmonths c ON k.year = c.year AND k.month = c.month
+)
+"""
+
+ENRICH_LEDGER_SQL = ENRICHED_SQL
+
+LEDGER_FACTS_SQL = FACTS_CTE_SQL + """
+SELECT year, month, branch_id, account_group, actual, budget, code, store, region, auditor,
+       manager, supervisor, state, is_revenue, is_comparable
+FROM facts
+"""
+
+COMPARABLE_MONTHS_SQL = FACTS_CTE_SQL + "SELECT year, month FROM cmonths"

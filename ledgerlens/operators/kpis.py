@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..config import ReportRules
 from ..functions import month_name, pct, round_amount, total, variance
-from .summaries import branch_summary
+from ..functions.money import pct_sql, sum_sql
+from .facts import FACTS_CTE_SQL
+from .summaries import BRANCH_SUMMARY_SQL, branch_summary, month_name_sql
 
 
 def _year_aggregates() -> list:
@@ -92,3 +94,58 @@ def active_year(ledger: DataFrame, rules: ReportRules) -> DataFrame:
     if rules.year is not None:
         return ledger.sparkSession.range(1).select(F.lit(int(rules.year)).cast("int").alias("active_year"))
     return ledger.agg(F.max("year").cast("int").alias("active_year"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+
+_YEAR_FIGURES_SQL = FACTS_CTE_SQL + f"""
+, figures AS (
+  SELECT year,
+    min(CASE WHEN is_comparable THEN month END) AS first_month,
+    max(CASE WHEN is_comparable THEN month END) AS last_month,
+    count(DISTINCT CASE WHEN is_comparable THEN month END) AS months,
+    {sum_sql('CASE WHEN is_comparable AND is_revenue THEN actual END')} AS rev_actual,
+    {sum_sql('CASE WHEN is_comparable AND is_revenue THEN budget END')} AS rev_budget,
+    {sum_sql('CASE WHEN is_comparable AND NOT is_revenue THEN actual END')} AS exp_actual,
+    {sum_sql('CASE WHEN is_comparable AND NOT is_revenue THEN budget END')} AS exp_budget,
+    {sum_sql('CASE WHEN is_revenue THEN budget END')} AS rev_budget_year,
+    {sum_sql('CASE WHEN NOT is_revenue THEN budget END')} AS exp_budget_year
+  FROM facts GROUP BY year
+),
+labelled AS (
+  SELECT *,
+    CASE WHEN first_month IS NULL THEN CAST(year AS VARCHAR)
+         ELSE {month_name_sql('first_month')}
+              || '-' || {month_name_sql('last_month')} || ' ' || CAST(year AS VARCHAR) END AS period
+  FROM figures
+)
+"""
+
+PERIOD_LABEL_SQL = _YEAR_FIGURES_SQL + "SELECT year, period, first_month, last_month, months FROM labelled"
+
+COMPARABLE_TOTALS_SQL = _YEAR_FIGURES_SQL + "SELECT year, rev_actual, rev_budget, exp_actual, exp_budget FROM labelled"
+
+ANNUAL_BUDGET_SQL = _YEAR_FIGURES_SQL + "SELECT year, rev_budget_year, exp_budget_year FROM labelled"
+
+
+def _round_sql(expr: str) -> str:
+    return f"round_even(CAST({expr} AS DOUBLE), 2)"
+
+
+YEAR_KPIS_SQL = _YEAR_FIGURES_SQL + f"""
+, counts AS (SELECT year, count(*) AS branch_count FROM ({BRANCH_SUMMARY_SQL}) GROUP BY year)
+SELECT l.year, period, coalesce(c.branch_count, 0) AS branch_count,
+  {_round_sql('rev_actual')} AS rev_actual, {_round_sql('rev_budget')} AS rev_budget,
+  {_round_sql('exp_actual')} AS exp_actual, {_round_sql('exp_budget')} AS exp_budget,
+  {_round_sql('rev_budget_year')} AS rev_budget_year, {_round_sql('exp_budget_year')} AS exp_budget_year,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio,
+  {pct_sql('exp_budget', 'rev_budget')} AS exp_ratio_budget,
+  {_round_sql('rev_actual - exp_actual')} AS result,
+  {pct_sql('rev_actual - rev_budget', 'rev_budget')} AS rev_var,
+  {pct_sql('exp_actual - exp_budget', 'exp_budget')} AS exp_var
+FROM labelled l LEFT JOIN counts c ON l.year = c.year
+"""
+
+LEDGER_YEARS_SQL = "SELECT year, count(*) AS entries FROM ledger_entries WHERE year IS NOT NULL GROUP BY year"
+
+ACTIVE_YEAR_SQL = "SELECT max(year) AS active_year FROM ledger_entries"

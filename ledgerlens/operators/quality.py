@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..config import ReportRules
 from ..functions import matches_any, normalize_label, normalized_set, total
+from ..functions.labels import normalize_sql
+from ..functions.money import sum_sql
 from .directory import excluded_by, is_excluded
-from .facts import attach_branches, is_revenue, year_filter
+from .facts import ENRICHED_SQL, FACTS_CTE_SQL, in_rules_sql, attach_branches, is_revenue, year_filter
 from .ranking import group_positions
 
 MICROS_PER_DAY = 86_400_000_000
@@ -203,3 +205,114 @@ def excluded_entries_report(ledger: DataFrame, directory: DataFrame, rules: Repo
     return enriched.where(F.col("reason").isNotNull()).select(
         "year", "branch_id", "code", "region", "reason", "rows", "actual", "budget"
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+
+LEDGER_VALIDATION_SQL = FACTS_CTE_SQL + """
+SELECT CAST(NULL AS INTEGER) AS year, 'no_year' AS problem
+FROM (SELECT count(year) AS n FROM ledger_entries) WHERE n = 0
+UNION ALL
+SELECT y.year, 'no_revenue' FROM (SELECT DISTINCT year FROM ledger_entries WHERE year IS NOT NULL) y
+WHERE y.year NOT IN (SELECT year FROM facts WHERE is_revenue)
+UNION ALL
+SELECT DISTINCT year, 'bad_month' FROM facts
+WHERE is_revenue AND actual > 0 AND (month IS NULL OR month NOT BETWEEN 1 AND 12)
+"""
+
+CLASSIFICATION_AUDIT_SQL = f"""
+WITH groups AS (
+  SELECT account_group, count(actual) AS entries, {sum_sql('actual')} AS actual
+  FROM ledger_entries WHERE account_group IS NOT NULL GROUP BY account_group
+)
+SELECT account_group,
+  CASE WHEN {normalize_sql('account_group')} IN
+       (SELECT {normalize_sql('rule_value')} FROM report_rules WHERE rule_kind = 'revenue_group')
+       THEN 'RECEITA' ELSE 'DESPESA' END AS kind,
+  entries, actual,
+  row_number() OVER (ORDER BY actual DESC, account_group) AS position
+FROM groups
+"""
+
+ACCOUNT_GROUP_VARIANTS_SQL = f"""
+WITH raw AS (
+  SELECT account_group, {normalize_sql('account_group')} AS normalized, count(*) AS rows
+  FROM ledger_entries WHERE account_group IS NOT NULL GROUP BY account_group
+)
+SELECT normalized, list_sort(list(account_group)) AS variants, sum(rows) AS rows,
+  normalized IN (SELECT {normalize_sql('rule_value')} FROM report_rules WHERE rule_kind = 'revenue_group') AS is_revenue
+FROM raw GROUP BY normalized HAVING count(*) >= 2
+"""
+
+DUPLICATE_LEDGER_ROWS_SQL = """
+SELECT source_file, sheet_row, count(*) AS copies,
+  count(DISTINCT (year, month, branch_id, account_group, actual, budget, loaded_at)) > 1 AS differing
+FROM ledger_entries GROUP BY source_file, sheet_row HAVING count(*) >= 2
+"""
+
+UNMAPPED_BRANCHES_SQL = f"""
+SELECT branch_id, count(*) AS rows, {sum_sql('actual')} AS actual, {sum_sql('budget')} AS budget,
+  min(year) AS first_year, max(year) AS last_year
+FROM ledger_entries
+WHERE branch_id IS NOT NULL
+  AND branch_id NOT IN (SELECT branch_id FROM branch_directory WHERE branch_id IS NOT NULL)
+GROUP BY branch_id
+"""
+
+INVALID_MONTH_ENTRIES_SQL = f"""
+SELECT year, branch_id, month, count(*) AS rows, {sum_sql('actual')} AS actual, {sum_sql('budget')} AS budget
+FROM ledger_entries WHERE month IS NULL OR month NOT BETWEEN 1 AND 12
+GROUP BY year, branch_id, month
+"""
+
+NULL_FIELD_COUNTS_SQL = """
+SELECT year, count(*) AS rows,
+  count(*) FILTER (WHERE month IS NULL) AS null_month,
+  count(*) FILTER (WHERE branch_id IS NULL) AS null_branch,
+  count(*) FILTER (WHERE account_group IS NULL) AS null_group,
+  count(*) FILTER (WHERE actual IS NULL) AS null_actual,
+  count(*) FILTER (WHERE budget IS NULL) AS null_budget
+FROM ledger_entries GROUP BY year
+"""
+
+
+def late_entries_sql(days: int = 45) -> str:
+    return f"""
+WITH timed AS (
+  SELECT *, epoch_us(loaded_at)
+    - epoch_us(make_timestamptz(year + month // 12, month % 12 + 1, 1, 0, 0, 0, 'UTC')) AS delay_us
+  FROM ledger_entries WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+)
+SELECT year, month, branch_id, count(*) AS rows, {sum_sql('actual')} AS actual,
+  max(floor(delay_us / {MICROS_PER_DAY}))::BIGINT AS max_delay_days
+FROM timed WHERE delay_us > {int(days)} * {MICROS_PER_DAY}
+GROUP BY year, month, branch_id
+"""
+
+
+LATE_ENTRIES_SQL = late_entries_sql(45)
+
+FILE_LOAD_SUMMARY_SQL = f"""
+SELECT source_file, count(*) AS rows, list_sort(list(DISTINCT year) FILTER (WHERE year IS NOT NULL)) AS years,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+  {sum_sql('actual')} AS actual, {sum_sql('budget')} AS budget
+FROM ledger_entries GROUP BY source_file
+"""
+
+REVENUE_REVERSALS_SQL = FACTS_CTE_SQL + """
+SELECT year, month, branch_id, count(*) AS rows, sum(actual) AS reversed
+FROM facts WHERE is_revenue AND actual < 0 GROUP BY year, month, branch_id
+"""
+
+EXCLUDED_ENTRIES_REPORT_SQL = f"""
+WITH enriched AS ({ENRICHED_SQL}),
+marked AS (
+  SELECT *,
+    CASE WHEN {in_rules_sql('code', 'excluded_code')} THEN 'code'
+         WHEN {in_rules_sql('region', 'excluded_region')} THEN 'region' END AS reason
+  FROM enriched WHERE year IS NOT NULL
+)
+SELECT year, branch_id, any_value(code) AS code, any_value(region) AS region, any_value(reason) AS reason,
+  count(*) AS rows, {sum_sql('actual')} AS actual, {sum_sql('budget')} AS budget
+FROM marked WHERE reason IS NOT NULL GROUP BY year, branch_id
+"""

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import MONTH_NAMES
 from ..functions import month_name, pct, total, variance
+from ..functions.money import pct_sql, sum_sql
+from .facts import FACTS_CTE_SQL
 from .directory import LOOKUP_COLUMNS
 from .ranking import group_positions
 
@@ -163,3 +166,103 @@ def branch_account_group_summary(base: DataFrame) -> DataFrame:
         .groupBy("year", "branch_id", "account_group")
         .agg(total("actual").alias("exp_actual"), total("budget").alias("exp_budget"))
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+
+MEASURES_SQL = f"""
+  {sum_sql('CASE WHEN is_revenue THEN actual END')} AS rev_actual,
+  {sum_sql('CASE WHEN is_revenue THEN budget END')} AS rev_budget,
+  {sum_sql('CASE WHEN NOT is_revenue THEN actual END')} AS exp_actual,
+  {sum_sql('CASE WHEN NOT is_revenue THEN budget END')} AS exp_budget,
+  bool_or(is_revenue) AS has_rev, bool_or(NOT is_revenue) AS has_exp"""
+
+def month_name_sql(col: str) -> str:
+    """SQL twin of :func:`month_name`."""
+    names = ", ".join(f"'{n}'" for n in MONTH_NAMES)
+    return f"CASE WHEN {col} BETWEEN 1 AND 12 THEN [{names}][{col}] END"
+
+
+MONTH_NAME_SQL = month_name_sql("month")
+
+BRANCH_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+, agg AS (
+  SELECT year, branch_id, code, store, region, auditor, manager, supervisor, state, {MEASURES_SQL}
+  FROM facts WHERE is_comparable
+  GROUP BY year, branch_id, code, store, region, auditor, manager, supervisor, state
+)
+SELECT year, branch_id, code, store, region, auditor, manager, supervisor, state,
+  rev_actual, rev_budget, exp_actual, exp_budget,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio,
+  {pct_sql('rev_actual - rev_budget', 'rev_budget')} AS rev_var,
+  {pct_sql('exp_actual - exp_budget', 'exp_budget')} AS exp_var
+FROM agg WHERE has_rev
+"""
+
+BRANCH_RANKING_SQL = f"""
+SELECT year, branch_id, rev_actual,
+  row_number() OVER (PARTITION BY year ORDER BY rev_actual DESC, branch_id) AS position
+FROM ({BRANCH_SUMMARY_SQL})
+"""
+
+MONTH_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+, agg AS (SELECT year, month, {MEASURES_SQL} FROM facts WHERE month IS NOT NULL GROUP BY year, month)
+SELECT year, month, {MONTH_NAME_SQL} AS month_name, rev_actual, rev_budget, exp_actual, exp_budget,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio
+FROM agg WHERE has_rev AND has_exp
+"""
+
+BRANCH_MONTH_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+, agg AS (
+  SELECT year, branch_id, month, {MEASURES_SQL} FROM facts
+  WHERE branch_id IS NOT NULL AND month IS NOT NULL GROUP BY year, branch_id, month
+)
+SELECT year, branch_id, month, rev_actual, rev_budget, exp_actual, exp_budget FROM agg
+"""
+
+
+def attribute_summary_sql(attribute: str) -> str:
+    return FACTS_CTE_SQL + f"""
+, agg AS (SELECT year, {attribute}, {MEASURES_SQL} FROM facts WHERE is_comparable GROUP BY year, {attribute})
+SELECT year, {attribute}, rev_actual, rev_budget, exp_actual, exp_budget,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio
+FROM agg WHERE has_rev AND has_exp
+"""
+
+
+REGION_SUMMARY_SQL = attribute_summary_sql("region")
+AUDITOR_SUMMARY_SQL = attribute_summary_sql("auditor")
+SUPERVISOR_SUMMARY_SQL = attribute_summary_sql("supervisor")
+STATE_SUMMARY_SQL = attribute_summary_sql("state")
+
+MANAGER_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+, agg AS (
+  SELECT year, manager, {MEASURES_SQL},
+    count(DISTINCT CASE WHEN is_revenue THEN branch_id END) AS branches
+  FROM facts WHERE is_comparable GROUP BY year, manager
+)
+SELECT year, manager, branches, rev_actual, rev_budget, exp_actual, exp_budget,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio,
+  {pct_sql('rev_actual - rev_budget', 'rev_budget')} AS rev_var,
+  {pct_sql('exp_actual - exp_budget', 'exp_budget')} AS exp_var
+FROM agg WHERE has_rev
+"""
+
+ACCOUNT_GROUP_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+, agg AS (
+  SELECT year, account_group, {sum_sql('actual')} AS exp_actual, {sum_sql('budget')} AS exp_budget
+  FROM facts WHERE is_comparable AND NOT is_revenue AND account_group IS NOT NULL
+  GROUP BY year, account_group
+)
+SELECT year, account_group, exp_actual, exp_budget,
+  {pct_sql('exp_actual - exp_budget', 'exp_budget')} AS exp_var,
+  row_number() OVER (PARTITION BY year ORDER BY exp_actual DESC, account_group) AS position
+FROM agg
+"""
+
+BRANCH_ACCOUNT_GROUP_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+SELECT year, branch_id, account_group, {sum_sql('actual')} AS exp_actual, {sum_sql('budget')} AS exp_budget
+FROM facts
+WHERE is_comparable AND NOT is_revenue AND account_group IS NOT NULL AND branch_id IS NOT NULL
+GROUP BY year, branch_id, account_group
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import strip_label
+from ..functions.labels import WHITESPACE_SQL
 
 # Cell texts read as missing values, besides empty text and "#..." error cells.
 NULL_MARKERS = ("NA", "N/A", "n/a", "NaN", "nan", "-NaN", "NULL", "null", "None", "<NA>", "#N/A")
@@ -97,3 +98,47 @@ def sheet_ledger_quarantine(rows: DataFrame) -> DataFrame:
         bad_column = F.when(failed, F.lit(name)).otherwise(bad_column)
         bad_value = F.when(failed, F.col(cell)).otherwise(bad_value)
     return typed.select("file_path", "row_no", bad_column.alias("bad_column"), bad_value.alias("bad_value"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+
+
+def _cell_sql(cell: str) -> str:
+    text = f"trim({cell}, {WHITESPACE_SQL})"
+    markers = ", ".join(f"'{m}'" for m in NULL_MARKERS)
+    present = f"({cell} IS NOT NULL AND {text} <> '' AND {text} NOT IN ({markers}) AND NOT starts_with({text}, '#'))"
+    return text, present
+
+
+def _typed_sql() -> str:
+    cols = []
+    for name, cell, int_type in NUMERIC_CELLS:
+        text, present = _cell_sql(cell)
+        formed = f"regexp_matches({text}, '{NUMBER_PATTERN}')"
+        if int_type is None:
+            value = f"TRY_CAST({text} AS DECIMAL(18,4))"
+        else:
+            exact = f"TRY_CAST({text} AS DECIMAL(38,18))"
+            value = f"CASE WHEN {exact} = floor({exact}) THEN TRY_CAST({exact} AS {'INTEGER' if int_type == 'int' else 'BIGINT'}) END"
+        cols.append(f"CASE WHEN {present} AND {formed} THEN {value} END AS v_{name}")
+        cols.append(f"(NOT {present} OR ({formed} AND {value} IS NOT NULL)) AS ok_{name}")
+    _, group_present = _cell_sql("group_cell")
+    cols.append(f"CASE WHEN {group_present} THEN group_cell END AS v_group")
+    return "WITH typed AS (SELECT *, " + ",\n  ".join(cols) + " FROM sheet_rows WHERE sheet_index = 0)\n"
+
+
+_ALL_OK_SQL = " AND ".join(f"ok_{name}" for name, _, _ in NUMERIC_CELLS)
+
+SHEET_LEDGER_SCAN_SQL = _typed_sql() + f"""
+SELECT file_path AS source_file, row_no AS sheet_row, v_year AS year, v_month AS month,
+  v_branch_id AS branch_id, v_group AS account_group, v_actual AS actual, v_budget AS budget
+FROM typed WHERE {_ALL_OK_SQL}
+"""
+
+SHEET_LEDGER_QUARANTINE_SQL = _typed_sql() + """
+SELECT file_path, row_no,
+  CASE WHEN NOT ok_year THEN 'year' WHEN NOT ok_month THEN 'month' WHEN NOT ok_branch_id THEN 'branch_id'
+       WHEN NOT ok_actual THEN 'actual' ELSE 'budget' END AS bad_column,
+  CASE WHEN NOT ok_year THEN year_cell WHEN NOT ok_month THEN month_cell WHEN NOT ok_branch_id THEN branch_cell
+       WHEN NOT ok_actual THEN actual_cell ELSE budget_cell END AS bad_value
+FROM typed WHERE NOT (""" + _ALL_OK_SQL + ")\n"

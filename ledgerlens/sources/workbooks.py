@@ -83,3 +83,52 @@ def workbook_choice_errors(files: DataFrame, rules: ReportRules) -> DataFrame:
         .where(F.col("kind").isNotNull())
         .select("folder", "kind", "other_xlsx")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
+
+_CHOICES_SQL = """
+WITH r AS (
+  SELECT max(CASE WHEN rule_kind = 'ledger_file' THEN rule_value END) AS ledger_file,
+         max(CASE WHEN rule_kind = 'ledger_hint' THEN lower(rule_value) END) AS ledger_hint,
+         max(CASE WHEN rule_kind = 'directory_file' THEN rule_value END) AS directory_file,
+         max(CASE WHEN rule_kind = 'directory_hint' THEN lower(rule_value) END) AS directory_hint
+  FROM report_rules
+),
+f AS (
+  SELECT w.*, (w.file_name LIKE '%.xlsx' AND NOT starts_with(w.file_name, '~$')) AS cand,
+    replace(replace(lower(w.file_name), ' ', ''), '_', '') AS key
+  FROM workbook_files w
+),
+flags AS (
+  SELECT f.*,
+    cand AND file_name = (SELECT ledger_file FROM r) AS l_exact,
+    cand AND contains(key, (SELECT ledger_hint FROM r)) AS l_sim,
+    cand AND file_name = (SELECT directory_file FROM r) AS d_exact,
+    cand AND contains(key, (SELECT directory_hint FROM r)) AS d_sim
+  FROM f
+),
+per_folder AS (
+  SELECT folder,
+    min(file_path) FILTER (WHERE l_exact) AS l_exact_path, min(file_path) FILTER (WHERE l_sim) AS l_sim_path,
+    count(*) FILTER (WHERE l_exact OR l_sim) AS matches_ledger,
+    min(file_path) FILTER (WHERE d_exact) AS d_exact_path, min(file_path) FILTER (WHERE d_sim) AS d_sim_path,
+    coalesce(list_sort(list(file_name) FILTER (WHERE cand)), []) AS other_xlsx
+  FROM flags GROUP BY folder
+)
+"""
+
+CHOOSE_WORKBOOKS_SQL = _CHOICES_SQL + """
+SELECT folder, coalesce(l_exact_path, l_sim_path) AS ledger_path,
+  CASE WHEN l_exact_path IS NOT NULL THEN true WHEN l_sim_path IS NOT NULL THEN false END AS ledger_exact,
+  matches_ledger,
+  coalesce(d_exact_path, d_sim_path) AS directory_path,
+  CASE WHEN d_exact_path IS NOT NULL THEN true WHEN d_sim_path IS NOT NULL THEN false END AS directory_exact
+FROM per_folder
+"""
+
+WORKBOOK_CHOICE_ERRORS_SQL = _CHOICES_SQL + """
+SELECT folder, 'ledger' AS kind, other_xlsx FROM per_folder WHERE l_exact_path IS NULL AND l_sim_path IS NULL
+UNION ALL
+SELECT folder, 'directory' AS kind, other_xlsx FROM per_folder WHERE d_exact_path IS NULL AND d_sim_path IS NULL
+"""

@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 from ..config import ReportRules
 from ..functions import total
 from ..operators import facts, kpis, quality
-from ..operators.directory import is_excluded
-from ..operators.summaries import side_measures
+from ..operators.directory import LATEST_BRANCHES_SQL, is_excluded
+from ..operators.facts import FACTS_CTE_SQL
+from ..operators.kpis import YEAR_KPIS_SQL
+from ..operators.quality import LATE_ENTRIES_SQL
+from ..operators.summaries import BRANCH_MONTH_SUMMARY_SQL, side_measures
 from ..sources.tables import DIRECTORY_COLUMNS, LEDGER_COLUMNS, branch_scan, ledger_scan
 
 LEDGER_DDL = ", ".join(f"{c} {t}" for c, t in LEDGER_COLUMNS.items())
@@ -171,3 +174,25 @@ def stream_directory_state(stream: DataFrame, state_dir: str) -> DataFrame:
         state_dir,
         lambda state: state.select("branch_id", *[F.col(f"line.{c}").alias(c) for c in fields]),
     )
+
+
+# Reference SQL (DuckDB) for the final state after all rows arrived, used by the tests.
+
+STREAM_BRANCH_MONTH_TOTALS_SQL = BRANCH_MONTH_SUMMARY_SQL
+
+STREAM_COMPARABLE_MONTHS_SQL = FACTS_CTE_SQL + """
+SELECT year, month, min(loaded_at) AS first_loaded_at
+FROM facts WHERE is_revenue AND actual > 0 AND month IS NOT NULL GROUP BY year, month
+"""
+
+STREAM_YEAR_KPIS_SQL = YEAR_KPIS_SQL
+
+STREAM_DAILY_ARRIVALS_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, count(*) AS rows, count(DISTINCT source_file) AS files,
+  coalesce(sum(actual), 0) AS actual, coalesce(sum(budget), 0) AS budget
+FROM ledger_entries GROUP BY 1
+"""
+
+STREAM_LATE_ENTRIES_SQL = LATE_ENTRIES_SQL
+
+STREAM_DIRECTORY_STATE_SQL = LATEST_BRANCHES_SQL
