@@ -23,9 +23,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.removeprefix("file:")
 
 
+def _code_fingerprint() -> str:
+    """Digest of this package's source, so state written by other code is never reused."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as handle:
+                digest.update(handle.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def state_path(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for ``job`` keyed by ``key`` (e.g. the input folder)."""
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    """A stable folder for ``job`` keyed by ``key`` (e.g. the input folder).
+
+    The same job over the same input with the same code resumes from its
+    state; changed code starts a fresh folder instead of reading old state.
+    """
+    digest = hashlib.sha1(f"{key}|{CODE_FINGERPRINT}".encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "ledgerlens", job, digest)
 
 
