@@ -326,30 +326,45 @@ def multi_year_document(spark: SparkSession, folder: str, year: int | None = Non
 def budget_report_export(
     spark: SparkSession, folder: str, path: str | None = None, year: int | None = None
 ) -> DataFrame:
+    """Write the multi-year JSON document; one status row (nothing written on a problem)."""
     path = path or state_path(spark, "report_document", folder)
-    return export.budget_report_export(
-        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder, year), path
-    )
+    try:
+        document = export.budget_report_export(
+            tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder, year), path
+        )
+    except export.ReportValidationError as refused:
+        return export.export_status(spark, path, None, refused)
+    return export.export_status(spark, path, document, None)
 
 
 def report_sections_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the eight section tables by year; rows per written table and year (none on a problem)."""
     target = target or state_path(spark, "report_sections", folder)
-    return export.write_report_sections(
-        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder), target
-    )
+    try:
+        return export.write_report_sections(
+            tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder), target
+        )
+    except export.ReportValidationError:
+        return spark.createDataFrame([], export.COUNTS_SCHEMA)
 
 
 def report_year_refresh(
     spark: SparkSession, folder: str, year: int | None = None, target: str | None = None
 ) -> DataFrame:
-    """Refresh one year's section partitions; the year defaults to the latest ledger year."""
+    """Refresh one year's section partitions; the year defaults to the latest ledger year.
+
+    Returns the new row count per section, or no rows when validation refuses the year.
+    """
     target = target or state_path(spark, "report_sections", folder)
     ledger = tables.read_ledger(spark, folder)
     if year is None:
         year = kpi_ops.active_year(ledger, ReportRules()).first()["active_year"]
-    return export.report_year_refresh(
-        ledger, tables.read_directory(spark, folder), rules_of(spark, folder), target, int(year)
-    )
+    try:
+        return export.report_year_refresh(
+            ledger, tables.read_directory(spark, folder), rules_of(spark, folder), target, int(year)
+        )
+    except export.ReportValidationError:
+        return spark.createDataFrame([], export.COUNTS_SCHEMA)
 
 
 # Streaming -------------------------------------------------------------------

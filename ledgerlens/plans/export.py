@@ -36,14 +36,22 @@ MAX_PROBLEMS_SHOWN = 1000
 class ReportValidationError(RuntimeError):
     """The ledger cannot produce a report; nothing was written."""
 
+    def __init__(self, problems: list[tuple[int | None, str]]):
+        self.problems = problems
+        listed = ", ".join(f"{problem}({year})" for year, problem in problems)
+        super().__init__(f"report not written: {listed}")
+
+
+COUNTS_SCHEMA = "section string, year int, rows bigint"
+STATUS_SCHEMA = "path string, written boolean, active_year int, years array<int>, problems array<string>"
+
 
 def validated_base(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
     """Checkpointed report base, after checking that the report may run."""
     base = materialize(facts.report_base(ledger, directory, rules))
     problems = quality.ledger_validation(ledger, base, rules).limit(MAX_PROBLEMS_SHOWN).collect()
     if problems:
-        listed = ", ".join(f"{p['problem']}({p['year']})" for p in problems)
-        raise ReportValidationError(f"report not written: {listed}")
+        raise ReportValidationError([(p["year"], p["problem"]) for p in problems])
     return base
 
 
@@ -66,6 +74,20 @@ def budget_report_export(
     return spark.read.schema(document.schema).json(path)
 
 
+def export_status(spark: SparkSession, path: str, document: DataFrame | None, error: ReportValidationError | None) -> DataFrame:
+    """One status row for an export: where it went, whether it was written, and why not."""
+    if document is not None:
+        return document.select(
+            F.lit(path).alias("path"),
+            F.lit(True).alias("written"),
+            F.col("ano_ativo").cast("int").alias("active_year"),
+            F.array_sort(F.transform(F.map_keys("anos"), lambda k: k.cast("int"))).alias("years"),
+            F.array().cast("array<string>").alias("problems"),
+        )
+    problems = [f"{problem}({year})" for year, problem in (error.problems if error else [])]
+    return spark.createDataFrame([(path, False, None, [], problems)], STATUS_SCHEMA)
+
+
 def write_report_sections(
     ledger: DataFrame, directory: DataFrame, rules: ReportRules, target: str
 ) -> DataFrame:

@@ -112,8 +112,8 @@ def test_no_revenue_year_fails_and_writes_nothing(spark, tmp_path):
     folder = write_fixture(str(tmp_path / "in"), ledger=ledger)
     assert rows(jobs.ledger_validation(spark, folder), "year", "problem") == [(2026, "no_revenue")]
     out = str(tmp_path / "out")
-    with pytest.raises(Exception, match="no_revenue"):
-        jobs.budget_report_export(spark, folder, path=out)
+    status = jobs.budget_report_export(spark, folder, path=out).first()
+    assert not status["written"] and status["problems"] == ["no_revenue(2026)"]
     assert not os.path.exists(out)
     # Selecting 2025 alone is valid; the audit still sees 2026.
     assert jobs.ledger_validation(spark, folder, year=2025).count() == 0
