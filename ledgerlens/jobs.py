@@ -18,7 +18,7 @@ from .operators import quality
 from .operators import summaries as sec
 from .plans import export, landing, report
 from .sources import sheets, tables, workbooks
-from .storage import state_path
+from .storage import materialize, state_path
 from .streaming import ledger_stream
 
 
@@ -260,7 +260,7 @@ def revenue_trend_smoothing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expense_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.expense_forecast(base_of(spark, folder))
+    return trends.expense_forecast(shared_base(spark, folder))
 
 
 def ledger_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,12 +315,17 @@ def branch_directory_upsert(spark: SparkSession, folder: str, target: str | None
 # Report document and exports -------------------------------------------------
 
 
+def shared_base(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """The report base checkpointed once, for jobs that derive several sections from it."""
+    return materialize(base_of(spark, folder, year))
+
+
 def year_report(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    return report.year_report(base_of(spark, folder, year))
+    return report.year_report(shared_base(spark, folder, year))
 
 
 def multi_year_document(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    return report.multi_year_document(report.year_report(base_of(spark, folder, year)))
+    return report.multi_year_document(report.year_report(shared_base(spark, folder, year)))
 
 
 def budget_report_export(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ReportRules
@@ -11,7 +11,6 @@ from ..functions.labels import normalize_sql
 from ..functions.money import sum_sql
 from .directory import excluded_by, is_excluded
 from .facts import ENRICHED_SQL, FACTS_CTE_SQL, in_rules_sql, attach_branches, is_revenue, year_filter
-from .ranking import group_positions
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -62,7 +61,9 @@ def classification_audit(ledger: DataFrame, rules: ReportRules) -> DataFrame:
             ),
         )
     )
-    ranked = group_positions(groups, [], [F.col("actual").desc(), F.col("account_group").asc()])
+    # One row per raw label: bounded by the chart of accounts, so one ordered window suffices.
+    order = Window.orderBy(F.col("actual").desc(), F.col("account_group").asc())
+    ranked = groups.withColumn("position", F.row_number().over(order))
     return ranked.select("account_group", "kind", "entries", "actual", "position")
 
 

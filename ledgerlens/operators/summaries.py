@@ -7,7 +7,7 @@ the presence rules of each section (left, inner or full alignment).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MONTH_NAMES
@@ -152,9 +152,10 @@ def account_group_summary(base: DataFrame) -> DataFrame:
         .agg(total("actual").alias("exp_actual"), total("budget").alias("exp_budget"))
         .withColumn("exp_var", variance("exp_actual", "exp_budget"))
     )
-    ranked = group_positions(
-        groups, ["year"], [F.col("exp_actual").desc(), F.col("account_group").asc()]
-    )
+    # A year holds one row per account-group label: bounded by the chart of
+    # accounts, not by ledger size, so a per-year window is the cheap exact way.
+    order = Window.partitionBy("year").orderBy(F.col("exp_actual").desc(), F.col("account_group").asc())
+    ranked = groups.withColumn("position", F.row_number().over(order))
     return ranked.select("year", "account_group", "exp_actual", "exp_budget", "exp_var", "position")
 
 
