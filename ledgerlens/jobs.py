@@ -114,6 +114,14 @@ def branch_account_group_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sec.branch_account_group_summary(base_of(spark, folder))
 
 
+def region_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sec.region_month_summary(base_of(spark, folder))
+
+
+def branch_group_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return sec.branch_group_variance(base_of(spark, folder))
+
+
 # Headline figures ----------------------------------------------------------
 
 
@@ -295,6 +303,12 @@ def sheet_ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.sheet_ledger_quarantine(tables.read_sheet_rows(spark, folder))
 
 
+def quarantine_by_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.quarantine_by_folder(
+        tables.read_workbook_files(spark, folder), tables.read_sheet_rows(spark, folder), rules_of(spark, folder)
+    )
+
+
 def ledger_landing_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     target = target or state_path(spark, "ledger_landing", folder)
     return landing.ledger_landing_write(tables.read_ledger(spark, folder), target)

@@ -267,3 +267,36 @@ FROM facts
 WHERE is_comparable AND NOT is_revenue AND account_group IS NOT NULL AND branch_id IS NOT NULL
 GROUP BY year, branch_id, account_group
 """
+
+
+def region_month_summary(base: DataFrame) -> DataFrame:
+    """Whole year by region and month (comparable or not), for regional seasonality."""
+    return (
+        base.where(F.col("month").isNotNull())
+        .groupBy("year", "region", "month")
+        .agg(*side_measures(with_presence=False))
+        .withColumn("exp_ratio", pct("exp_actual", "rev_actual"))
+    )
+
+
+def branch_group_variance(base: DataFrame) -> DataFrame:
+    """Comparable expense per branch and raw group with its overspend and variance,
+    to see which cost line drives a branch over budget."""
+    return (
+        branch_account_group_summary(base)
+        .withColumn("overspend", F.col("exp_actual") - F.col("exp_budget"))
+        .withColumn("exp_var", variance("exp_actual", "exp_budget"))
+    )
+
+
+REGION_MONTH_SUMMARY_SQL = FACTS_CTE_SQL + f"""
+, agg AS (SELECT year, region, month, {MEASURES_SQL} FROM facts WHERE month IS NOT NULL GROUP BY year, region, month)
+SELECT year, region, month, rev_actual, rev_budget, exp_actual, exp_budget,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio
+FROM agg
+"""
+
+BRANCH_GROUP_VARIANCE_SQL = f"""
+SELECT *, exp_actual - exp_budget AS overspend, {pct_sql('exp_actual - exp_budget', 'exp_budget')} AS exp_var
+FROM ({BRANCH_ACCOUNT_GROUP_SUMMARY_SQL})
+"""

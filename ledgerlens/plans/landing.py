@@ -185,3 +185,32 @@ def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int =
     return spark.read.schema(DIRECTORY_SCHEMA).parquet(os.path.join(state_dir, f"v={new_version}")).select(
         *DIRECTORY_COLUMNS
     )
+
+
+def quarantine_by_folder(files: DataFrame, sheet_rows: DataFrame, rules: ReportRules) -> DataFrame:
+    """Rejected first-sheet rows of each folder's chosen ledger workbook, per bad column,
+    so uploaders know what to fix."""
+    chosen = (
+        workbooks.choose_workbooks(files, rules)
+        .where(F.col("ledger_path").isNotNull())
+        .select("folder", F.col("ledger_path").alias("file_path"))
+    )
+    picked = sheet_rows.join(chosen.select("file_path"), "file_path", "left_semi")
+    return (
+        sheets.sheet_ledger_quarantine(picked)
+        .join(chosen, "file_path")
+        .groupBy("folder", F.col("file_path").alias("ledger_path"), "bad_column")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("row_no").alias("first_row_no"))
+    )
+
+
+QUARANTINE_BY_FOLDER_SQL = workbooks.CHOICES_CTE_SQL + f"""
+, chosen AS (
+  SELECT folder, coalesce(l_exact_path, l_sim_path) AS ledger_path FROM per_folder
+  WHERE coalesce(l_exact_path, l_sim_path) IS NOT NULL
+),
+bad AS ({sheets.SHEET_LEDGER_QUARANTINE_SQL})
+SELECT c.folder, c.ledger_path, b.bad_column, count(*) AS rows, min(b.row_no) AS first_row_no
+FROM bad b JOIN chosen c ON b.file_path = c.ledger_path
+GROUP BY c.folder, c.ledger_path, b.bad_column
+"""

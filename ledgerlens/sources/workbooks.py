@@ -87,7 +87,7 @@ def workbook_choice_errors(files: DataFrame, rules: ReportRules) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests -------------------
 
-_CHOICES_SQL = """
+CHOICES_CTE_SQL = """
 WITH r AS (
   SELECT max(CASE WHEN rule_kind = 'ledger_file' THEN rule_value END) AS ledger_file,
          max(CASE WHEN rule_kind = 'ledger_hint' THEN lower(rule_value) END) AS ledger_hint,
@@ -118,7 +118,7 @@ per_folder AS (
 )
 """
 
-CHOOSE_WORKBOOKS_SQL = _CHOICES_SQL + """
+CHOOSE_WORKBOOKS_SQL = CHOICES_CTE_SQL + """
 SELECT folder, coalesce(l_exact_path, l_sim_path) AS ledger_path,
   CASE WHEN l_exact_path IS NOT NULL THEN true WHEN l_sim_path IS NOT NULL THEN false END AS ledger_exact,
   matches_ledger,
@@ -127,8 +127,9 @@ SELECT folder, coalesce(l_exact_path, l_sim_path) AS ledger_path,
 FROM per_folder
 """
 
-WORKBOOK_CHOICE_ERRORS_SQL = _CHOICES_SQL + """
+WORKBOOK_CHOICE_ERRORS_SQL = CHOICES_CTE_SQL + """
 SELECT folder, 'ledger' AS kind, other_xlsx FROM per_folder WHERE l_exact_path IS NULL AND l_sim_path IS NULL
 UNION ALL
 SELECT folder, 'directory' AS kind, other_xlsx FROM per_folder WHERE d_exact_path IS NULL AND d_sim_path IS NULL
 """
+

@@ -75,3 +75,28 @@ def test_group_positions_equal_row_number(spark, rows, partitions):
     assert sorted(map(tuple, mine.select("g", "v", "k", "position").collect())) == sorted(
         map(tuple, window.select("g", "v", "k", "position").collect())
     )
+
+
+def test_results_hold_without_broadcast_joins(spark, folder):
+    """The shuffled-join path (a directory too large to broadcast) gives the same answers."""
+    expected = {name: getattr(jobs, name)(spark, folder).toPandas() for name in ("enrich_ledger", "branch_summary")}
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.enrich_ledger(spark, folder)
+        assert "SortMergeJoin" in plan_of(df)
+        assert_same_rows(df.toPandas(), expected["enrich_ledger"])
+        assert_same_rows(jobs.branch_summary(spark, folder).toPandas(), expected["branch_summary"])
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["top_overspending_branches", "audit_sample"])
+def test_top_k_windows_limit_before_the_shuffle(spark, folder, name):
+    assert "WindowGroupLimit" in plan_of(getattr(jobs, name)(spark, folder))
