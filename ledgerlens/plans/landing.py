@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ReportRules
-from ..operators.directory import latest_branches
+from ..operators.directory import LOOKUP_COLUMNS, latest_branches
 from ..sources import sheets, workbooks
 from ..sources.tables import DIRECTORY_COLUMNS, LEDGER_COLUMNS
 from ..storage import materialize, table_exists
@@ -143,6 +143,7 @@ def folder_ledger_ingest(
 BATCH_SIZE = 1000
 DIRECTORY_SCHEMA = ", ".join(f"{c} {t}" for c, t in DIRECTORY_COLUMNS.items())
 PROGRESS_SCHEMA = "version bigint, batch bigint"
+STATE_COLUMNS = ("branch_id", "row_no", *LOOKUP_COLUMNS)
 
 
 def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -175,7 +176,7 @@ def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int =
     else:
         current = spark.createDataFrame([], DIRECTORY_SCHEMA)
     if pending_batches.isEmpty():
-        return current.select(*DIRECTORY_COLUMNS)
+        return current.select(*STATE_COLUMNS)
     new_version = 0 if version is None else version + 1
     merged = latest_branches(current.unionByName(pending.drop("batch")))
     merged.select(*DIRECTORY_COLUMNS).write.mode("overwrite").parquet(os.path.join(state_dir, f"v={new_version}"))
@@ -183,7 +184,7 @@ def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int =
         progress_path
     )
     return spark.read.schema(DIRECTORY_SCHEMA).parquet(os.path.join(state_dir, f"v={new_version}")).select(
-        *DIRECTORY_COLUMNS
+        *STATE_COLUMNS
     )
 
 
