@@ -81,19 +81,16 @@ def _misra_gries(k: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            amounts = pdf["actual"].astype("float64").fillna(0.0)
-            parts = pd.DataFrame(
-                {
-                    "year": pdf["year"],
-                    "account_group": pdf["account_group"],
-                    "positive": amounts.clip(lower=0.0),
-                    "negative": (-amounts).clip(lower=0.0),
-                }
-            )
+            parts = pdf.assign(actual=pdf["actual"].astype("float64").fillna(0.0))
             for year, part in parts.groupby("year", sort=False):
-                sums = part.groupby("account_group", sort=False)[["positive", "negative"]].sum()
+                # Net each group inside the batch first, so reversals cancel before
+                # they reach a counter and only net negatives are tracked apart.
+                net = part.groupby("account_group", sort=False)["actual"].sum()
                 kept = pd.concat(
-                    [cut_back(sums["positive"]).rename("positive"), cut_back(sums["negative"]).rename("negative")],
+                    [
+                        cut_back(net.clip(lower=0.0)).rename("positive"),
+                        cut_back((-net).clip(lower=0.0)).rename("negative"),
+                    ],
                     axis=1,
                 ).fillna(0.0)
                 yield frame(year, kept.index, kept["positive"], kept["negative"])
@@ -117,6 +114,16 @@ def approx_top_expense_groups(base: DataFrame, k: int = COUNTERS) -> DataFrame:
     group at ``0.05 · T`` is listed and none under ``0.04 · T``.
     """
     rows = comparable_expense(base).select("year", "account_group", "actual")
+    return heavy_groups(rows, k)
+
+
+def heavy_groups(rows: DataFrame, k: int = COUNTERS) -> DataFrame:
+    """Heavy ``account_group`` of each ``year`` by summed ``actual``, keeping ``k`` counters.
+
+    An estimate misses the true net sum by at most ``max(P, N) / (k + 1)``,
+    ``P`` and ``N`` the summed positive and negative amounts; it is exact while
+    no partition holds more than ``k`` groups of a year.
+    """
     summarise, merge = _misra_gries(k)
     partial = rows.mapInPandas(summarise, SUMMARY_SCHEMA)
     merged = partial.groupBy("year").applyInPandas(merge, SUMMARY_SCHEMA)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
-from ledgerlens.operators import trends
+from ledgerlens.operators import approx, trends
 
 FOLDERS = ("odd", "sf0.01")
 
@@ -67,6 +67,41 @@ def test_heavy_expense_groups(spark, folder):
                 assert abs(got[(year, group)] - value) <= 0.01 * total
 
 
+def test_heavy_group_summary_error_bound(spark):
+    # Made-up rows: a few heavy groups, a long tail, reversals, null amounts
+    # and a one-row year, spread over several partitions.
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for year in (2021, 2022):
+        for i in range(3000):
+            group = f"G{rnd.choice([0, 0, 0, 1, 1, 2])}" if i % 3 == 0 else f"T{rnd.randrange(400)}"
+            amount = rnd.uniform(-40.0, 100.0) if i % 7 else None
+            rows.append((year, group, amount))
+    rows.append((2023, "ONLY", -5.0))
+    df = spark.createDataFrame(rows, "year int, account_group string, actual double").repartition(6)
+    exact = defaultdict(float)
+    pos, neg = defaultdict(float), defaultdict(float)
+    for year, group, amount in rows:
+        exact[(year, group)] += amount or 0.0
+        if amount is not None:
+            (pos if amount > 0 else neg)[year] += abs(amount)
+    for k in (5, 20, 1000):
+        merged = approx.heavy_groups(df, k).collect()
+        got = {(r.year, r.account_group): r.approx_actual for r in merged}
+        for (year, group), value in got.items():
+            bound = max(pos[year], neg[year]) / (k + 1)
+            assert abs(value - exact[(year, group)]) <= bound + 1e-6, (k, year, group)
+        for (year, group), value in exact.items():
+            total = sum(v for (y, _), v in exact.items() if y == year and v > 0)
+            if k == 1000 and value >= 0.05 * total and total > 0:
+                assert (year, group) in got
+        if k == 1000:
+            for (year, group), value in got.items():
+                assert abs(value - exact[(year, group)]) < 1e-6
+
+
 def test_audit_sample_sizes_and_membership(spark, folder):
     facts = jobs.ledger_facts(spark, folder)
     sizes = Counter((r.year, r.auditor) for r in facts.select("year", "auditor").collect())
