@@ -240,6 +240,10 @@ def branch_ytd_running(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.branch_ytd_running(base_of(spark, folder))
 
 
+def branch_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.branch_budget_alerts(base_of(spark, folder))
+
+
 def expense_mix_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.expense_mix_share(base_of(spark, folder))
 
