@@ -129,6 +129,10 @@ def comparable_totals(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_ops.comparable_totals(base_of(spark, folder))
 
 
+def group_reclassification_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return kpi_ops.group_reclassification_impact(base_of(spark, folder))
+
+
 def annual_budget(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_ops.annual_budget(base_of(spark, folder))
 

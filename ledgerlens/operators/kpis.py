@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportRules
-from ..functions import month_name, pct, round_amount, total, variance
+from ..functions import month_name, normalize_label, pct, round_amount, total, variance
+from ..functions.labels import normalize_sql
 from ..functions.money import pct_sql, sum_sql
 from .facts import FACTS_CTE_SQL
 from .summaries import BRANCH_SUMMARY_SQL, branch_summary, month_name_sql
@@ -149,3 +150,127 @@ FROM labelled l LEFT JOIN counts c ON l.year = c.year
 LEDGER_YEARS_SQL = "SELECT year, count(*) AS entries FROM ledger_entries WHERE year IS NOT NULL GROUP BY year"
 
 ACTIVE_YEAR_SQL = "SELECT max(year) AS active_year FROM ledger_entries"
+
+
+# What-if of the revenue-group rule ------------------------------------------------
+
+
+def group_reclassification_impact(base: DataFrame) -> DataFrame:
+    """Each year's comparable totals and expense ratio if one account group changed class.
+
+    For every normalised group label of a year (the form the revenue-group
+    rule matches), the year's figures are recomputed as if that label alone
+    were moved from revenue to expense or back, comparable months included: a
+    revenue label leaving the rule can take away the months it alone realised,
+    an expense label joining it can add months. Only the label's own months
+    can change, so the job works on (year, month, label) and (year, month)
+    totals and never pairs labels with each other.
+    """
+    # One aggregation to (year, month, label), null labels included; both the
+    # month totals and the per-label rows are derived from it.
+    cells = (
+        base.where(F.col("month").isNotNull())
+        .groupBy("year", "month", normalize_label("account_group").alias("account_group"))
+        .agg(
+            total("actual").alias("g_actual"),
+            F.bool_or("is_revenue").alias("is_revenue"),
+            F.bool_or("has_positive").alias("g_positive"),
+        )
+    )
+    rev = F.col("is_revenue")
+    months = cells.groupBy("year", "month").agg(
+        total(F.when(rev, F.col("g_actual"))).alias("m_rev"),
+        total(F.when(~rev, F.col("g_actual"))).alias("m_exp"),
+        F.count(F.when(rev & F.col("g_positive"), F.lit(1))).alias("m_positive_labels"),
+    )
+    labels = cells.where(F.col("account_group").isNotNull())
+    # A revenue label is subtracted from revenue and added to expense; an expense label the other way.
+    sign = F.when(F.col("is_revenue"), F.lit(-1)).otherwise(F.lit(1))
+    now = F.col("m_positive_labels") > 0
+    after = F.when(
+        F.col("is_revenue"),
+        (F.col("m_positive_labels") - F.col("g_positive").cast("int")) > 0,
+    ).otherwise(now | F.col("g_positive"))
+
+    def within(flag, value):
+        return F.when(flag, value).otherwise(F.lit(0))
+
+    per_label = (
+        labels.join(months, ["year", "month"])
+        .groupBy("year", "account_group", "is_revenue")
+        .agg(
+            total(within(now, F.col("g_actual"))).alias("group_actual"),
+            total(
+                within(after, F.col("m_rev") + sign * F.col("g_actual")) - within(now, F.col("m_rev"))
+            ).alias("d_rev"),
+            total(
+                within(after, F.col("m_exp") - sign * F.col("g_actual")) - within(now, F.col("m_exp"))
+            ).alias("d_exp"),
+            F.sum(after.cast("int") - now.cast("int")).alias("d_months"),
+        )
+    )
+    year_now = months.groupBy("year").agg(
+        total(within(now, F.col("m_rev"))).alias("rev_actual"),
+        total(within(now, F.col("m_exp"))).alias("exp_actual"),
+        F.count(F.when(now, F.lit(1))).alias("months"),
+    )
+    return (
+        per_label.join(year_now, "year")
+        .withColumn("new_rev_actual", (F.col("rev_actual") + F.col("d_rev")).cast("decimal(28,4)"))
+        .withColumn("new_exp_actual", (F.col("exp_actual") + F.col("d_exp")).cast("decimal(28,4)"))
+        .withColumn("exp_ratio", pct("exp_actual", "rev_actual"))
+        .withColumn("new_exp_ratio", pct("new_exp_actual", "new_rev_actual"))
+        .select(
+            "year",
+            "account_group",
+            "is_revenue",
+            "group_actual",
+            "rev_actual",
+            "exp_actual",
+            "exp_ratio",
+            F.col("months").cast("int").alias("months"),
+            "new_rev_actual",
+            "new_exp_actual",
+            "new_exp_ratio",
+            (F.col("months") + F.col("d_months")).cast("int").alias("new_months"),
+            (F.col("new_exp_ratio") - F.col("exp_ratio")).alias("ratio_change"),
+        )
+    )
+
+
+GROUP_RECLASSIFICATION_IMPACT_SQL = FACTS_CTE_SQL + f"""
+, lab AS (SELECT *, {normalize_sql('account_group')} AS label FROM facts),
+cand AS (
+  SELECT DISTINCT year, label, is_revenue FROM lab WHERE label IS NOT NULL AND month IS NOT NULL
+),
+flipped AS (
+  SELECT c.year, c.label AS g, c.is_revenue AS g_is_revenue, l.month, l.actual, l.is_comparable,
+    l.is_revenue AS was_revenue,
+    (l.is_revenue <> coalesce(l.label = c.label, false)) AS new_revenue
+  FROM cand c JOIN lab l ON l.year = c.year
+),
+new_months AS (
+  SELECT DISTINCT year, g, month FROM flipped WHERE new_revenue AND actual > 0 AND month IS NOT NULL
+),
+scored AS (
+  SELECT f.*, (n.month IS NOT NULL) AS new_comparable
+  FROM flipped f LEFT JOIN new_months n ON f.year = n.year AND f.g = n.g AND f.month = n.month
+),
+agg AS (
+  SELECT year, g AS account_group, g_is_revenue AS is_revenue,
+    {sum_sql("CASE WHEN is_comparable AND coalesce(label_hit, false) THEN actual END")} AS group_actual,
+    {sum_sql("CASE WHEN is_comparable AND was_revenue THEN actual END")} AS rev_actual,
+    {sum_sql("CASE WHEN is_comparable AND NOT was_revenue THEN actual END")} AS exp_actual,
+    count(DISTINCT CASE WHEN is_comparable THEN month END) AS months,
+    {sum_sql("CASE WHEN new_comparable AND new_revenue THEN actual END")} AS new_rev_actual,
+    {sum_sql("CASE WHEN new_comparable AND NOT new_revenue THEN actual END")} AS new_exp_actual,
+    count(DISTINCT CASE WHEN new_comparable THEN month END) AS new_months
+  FROM (SELECT *, (was_revenue <> new_revenue) AS label_hit FROM scored)
+  GROUP BY year, g, g_is_revenue
+)
+SELECT year, account_group, is_revenue, group_actual, rev_actual, exp_actual,
+  {pct_sql('exp_actual', 'rev_actual')} AS exp_ratio, months, new_rev_actual, new_exp_actual,
+  {pct_sql('new_exp_actual', 'new_rev_actual')} AS new_exp_ratio, new_months,
+  {pct_sql('new_exp_actual', 'new_rev_actual')} - {pct_sql('exp_actual', 'rev_actual')} AS ratio_change
+FROM agg
+"""
