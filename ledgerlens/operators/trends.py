@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .skew import join_group_stats
 from .summaries import branch_month_summary
 
 # Audit sample -------------------------------------------------------------------
@@ -184,9 +185,11 @@ def ledger_anomaly_scores(entries: DataFrame) -> DataFrame:
     and calendar month, across years): ``|actual − median| / (1.4826 · MAD)``.
 
     Medians and MADs come from ``percentile_approx`` per peer group (mergeable,
-    combined map-side). The spread has a floor of 1% of the median's size (and
-    0.01) so flat peer groups do not divide by zero. Entries without an actual
-    or a full peer key get no score.
+    combined map-side). Entries meet their group's median and MAD through
+    ``join_group_stats``, which splits peer groups holding a large share of the
+    rows over several tasks. The spread has a floor of 1% of the median's size
+    (and 0.01) so flat peer groups do not divide by zero. Entries without an
+    actual or a full peer key get no score.
     """
     keyed = entries.where(
         F.col("actual").isNotNull() & F.col("branch_id").isNotNull()
@@ -196,11 +199,14 @@ def ledger_anomaly_scores(entries: DataFrame) -> DataFrame:
         F.percentile_approx(F.col("actual").cast("double"), 0.5, 1000).alias("typical"),
         F.count(F.lit(1)).alias("peers"),
     )
-    with_centre = keyed.join(centre, list(PEERS))
+    row_id = ("source_file", "sheet_row", "year")
+    with_centre = join_group_stats(keyed, centre, PEERS, "peers", row_id)
     deviation = F.abs(F.col("actual").cast("double") - F.col("typical"))
-    spread = with_centre.groupBy(*PEERS).agg(F.percentile_approx(deviation, 0.5, 1000).alias("mad"))
+    spread = with_centre.groupBy(*PEERS).agg(
+        F.percentile_approx(deviation, 0.5, 1000).alias("mad"), F.count(F.lit(1)).alias("_n")
+    )
     scale = F.greatest(F.col("mad") * MAD_SCALE, F.abs(F.col("typical")) * 0.01, F.lit(0.01))
-    scored = with_centre.join(spread, list(PEERS)).withColumn("score", deviation / scale)
+    scored = join_group_stats(with_centre, spread, PEERS, "_n", row_id).withColumn("score", deviation / scale)
     return scored.select(
         "source_file",
         "sheet_row",
