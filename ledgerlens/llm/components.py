@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import staged
+from ledgerlens.llm.staging import StageFolder
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -27,12 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     after a number of passes that grows with the logarithm of the nodes. Only
     a count and a checksum reach the driver.
     """
-    edges = staged(
-        edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "edges",
-    )
+    tables = StageFolder(edges.sparkSession, "components")
+    edges = tables.write("0", edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = _signature(edges)
-    while True:
+    for number in count(1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = (
             _towards_minimum(both, "a", "b").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -40,12 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = (
             larger.join(low, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*")
+            .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
             .filter("a <> b")
             .distinct()
         )
-        edges = staged(smaller, "edges")
+        edges = tables.write(str(number), smaller)
+        tables.drop(str(number - 1))
         now = _signature(edges)
         if now == seen:
             break

@@ -19,24 +19,46 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and return it as read from there.
+class StageFolder:
+    """A new folder in the shared folder for tables that a job writes and, where it can, drops again.
 
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
-    The shuffle files behind the written table are released at once.
+    A written table cuts the lineage: a lost executor costs a re-read, not a
+    recomputation. Drop a table only when nothing reads it any more, that is
+    when all that was made from it is written too.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/stage-tables/{name}-{uuid.uuid4().hex}"
-    before = spark.conf.get(_RELEASE_SHUFFLES, None)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(_RELEASE_SHUFFLES)
-        else:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._path = f"{shared_folder(spark)}/stage-tables/{name}-{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it as read again. The shuffle files behind it are released at once."""
+        conf = self._spark.conf
+        before = conf.get(_RELEASE_SHUFFLES, None)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            df.write.parquet(f"{self._path}/{name}")
+        finally:
+            if before is None:
+                conf.unset(_RELEASE_SHUFFLES)
+            else:
+                conf.set(_RELEASE_SHUFFLES, before)
+        self._written.add(name)
+        return self._spark.read.schema(df.schema).parquet(f"{self._path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that :meth:`write` wrote here."""
+        context = self._spark.sparkContext
+        for name in names:
+            self._written.remove(name)
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self._path}/{name}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a single table that stays; see :class:`StageFolder`."""
+    return StageFolder(df.sparkSession, name).write("table", df)
 
 
 #: Slices a group's order is cut into, so that no group is ordered in one task.

@@ -7,10 +7,11 @@ positions whose name is unique drop out, and the rest are named anew, until the
 names span the threshold.
 
 Most positions need no name of their own. Each window of :data:`LENGTH` bytes is
-filed under the least 16-byte name inside it, which is the same wherever the
-window occurs, and neighbouring windows mostly share it. Such a run of windows
-is first looked up as a whole, and single windows are only named where a run
-occurs in part, at the ends of repeated passages.
+filed under the least 16-byte name inside it, its seed, which is the same
+wherever the window occurs, and neighbouring windows mostly share it. Such a run
+of windows is first looked up as a whole. Where it occurs in part, at the ends of
+repeated passages, names of 32 bytes around the seed sort out most of the rest,
+and only then are single windows named.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.staging import staged
+from ledgerlens.llm.staging import StageFolder
 
 #: Bytes of the repeated strings that are removed.
 LENGTH = 50
@@ -32,6 +33,8 @@ LENGTH = 50
 _SEED = 16
 #: Windows named together, so that long texts need little memory.
 _PART = 1 << 20
+#: Bits that hold a place in a part.
+_PLACE = np.uint64((1 << 21) - 1)
 
 _CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -64,23 +67,45 @@ def _least_in_window(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
-def runs(text: bytes) -> tuple[np.ndarray, ...]:
-    """``seed, whole, since, n``: runs of windows filed under one name, and each run's own name."""
-    out: list[tuple[np.ndarray, ...]] = []
+def _named_parts(text: bytes) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """``start, n, before, short, full``: names for windows ``start`` to ``start + n``, from ``before`` bytes earlier on."""
     for start in range(0, len(text) - LENGTH + 1, _PART):
-        short, full = names(np.frombuffer(text[start : start + _PART + LENGTH - 1], np.uint8))
-        least = _least_in_window(short, LENGTH - _SEED + 1)
-        first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        sizes = np.diff(np.append(first, len(least)))
-        if sizes.max() > LENGTH:  # the first and last window of a run must overlap
-            cuts = [np.arange(a, a + n, LENGTH) for a, n in zip(first, sizes)]
-            first = np.concatenate(cuts)
-            sizes = np.diff(np.append(first, len(least)))
-        whole = _joined(full[first], full[first + sizes - 1]) + sizes.astype(np.uint64)
-        out.append((least[first].view(np.int64), whole.view(np.int64), first + start, sizes))
-    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 4
+        before = min(start, _SEED)
+        part = text[start - before : start + _PART + LENGTH - 1 + _SEED]
+        yield start, min(_PART, len(text) - LENGTH + 1 - start), before, *names(np.frombuffer(part, np.uint8))
 
 
+def runs(text: bytes) -> tuple[np.ndarray, ...]:
+    """``seed, whole, since, n, sides``: runs of windows filed under one name.
+
+    ``whole`` names all bytes of a run. ``sides`` holds a few bits of the names
+    before and after the seed (0 where the text has none), or is -1 where the
+    seed occurs more than once.
+    """
+    out: list[tuple[np.ndarray, ...]] = []
+    for start, n, before, short, full in _named_parts(text):
+        own = short[before : before + n + LENGTH - _SEED]
+        # The place in the lowest bits makes the first of equal names the least.
+        placed = (own & ~_PLACE) | np.arange(len(own), dtype=np.uint64)
+        at = (_least_in_window(placed, LENGTH - _SEED + 1) & _PLACE).view(np.int64)
+        seed = own[at]
+        first = np.flatnonzero(np.concatenate([[True], seed[1:] != seed[:-1]]))
+        sizes = np.diff(np.append(first, n))
+        if sizes.max() > LENGTH:  # the first and last window of a run must overlap
+            first = np.concatenate([np.arange(a, a + size, LENGTH) for a, size in zip(first, sizes)])
+            sizes = np.diff(np.append(first, n))
+        last = first + sizes - 1
+        whole = _joined(full[before + first], full[before + last]) + sizes.astype(np.uint64)
+        left, right = at[first] + before - _SEED, at[first] + before + _SEED
+        bits = (short >> np.uint64(50)).astype(np.int32) + 1
+        sides = np.where(left >= 0, bits[left], 0) << 15
+        sides |= np.where(right < len(bits), bits[np.minimum(right, len(bits) - 1)], 0)
+        sides[at[first] != at[last]] = -1
+        out.append((seed[first].view(np.int64), whole.view(np.int64), first + start, sizes, sides))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 5
+
+
+#: Documents whose rows leave a task together.
 _SMALL = 256
 
 
@@ -89,9 +114,9 @@ def _run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i in range(0, len(batch), _SMALL):
             part = batch.iloc[i : i + _SMALL]
             found = [runs(text.encode()) for text in part["text"]]
-            seed, whole, since, n = (np.concatenate(x) for x in zip(*found))
+            columns = dict(zip(("seed", "whole", "since", "n", "sides"), (np.concatenate(x) for x in zip(*found))))
             doc_id = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame({"doc_id": doc_id, "seed": seed, "whole": whole, "since": since, "n": n})
+            yield pd.DataFrame({"doc_id": doc_id, **columns})
 
 
 def _seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,18 +124,48 @@ def _seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[["doc_id", "seed"]]
 
 
+def _windows(text: bytes, since: np.ndarray, n: np.ndarray, seed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """``since, window, seed`` of every window in the given runs."""
+    order = np.argsort(since)
+    since, n, seed = since[order], n[order], seed[order]
+    for start, most, before, _, full in _named_parts(text):
+        own = slice(*np.searchsorted(since, [start, start + _PART]))
+        size = n[own]
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        at = np.repeat(since[own], size) + inside
+        there = at < start + most  # a text that shares another's doc_id may be shorter
+        yield at[there], full[at[there] - start + before].view(np.int64), np.repeat(seed[own], size)[there]
+
+
 def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-            data, window, since = np.frombuffer(text.encode(), np.uint8), [], []
-            for place in places:
-                at, n = int(place["since"]), int(place["n"])
-                part = data[at : at + n + LENGTH - 1]
-                if len(part) >= LENGTH:
-                    window.append(names(part)[1].view(np.int64))
-                    since.append(np.arange(at, at + len(window[-1])))
-            if window:
-                yield pd.DataFrame({"doc_id": doc_id, "window": np.concatenate(window), "since": np.concatenate(since)})
+        for i in range(0, len(batch), _SMALL):
+            ids, found = [], []
+            for row in batch.iloc[i : i + _SMALL].itertuples():
+                for part in _windows(row.text.encode(), row.since, row.n, row.seed):
+                    ids.append(np.full(len(part[0]), row.doc_id))
+                    found.append(part)
+            since, window, seed = (np.concatenate(x) for x in zip(*found))
+            yield pd.DataFrame({"doc_id": np.concatenate(ids), "window": window, "seed": seed, "since": since})
+
+
+def _in_several(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys that at least two documents have, with the ``first`` of these."""
+    ids = rows.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return ids.filter("first < last").drop("last")
+
+
+def _doubtful(single: DataFrame) -> DataFrame:
+    """Runs that may share a window with another document's run.
+
+    A common window has the seed in both and at least 34 more bytes, so the 16
+    bytes on one side of the seed agree as well.
+    """
+    side = F.explode(F.array(F.col("sides").bitwiseAND(F.lit(32767 << 15)), F.col("sides").bitwiseAND(F.lit(32767))))
+    sided = single.filter("sides > 0").withColumn("side", side).filter("side > 0")
+    alike = sided.join(_in_several(sided, "seed", "side"), ["seed", "side"], "left_semi")
+    recurring = single.groupBy("seed").agg(F.min("sides").alias("least")).filter("least < 0")
+    return alike.select(*single.columns).unionByName(single.join(recurring, "seed", "left_semi"))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -119,26 +174,30 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     Ranges may overlap. Together they cover exactly the bytes inside strings of
     :data:`LENGTH` bytes that also start in a document with a smaller doc_id.
     """
-    texts = docs.select("doc_id", "text").filter("doc_id is not null and octet_length(text) >= 50")
+    tables = StageFolder(docs.sparkSession, "repeated-strings")
+    texts = docs.select("doc_id", "text").filter(f"doc_id is not null and octet_length(text) >= {LENGTH}")
     seeds = texts.mapInPandas(_seed_rows, "doc_id long, seed long")
-    by_seed = seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = staged(by_seed.filter("first < last").drop("last"), "shared-seeds")
-    placed = texts.mapInPandas(_run_rows, "doc_id long, seed long, whole long, since int, n int")
-    placed = staged(placed.join(shared, "seed"), "shared-runs")
-
-    holders = placed.groupBy("whole").agg(F.min("doc_id").alias("holder"))
-    held = placed.join(holders, "whole")
+    shared = tables.write("seeds", _in_several(seeds, "seed").select("seed"))
+    placed = texts.mapInPandas(_run_rows, "doc_id long, seed long, whole long, since int, n int, sides int")
+    placed = tables.write("placed", placed.join(shared, "seed"))
+    tables.drop("seeds")
+
+    holders = placed.groupBy("seed", "whole").agg(F.min("doc_id").alias("holder"))
+    held = tables.write("held", placed.join(holders, ["seed", "whole"]).drop("whole"))
+    tables.drop("placed")
     whole = held.filter("holder < doc_id").select("doc_id", "since", (F.col("since") + F.col("n") + (LENGTH - 1)).alias("until"))
 
-    # Each run is left once, in its first document. Look closer where an earlier document has its seed.
-    single = staged(held.filter("holder = doc_id").select("doc_id", "seed", "since", "n", "first"), "single-runs")
-    looking = single.filter("first < doc_id").select("seed").distinct()
-    places = single.join(looking, "seed").groupBy("doc_id").agg(F.collect_set(F.struct("since", "n")).alias("places"))
-    windows = texts.join(places, "doc_id").mapInPandas(_window_rows, "doc_id long, window long, since int")
-    windows = staged(windows, "windows")
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    part = windows.join(firsts, "window").filter("first < doc_id").select("doc_id", "since", (F.col("since") + LENGTH).alias("until"))
-    return whole.unionByName(part)
+    # What is left are runs in their first document. Look closer where they may overlap in part.
+    doubtful = _doubtful(held.filter("holder = doc_id").drop("holder"))
+    place = F.struct("since", "n", F.col("seed").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("seed"))
+    places = doubtful.groupBy("doc_id").agg(F.collect_set(place).alias("places")).select("doc_id", "places.since", "places.n", "places.seed")
+    windows = texts.join(places, "doc_id").mapInPandas(_window_rows, "doc_id long, window long, seed int, since int")
+    windows = tables.write("windows", windows)
+    firsts = tables.write("firsts", _in_several(windows, "window", "seed"))
+    part = windows.join(firsts, ["window", "seed"]).filter("first < doc_id").select("doc_id", "since", (F.col("since") + LENGTH).alias("until"))
+    found = tables.write("found", whole.unionByName(part))
+    tables.drop("held", "windows", "firsts")
+    return found
 
 
 def covered(since: np.ndarray, until: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
