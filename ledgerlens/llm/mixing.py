@@ -72,7 +72,6 @@ def schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
         .filter("words > 0")
         .withColumns(
             {
-                "low": F.coalesce(F.sum("target").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)) / total,
                 "high": F.sum("target").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) / total,
                 "per_pass": per_pass,
                 "slots": passes * per_pass + F.ceil((F.col("words") - passes * F.col("source_size")) / block),
@@ -83,11 +82,13 @@ def schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
     ranges = staged(ranges, "source-ranges")
     n = ranges.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     point = F.col("slot") * F.lit(0.6180339887498949)
+    highs = ranges.agg(F.sort_array(F.collect_list(F.struct("high", "source_no")))).scalar()
     drawn = (
         targets.sparkSession.range(n)
         .withColumnRenamed("id", "slot")
-        .withColumn("point", point - F.floor(point))
-        .join(F.broadcast(ranges.select("source_no", "low", "high")), F.expr("point >= low and point < high"))
+        .withColumns({"point": point - F.floor(point), "highs": highs})
+        .withColumn("source_no", F.filter("highs", lambda s: s["high"] > F.col("point"))[0]["source_no"])
+        .filter("source_no is not null")
         .select("slot", "source_no", F.floor(F.col("slot") / _STRETCH).alias("stretch"))
     )
     earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
