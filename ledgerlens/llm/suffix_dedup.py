@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from ledgerlens.llm.staging import StageFolder
 LENGTH = 50
 #: Bytes of the names that windows are filed under.
 _SEED = 16
+#: Seeds are handled in so many slices, one after the other, which keeps the space for shuffles low.
+SLICES = 2
 #: Windows named together, so that long texts need little memory.
 _PART = 1 << 20
 #: Bits that hold a place in a part.
@@ -109,19 +112,19 @@ def runs(text: bytes) -> tuple[np.ndarray, ...]:
 _SMALL = 256
 
 
-def _run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i in range(0, len(batch), _SMALL):
-            part = batch.iloc[i : i + _SMALL]
-            found = [runs(text.encode()) for text in part["text"]]
-            columns = dict(zip(("seed", "whole", "since", "n", "sides"), (np.concatenate(x) for x in zip(*found))))
-            doc_id = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame({"doc_id": doc_id, **columns})
+def _run_rows(part: int, *columns: str):
+    """A function for ``mapInPandas``: the runs whose seeds belong to slice ``part``."""
 
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), _SMALL):
+                own = batch.iloc[i : i + _SMALL]
+                found = [runs(text.encode()) for text in own["text"]]
+                out = pd.DataFrame(dict(zip(("seed", "whole", "since", "n", "sides"), (np.concatenate(x) for x in zip(*found)))))
+                out["doc_id"] = np.repeat(own["doc_id"].to_numpy(), [len(f[0]) for f in found])
+                yield out.loc[out["seed"] % SLICES == part, list(columns)]
 
-def _seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _run_rows(batches):
-        yield rows[["doc_id", "seed"]]
+    return rows
 
 
 def _windows(text: bytes, since: np.ndarray, n: np.ndarray, seed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -168,36 +171,45 @@ def _doubtful(single: DataFrame) -> DataFrame:
     return alike.select(*single.columns).unionByName(single.join(recurring, "seed", "left_semi"))
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """``(doc_id, since, until)``: byte ranges whose every :data:`LENGTH` bytes an earlier document holds.
-
-    Ranges may overlap. Together they cover exactly the bytes inside strings of
-    :data:`LENGTH` bytes that also start in a document with a smaller doc_id.
-    """
-    tables = StageFolder(docs.sparkSession, "repeated-strings")
-    texts = docs.select("doc_id", "text").filter(f"doc_id is not null and octet_length(text) >= {LENGTH}")
-    seeds = texts.mapInPandas(_seed_rows, "doc_id long, seed long")
+def _repeated_in_slice(texts: DataFrame, part: int) -> DataFrame:
+    tables = StageFolder(texts.sparkSession, "repeated-strings")
+    seeds = texts.mapInPandas(_run_rows(part, "doc_id", "seed"), "doc_id long, seed long")
     shared = tables.write("seeds", _in_several(seeds, "seed").select("seed"))
-    placed = texts.mapInPandas(_run_rows, "doc_id long, seed long, whole long, since int, n int, sides int")
+    placed = texts.mapInPandas(
+        _run_rows(part, "doc_id", "seed", "whole", "since", "n", "sides"),
+        "doc_id long, seed long, whole long, since int, n int, sides int",
+    )
     placed = tables.write("placed", placed.join(shared, "seed"))
     tables.drop("seeds")
 
     holders = placed.groupBy("seed", "whole").agg(F.min("doc_id").alias("holder"))
     held = tables.write("held", placed.join(holders, ["seed", "whole"]).drop("whole"))
     tables.drop("placed")
-    whole = held.filter("holder < doc_id").select("doc_id", "since", (F.col("since") + F.col("n") + (LENGTH - 1)).alias("until"))
+    until = (F.col("since") + F.col("n") + (LENGTH - 1)).alias("until")
+    whole = tables.write("whole", held.filter("holder < doc_id").select("doc_id", "since", until))
 
     # What is left are runs in their first document. Look closer where they may overlap in part.
     doubtful = _doubtful(held.filter("holder = doc_id").drop("holder"))
     place = F.struct("since", "n", F.col("seed").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("seed"))
-    places = doubtful.groupBy("doc_id").agg(F.collect_set(place).alias("places")).select("doc_id", "places.since", "places.n", "places.seed")
-    windows = texts.join(places, "doc_id").mapInPandas(_window_rows, "doc_id long, window long, seed int, since int")
-    windows = tables.write("windows", windows)
+    places = tables.write("places", doubtful.groupBy("doc_id").agg(F.collect_set(place).alias("places")))
+    tables.drop("held")
+    windows = texts.join(places.select("doc_id", "places.since", "places.n", "places.seed"), "doc_id")
+    windows = tables.write("windows", windows.mapInPandas(_window_rows, "doc_id long, window long, seed int, since int"))
     firsts = tables.write("firsts", _in_several(windows, "window", "seed"))
-    part = windows.join(firsts, ["window", "seed"]).filter("first < doc_id").select("doc_id", "since", (F.col("since") + LENGTH).alias("until"))
-    found = tables.write("found", whole.unionByName(part))
-    tables.drop("held", "windows", "firsts")
-    return found
+    in_part = windows.join(firsts, ["window", "seed"]).filter("first < doc_id")
+    in_part = tables.write("in-part", in_part.select("doc_id", "since", (F.col("since") + LENGTH).alias("until")))
+    tables.drop("places", "windows", "firsts")
+    return whole.unionByName(in_part)
+
+
+def repeated_strings(docs: DataFrame) -> DataFrame:
+    """``(doc_id, since, until)``: byte ranges whose every :data:`LENGTH` bytes an earlier document holds.
+
+    Ranges may overlap. Together they cover exactly the bytes inside strings of
+    :data:`LENGTH` bytes that also start in a document with a smaller doc_id.
+    """
+    texts = docs.select("doc_id", "text").filter(f"doc_id is not null and octet_length(text) >= {LENGTH}")
+    return reduce(DataFrame.unionByName, [_repeated_in_slice(texts, part) for part in range(SLICES)])
 
 
 def covered(since: np.ndarray, until: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
