@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
+#: Room for sums of totals and for ten thousand times a total.
+WIDE = "decimal(38,4)"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,11 +33,18 @@ def total(c: Column | str) -> Column:
 def pct(n: Column | str, d: Column | str) -> Column:
     """``n / d × 100`` rounded to 2 places, ties to even; 0 when ``d`` is 0 or null.
 
-    The quotient is taken in decimal (scale 10) and rounded to 4 places before
-    the shift by 100, so the rounding step sees the exact decimal digits.
+    Whole hundredths of a percent come from an exact division without its
+    remainder; the remainder then decides the rounding, so that nothing is
+    rounded twice.
     """
-    q = F.try_divide(_col(n), _col(d))
-    return F.coalesce((F.bround(q, 4) * F.lit(100)).cast("double"), F.lit(0.0))
+    d = _col(d).cast(WIDE)
+    n = (_col(n).cast(WIDE) * F.lit(10_000)).cast(WIDE)
+    rest = F.try_mod(n, d)
+    whole = F.try_divide(n - rest, d).cast("decimal(38,0)")
+    double = F.abs(rest) * F.lit(2)
+    up = (double > F.abs(d)) | ((double == F.abs(d)) & (whole % F.lit(2) != 0))
+    rounded = whole + F.when(up, F.signum(n) * F.signum(d)).otherwise(F.lit(0)).cast("int")
+    return F.coalesce(rounded.cast("double") / F.lit(100.0), F.lit(0.0))
 
 
 def variance(actual: Column | str, budget: Column | str) -> Column:

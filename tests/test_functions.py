@@ -60,3 +60,18 @@ def test_literal_rules_fold_into_plan(spark):
     df = spark.createDataFrame([("a",)], "account_group string")
     plan = df.select(matches_any("account_group", ["x", "y", "z"]).alias("r"))._jdf.queryExecution().optimizedPlan().toString()
     assert "IN (X,Y,Z)" in plan
+
+
+def test_percentages_near_a_tie_are_exact(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal, localcontext
+
+    from ledgerlens.functions.money import pct
+
+    pairs = [("123450000000.0001", "1000000000000"), ("123450000000", "1000000000000"), ("123449999999.9999", "1000000000000")]
+    pairs += [("123550000000", "1000000000000"), ("-123450000000.0001", "1000000000000"), ("1", "3"), ("5", "-3"), ("7", "0")]
+    rows = [(Decimal(n), Decimal(d)) for n, d in pairs]
+    for kind in ("decimal(28,4)", "decimal(38,4)"):
+        got = spark.createDataFrame(rows, f"n {kind}, d {kind}").select(pct("n", "d")).collect()
+        with localcontext(prec=80):
+            want = [float((n / d * 100).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) if d else 0.0 for n, d in rows]
+        assert [r[0] for r in got] == want
