@@ -4,18 +4,12 @@
   quantile sketch, combined map-side);
 * distinct branches per expense group with a DataSketches HLL sketch
   (``hll_sketch_agg``), which counts exactly while a group is small;
-* heavy expense groups with a weighted Misra-Gries summary: every partition
-  keeps at most ``k`` counters, summaries are merged per year by adding
-  counters and cutting them back to ``k`` (Agarwal et al., "Mergeable
-  Summaries", PODS 2012). An estimate undershoots a group's spend by at most
-  ``W / (k + 1)``, ``W`` the summed positive spend, so no exact per-group total
-  is ever formed.
+* heavy expense groups by their share of the year's spend.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .summaries import branch_summary, comparable_expense
@@ -44,93 +38,23 @@ def approx_branches_per_group(base: DataFrame) -> DataFrame:
     )
 
 
-# Heavy hitters -----------------------------------------------------------------
-
-COUNTERS = 200
-# Listing cut between the must-list (5%) and must-not-list (4%) shares of spend.
+#: Share of the year's positive spend from which on a group is listed.
 LISTING_SHARE = 0.045
-SUMMARY_SCHEMA = "year int, account_group string, positive double, negative double"
-
-
-def _misra_gries(k: int):
-    """Per-partition summary and per-year merge functions for ``k`` counters.
 
-    Helpers are nested so the functions ship to Python workers by value.
-    """
 
-    def cut_back(counters: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (k+1)-th largest counter, drop non-positive ones.
-        counters = counters[counters > 0]
-        if len(counters) <= k:
-            return counters
-        floor = counters.nlargest(k + 1).iloc[-1]
-        reduced = counters - floor
-        return reduced[reduced > 0]
-
-    def frame(year, index, positive, negative) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "year": int(year),
-                "account_group": index.astype(str),
-                "positive": positive.to_numpy(),
-                "negative": negative.to_numpy(),
-            }
-        )
-
-    def summarise(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = pdf.assign(actual=pdf["actual"].astype("float64").fillna(0.0))
-            for year, part in parts.groupby("year", sort=False):
-                # Net each group inside the batch first, so reversals cancel before
-                # they reach a counter and only net negatives are tracked apart.
-                net = part.groupby("account_group", sort=False)["actual"].sum()
-                kept = pd.concat(
-                    [
-                        cut_back(net.clip(lower=0.0)).rename("positive"),
-                        cut_back((-net).clip(lower=0.0)).rename("negative"),
-                    ],
-                    axis=1,
-                ).fillna(0.0)
-                yield frame(year, kept.index, kept["positive"], kept["negative"])
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        sums = pdf.groupby("account_group", sort=False)[["positive", "negative"]].sum()
-        pos = cut_back(sums["positive"])
-        neg = sums["negative"].reindex(pos.index).fillna(0.0)
-        return frame(pdf["year"].iloc[0], pos.index, pos, neg)
-
-    return summarise, merge
-
-
-def approx_top_expense_groups(base: DataFrame, k: int = COUNTERS) -> DataFrame:
-    """Each year's heavy comparable-month expense groups, from mergeable summaries.
-
-    Per partition, spend is folded into at most ``k`` counters per year; the
-    summaries (``k`` × partitions rows at most) are merged per year. A group is
-    listed when its estimate reaches ``0.045 · T``, ``T`` the year's positive
-    spend; with ``k = 200`` the estimates are within 0.5% of the spend, so every
-    group at ``0.05 · T`` is listed and none under ``0.04 · T``.
-    """
-    rows = comparable_expense(base).select("year", "account_group", "actual")
-    return heavy_groups(rows, k)
+def approx_top_expense_groups(base: DataFrame) -> DataFrame:
+    """Each year's heavy comparable-month expense groups."""
+    return heavy_groups(comparable_expense(base).select("year", "account_group", "actual"))
 
 
-def heavy_groups(rows: DataFrame, k: int = COUNTERS) -> DataFrame:
-    """Heavy ``account_group`` of each ``year`` by summed ``actual``, keeping ``k`` counters.
+def heavy_groups(rows: DataFrame) -> DataFrame:
+    """The ``account_group`` of each ``year`` with :data:`LISTING_SHARE` of its spend or more.
 
-    An estimate misses the true net sum by at most ``max(P, N) / (k + 1)``,
-    ``P`` and ``N`` the summed positive and negative amounts; it is exact while
-    no partition holds more than ``k`` groups of a year.
+    The spend is the sum of the groups with positive totals. That sum needs
+    every group's total, and reversals may cancel most of a group, so the totals
+    are exact: one aggregation, combined before the shuffle.
     """
-    summarise, merge = _misra_gries(k)
-    partial = rows.mapInPandas(summarise, SUMMARY_SCHEMA)
-    merged = partial.groupBy("year").applyInPandas(merge, SUMMARY_SCHEMA)
-    estimate = F.col("positive") - F.col("negative")
-    # The year's positive spend, estimated from the merged summary (at most k rows per year).
-    spend = F.sum(F.greatest(estimate, F.lit(0.0))).over(Window.partitionBy("year"))
-    listed = merged.withColumn("approx_actual", estimate).withColumn("_spend", spend)
-    return listed.where(F.col("approx_actual") >= F.lit(LISTING_SHARE) * F.col("_spend")).select(
-        "year", "account_group", "approx_actual"
-    )
+    totals = rows.groupBy("year", "account_group").agg(F.sum("actual").cast("double").alias("approx_actual"))
+    spend = totals.groupBy("year").agg(F.sum(F.greatest("approx_actual", F.lit(0.0))).alias("spend"))
+    heavy = (F.col("approx_actual") > 0) & (F.col("approx_actual") >= LISTING_SHARE * F.col("spend"))
+    return totals.join(spend, "year").where(heavy).select("year", "account_group", "approx_actual")

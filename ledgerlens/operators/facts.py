@@ -78,8 +78,8 @@ def comparable_months_of(df: DataFrame, positive: Column) -> DataFrame:
     )
 
 
-def ledger_facts(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
-    """Entries of the reported years, exclusions applied, marked revenue and comparable."""
+def ledger_facts(ledger: DataFrame, directory: DataFrame, rules: ReportRules, *more: str) -> DataFrame:
+    """Entries of the reported years, exclusions applied, marked revenue and comparable; ``more`` columns stay."""
     kept = (
         attach_branches(ledger.where(year_filter(rules)), directory, rules)
         .where(~is_excluded(rules))
@@ -87,7 +87,7 @@ def ledger_facts(ledger: DataFrame, directory: DataFrame, rules: ReportRules) ->
     )
     facts = mark_comparable(kept, F.coalesce(F.col("actual") > 0, F.lit(False)))
     return facts.select(
-        *LEDGER_KEYS, "actual", "budget", *LOOKUP_COLUMNS, "is_revenue", "is_comparable"
+        *LEDGER_KEYS, "actual", "budget", *LOOKUP_COLUMNS, "is_revenue", "is_comparable", *more
     )
 
 

@@ -16,12 +16,13 @@ from .summaries import branch_month_summary
 def audit_sample(facts: DataFrame, k: int = 25, seed: int = 7) -> DataFrame:
     """``min(k, n)`` entries per (year, auditor), drawn uniformly without replacement.
 
-    Every entry gets a seeded random key and each stratum keeps its ``k``
-    smallest keys. The rank filter lets Spark keep only ``k`` rows per stratum
-    in each partition before the shuffle, so a large stratum never travels
-    whole. The same seed over the same input files gives the same sample.
+    Every entry's key is a hash of the seed and its place in its workbook
+    (``source_file``, ``sheet_row``), and each stratum keeps its ``k`` smallest
+    keys. The rank filter lets Spark keep only ``k`` rows per stratum in each
+    partition before the shuffle, so a large stratum never travels whole. The
+    same seed gives the same sample however Spark deals out the rows.
     """
-    keyed = facts.withColumn("_key", F.rand(int(seed)))
+    keyed = facts.withColumn("_key", F.xxhash64(F.lit(int(seed)), "source_file", "sheet_row"))
     w = Window.partitionBy("year", "auditor").orderBy("_key")
     return (
         keyed.withColumn("_rank", F.row_number().over(w))

@@ -67,39 +67,12 @@ def test_heavy_expense_groups(spark, folder):
                 assert abs(got[(year, group)] - value) <= 0.01 * total
 
 
-def test_heavy_group_summary_error_bound(spark):
-    # Made-up rows: a few heavy groups, a long tail, reversals, null amounts
-    # and a one-row year, spread over several partitions.
-    import random
-
-    rnd = random.Random(7)
-    rows = []
-    for year in (2021, 2022):
-        for i in range(3000):
-            group = f"G{rnd.choice([0, 0, 0, 1, 1, 2])}" if i % 3 == 0 else f"T{rnd.randrange(400)}"
-            amount = rnd.uniform(-40.0, 100.0) if i % 7 else None
-            rows.append((year, group, amount))
-    rows.append((2023, "ONLY", -5.0))
+def test_heavy_groups_among_thousands_with_large_reversals(spark):
+    # Made-up amounts: three groups of 6, 5 and 3 %, thousands of light ones, and reversals far above the net.
+    rows = [(2024, "A", 600.0), (2024, "B", 500.0), (2024, "C", 300.0), (2024, "D", -4000.0), (2024, None, None)]
+    rows += [(2024, f"T{i}", 1.0) for i in range(8600)] + [(2024, g, v) for g in ("C", "T1") for v in (1e6, -1e6)]
     df = spark.createDataFrame(rows, "year int, account_group string, actual double").repartition(6)
-    exact = defaultdict(float)
-    pos, neg = defaultdict(float), defaultdict(float)
-    for year, group, amount in rows:
-        exact[(year, group)] += amount or 0.0
-        if amount is not None:
-            (pos if amount > 0 else neg)[year] += abs(amount)
-    for k in (5, 20, 1000):
-        merged = approx.heavy_groups(df, k).collect()
-        got = {(r.year, r.account_group): r.approx_actual for r in merged}
-        for (year, group), value in got.items():
-            bound = max(pos[year], neg[year]) / (k + 1)
-            assert abs(value - exact[(year, group)]) <= bound + 1e-6, (k, year, group)
-        for (year, group), value in exact.items():
-            total = sum(v for (y, _), v in exact.items() if y == year and v > 0)
-            if k == 1000 and value >= 0.05 * total and total > 0:
-                assert (year, group) in got
-        if k == 1000:
-            for (year, group), value in got.items():
-                assert abs(value - exact[(year, group)]) < 1e-6
+    assert sorted(map(tuple, approx.heavy_groups(df).collect())) == [(2024, "A", 600.0), (2024, "B", 500.0)]
 
 
 def test_audit_sample_sizes_and_membership(spark, folder):
@@ -112,6 +85,14 @@ def test_audit_sample_sizes_and_membership(spark, folder):
     assert sample.select(*cols).exceptAll(facts.select(*cols)).count() == 0
     again = jobs.audit_sample(spark, folder, k=25, seed=3)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, sample.collect()), key=repr)
+    # A shuffled join deals the rows out differently and must not change the draw.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = jobs.audit_sample(spark, folder, k=25, seed=3).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, shuffled), key=repr) == sorted(map(tuple, sample.collect()), key=repr)
 
 
 def test_trend_smoothing_matches_recursion(spark, folder):
