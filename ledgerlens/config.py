@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez")
 
 # The rules table never grows with the ledger; anything larger is a wrong input.
-MAX_RULE_ROWS = 10_000
 
 MULTI_VALUED = ("revenue_group", "excluded_code", "excluded_region")
 SINGLE_VALUED = (
@@ -85,10 +84,7 @@ def rules_from_rows(rows) -> ReportRules:
 def load_rules(rules_df: DataFrame, year: int | None = None) -> ReportRules:
     """Read the rules table into a :class:`ReportRules`.
 
-    The table is configuration of bounded size; a guard refuses anything over
-    ``MAX_RULE_ROWS`` rows instead of pulling an unbounded table to the driver.
+    The table is configuration, written by hand: a few rows that do not grow with the data.
     """
-    rows = rules_df.select("rule_id", "rule_kind", "rule_value").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"rules table has more than {MAX_RULE_ROWS} rows; it is configuration, not data")
+    rows = rules_df.select("rule_id", "rule_kind", "rule_value").collect()
     return rules_from_rows([tuple(r) for r in rows]).with_year(year)

@@ -18,7 +18,7 @@ from .operators import quality
 from .operators import summaries as sec
 from .plans import export, landing, report
 from .sources import sheets, tables, workbooks
-from .storage import materialize, state_path
+from .storage import is_folder, materialize, state_path
 from .streaming import ledger_stream
 
 
@@ -268,7 +268,10 @@ def approx_top_expense_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, folder: str, k: int = 25, seed: int = 7) -> DataFrame:
-    return trends.audit_sample(ledger_facts(spark, folder), k, seed)
+    facts = fact_ops.ledger_facts(
+        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder), "source_file", "sheet_row"
+    )
+    return trends.audit_sample(facts, k, seed)
 
 
 def revenue_trend_smoothing(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,12 +400,18 @@ def report_year_refresh(
 # Streaming -------------------------------------------------------------------
 
 
+def _stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The folder to watch and the files to take: a table's part files, or the one file it is."""
+    path = tables.table_path(folder, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (folder, f"{name}.parquet")
+
+
 def _stream_state(spark: SparkSession, job: str, folder: str) -> str:
     return state_path(spark, job, folder)
 
 
 def stream_branch_month_totals(spark: SparkSession, folder: str) -> DataFrame:
-    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    stream = ledger_stream.ledger_stream(spark, *_stream_source(spark, folder, "ledger_entries"))
     return ledger_stream.stream_branch_month_totals(
         stream, tables.read_directory(spark, folder), rules_of(spark, folder),
         _stream_state(spark, "stream_branch_month_totals", folder),
@@ -410,7 +419,7 @@ def stream_branch_month_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_comparable_months(spark: SparkSession, folder: str) -> DataFrame:
-    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    stream = ledger_stream.ledger_stream(spark, *_stream_source(spark, folder, "ledger_entries"))
     return ledger_stream.stream_comparable_months(
         stream, tables.read_directory(spark, folder), rules_of(spark, folder),
         _stream_state(spark, "stream_comparable_months", folder),
@@ -418,7 +427,7 @@ def stream_comparable_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_year_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    stream = ledger_stream.ledger_stream(spark, *_stream_source(spark, folder, "ledger_entries"))
     return ledger_stream.stream_year_kpis(
         stream, tables.read_directory(spark, folder), rules_of(spark, folder),
         _stream_state(spark, "stream_year_kpis", folder),
@@ -426,15 +435,15 @@ def stream_year_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    stream = ledger_stream.ledger_stream(spark, *_stream_source(spark, folder, "ledger_entries"))
     return ledger_stream.stream_daily_arrivals(stream, _stream_state(spark, "stream_daily_arrivals", folder))
 
 
 def stream_late_entries(spark: SparkSession, folder: str, days: int = 45) -> DataFrame:
-    stream = ledger_stream.ledger_stream(spark, folder, "ledger_entries.parquet")
+    stream = ledger_stream.ledger_stream(spark, *_stream_source(spark, folder, "ledger_entries"))
     return ledger_stream.stream_late_entries(stream, _stream_state(spark, "stream_late_entries", folder), days)
 
 
 def stream_directory_state(spark: SparkSession, folder: str) -> DataFrame:
-    stream = ledger_stream.directory_stream(spark, folder, "branch_directory.parquet")
+    stream = ledger_stream.directory_stream(spark, *_stream_source(spark, folder, "branch_directory"))
     return ledger_stream.stream_directory_state(stream, _stream_state(spark, "stream_directory_state", folder))

@@ -9,13 +9,14 @@ ledger, and a lost executor does not send the job back to the raw scan.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ReportRules
 from ..operators import facts, kpis, quality, summaries
-from ..storage import materialize, table_exists
+from ..storage import ReplacedTables, materialize
 from . import report
 
 SECTION_QUERIES = {
@@ -29,9 +30,6 @@ SECTION_QUERIES = {
     "branch_account_group_summary": summaries.branch_account_group_summary,
 }
 
-# Problem rows are at most two per year plus one, so listing them is bounded.
-MAX_PROBLEMS_SHOWN = 1000
-
 
 class ReportValidationError(RuntimeError):
     """The ledger cannot produce a report; nothing was written."""
@@ -49,7 +47,8 @@ STATUS_SCHEMA = "path string, written boolean, active_year int, years array<int>
 def validated_base(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
     """Checkpointed report base, after checking that the report may run."""
     base = materialize(facts.report_base(ledger, directory, rules))
-    problems = quality.ledger_validation(ledger, base, rules).limit(MAX_PROBLEMS_SHOWN).collect()
+    # At most two problems per year and one more.
+    problems = quality.ledger_validation(ledger, base, rules).collect()
     if problems:
         raise ReportValidationError([(p["year"], p["problem"]) for p in problems])
     return base
@@ -88,68 +87,51 @@ def export_status(spark: SparkSession, path: str, document: DataFrame | None, er
     return spark.createDataFrame([(path, False, None, [], problems)], STATUS_SCHEMA)
 
 
+def section_tables(spark: SparkSession, target: str) -> ReplacedTables:
+    """The eight section tables under ``target``, partitioned by year and replaced together."""
+    return ReplacedTables(spark, target, "year", "int")
+
+
+def read_section(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A section as last written, all years."""
+    written = spark.read.parquet(os.path.join(target, name)).drop("run").schema
+    return section_tables(spark, target).read(name, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written))
+
+
 def write_report_sections(
     ledger: DataFrame, directory: DataFrame, rules: ReportRules, target: str
 ) -> DataFrame:
-    """Write the eight report tables under ``target/<section>``, partitioned by year.
+    """Write the eight report tables under ``target``, partitioned by year.
 
-    Each table is replaced as a whole, so a rerun (or a run after a stop)
-    leaves exactly one copy of every row. Returns rows per written table and year.
+    All eight are replaced as a whole in one commit, so a stop leaves the old
+    set or the new one. Returns rows per written table and year.
     """
     base = validated_base(ledger, directory, rules)
-    for name, query in SECTION_QUERIES.items():
-        query(base).write.mode("overwrite").partitionBy("year").parquet(os.path.join(target, name))
+    section_tables(ledger.sparkSession, target).replace({name: query(base) for name, query in SECTION_QUERIES.items()})
     return written_counts(ledger.sparkSession, target)
 
 
-def written_counts(spark: SparkSession, target: str, year: int | None = None) -> DataFrame:
-    parts = []
-    for name in SECTION_QUERIES:
-        path = os.path.join(target, name)
-        if not table_exists(spark, path):
-            continue
-        table = spark.read.parquet(path)
-        if year is not None:
-            table = table.where(F.col("year") == F.lit(int(year)))
-        parts.append(
-            table.groupBy(F.col("year").cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("section"), "year", "rows")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def written_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current rows per section and year."""
+    tables = section_tables(spark, target)
+    counts = [
+        tables.read(name, "year int").groupBy("year").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("section"), "year", "rows")
+        for name in SECTION_QUERIES
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def report_year_refresh(
     ledger: DataFrame, directory: DataFrame, rules: ReportRules, target: str, year: int
 ) -> DataFrame:
-    """Recompute one year's sections and replace only that year's partitions.
+    """Recompute one year's sections and replace only that year's rows, in one commit.
 
-    Validation covers ``year`` alone. A section whose new content for the year
-    is empty has its old year partition removed by rewriting that table
-    without it (dynamic overwrite cannot replace a partition with nothing).
+    Validation covers ``year`` alone. Other years' files are not touched, also
+    where a section has no rows for the year any more.
     """
     spark = ledger.sparkSession
-    one_year = rules.with_year(int(year))
-    base = validated_base(ledger, directory, one_year)
-    counts = []
-    for name, query in SECTION_QUERIES.items():
-        path = os.path.join(target, name)
-        rows = materialize(query(base))
-        n = rows.count()
-        if n > 0:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year")
-                .parquet(path)
-            )
-        elif table_exists(spark, path):
-            old = spark.read.parquet(path)
-            if not old.where(F.col("year") == F.lit(int(year))).isEmpty():
-                rest = materialize(old.where(F.col("year") != F.lit(int(year))))
-                rest.write.mode("overwrite").partitionBy("year").parquet(path)
-        counts.append((name, int(year), n))
-    return spark.createDataFrame(counts, "section string, year int, rows bigint")
+    base = validated_base(ledger, directory, rules.with_year(int(year)))
+    replaced = spark.createDataFrame([(int(year),)], "year int")
+    section_tables(spark, target).replace({name: query(base) for name, query in SECTION_QUERIES.items()}, replaced)
+    sections = spark.createDataFrame([(name, int(year)) for name in SECTION_QUERIES], "section string, year int")
+    return sections.join(written_counts(spark, target), ["section", "year"], "left").fillna(0, "rows")

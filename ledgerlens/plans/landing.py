@@ -1,13 +1,8 @@
 """Landing ledger rows and directory lines into tables that reruns leave unchanged.
 
-Ledger landing is copy-on-write over ``(year, file_bucket)`` partitions:
-``file_bucket`` is a hash bucket of ``source_file``, so re-landing one workbook
-rewrites only the partitions that hold it, not a whole year. The new content
-of each touched partition (other files' rows kept, the landed files' rows
-replaced) is checkpointed before the overwrite so the write never reads the
-folder it replaces, and dynamic partition overwrite leaves other partitions
-alone. Running the same landing twice, or again after a stop, gives the same
-table.
+A landed workbook replaces all rows that the table has of it, in one commit (see
+:class:`~ledgerlens.storage.ReplacedTables`). Landing again, also after a stop at
+any point, gives the same table, and other workbooks' rows are not rewritten.
 """
 
 from __future__ import annotations
@@ -21,70 +16,36 @@ from ..config import ReportRules
 from ..operators.directory import LOOKUP_COLUMNS, latest_branches
 from ..sources import sheets, workbooks
 from ..sources.tables import DIRECTORY_COLUMNS, LEDGER_COLUMNS
-from ..storage import materialize, table_exists
+from ..storage import ReplacedTables, table_exists
 
-FILE_BUCKETS = 16
-LANDED_SCHEMA = ", ".join(f"{c} {t}" for c, t in LEDGER_COLUMNS.items()) + ", file_bucket int"
+LANDED_SCHEMA = ", ".join(f"{c} {t}" for c, t in LEDGER_COLUMNS.items())
+QUARANTINE_SCHEMA = "source_file string, row_no bigint, bad_column string, bad_value string"
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("file_bucket", F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int"))
+def landed_tables(spark: SparkSession, target: str) -> ReplacedTables:
+    """The tables under ``target``: ``ledger`` by year and, for uploads, ``quarantine``."""
+    return ReplacedTables(spark, target, "source_file")
 
 
-def _read_landed(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
-
-
-def land_by_file(
-    incoming: DataFrame, target: str, schema: str, buckets: int = FILE_BUCKETS
-) -> None:
-    """Replace, in ``target``, every row of the files present in ``incoming``.
-
-    ``incoming`` must carry ``source_file`` and ``year``; rows of other files
-    stay as they are.
-    """
-    spark = incoming.sparkSession
-    incoming = _with_bucket(incoming, buckets)
-    if table_exists(spark, target):
-        existing = _read_landed(spark, target, schema)
-        files = incoming.select("source_file").distinct()
-        touched = (
-            incoming.select("year", "file_bucket")
-            .unionByName(existing.join(files, "source_file", "left_semi").select("year", "file_bucket"))
-            .distinct()
-        )
-        same_part = (existing["year"].eqNullSafe(touched["year"])) & (
-            existing["file_bucket"] == touched["file_bucket"]
-        )
-        kept = existing.join(F.broadcast(touched), same_part, "left_semi").join(files, "source_file", "left_anti")
-        content = materialize(kept.unionByName(incoming.select(*kept.columns)))
-    else:
-        content = incoming
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "file_bucket")
-        .parquet(target)
-    )
+def read_landed(spark: SparkSession, target: str) -> DataFrame:
+    """The landed ledger as it is now."""
+    return landed_tables(spark, target).read("ledger", LANDED_SCHEMA)
 
 
 def ledger_landing_write(ledger: DataFrame, target: str) -> DataFrame:
     """Land ``ledger`` rows per source file into ``target``; summarise the final table."""
-    land_by_file(ledger.select(*LEDGER_COLUMNS), target, LANDED_SCHEMA)
-    landed = _read_landed(ledger.sparkSession, target, LANDED_SCHEMA)
-    return landed.groupBy("source_file", "year").agg(
+    spark = ledger.sparkSession
+    landed_tables(spark, target).replace({"ledger": ledger.select(*LEDGER_COLUMNS)}, ledger.select("source_file"))
+    return read_landed(spark, target).groupBy("source_file", "year").agg(
         F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")
     )
 
 
-QUARANTINE_SCHEMA = "source_file string, year int, row_no bigint, bad_column string, bad_value string, file_bucket int"
-
-
 def folder_ledger_ingest(
     files: DataFrame, sheet_rows: DataFrame, rules: ReportRules, target: str
 ) -> DataFrame:
     """Per landing folder: choose the ledger workbook, type its first sheet, land the
-    typed rows under ``target/ledger`` and the rejected rows under ``target/quarantine``.
+    typed rows and the rejected rows under ``target``, both in one commit.
 
     Rows of other workbooks in the folder are ignored. Typed rows take the
     workbook's modification time as ``loaded_at``, so reruns write identical rows.
@@ -107,22 +68,19 @@ def folder_ledger_ingest(
     )
     rejected = sheets.sheet_ledger_quarantine(picked_rows).select(
         F.col("file_path").alias("source_file"),
-        F.lit(None).cast("int").alias("year"),
         "row_no",
         "bad_column",
         "bad_value",
     )
-    ledger_target = os.path.join(target, "ledger")
-    quarantine_target = os.path.join(target, "quarantine")
-    land_by_file(typed, ledger_target, LANDED_SCHEMA)
-    land_by_file(rejected, quarantine_target, QUARANTINE_SCHEMA)
+    landed = landed_tables(spark, target)
+    landed.replace({"ledger": typed, "quarantine": rejected}, chosen.select(F.col("ledger_path").alias("source_file")))
     loaded = (
-        _read_landed(spark, ledger_target, LANDED_SCHEMA)
+        landed.read("ledger", LANDED_SCHEMA)
         .groupBy(F.col("source_file").alias("ledger_path"))
         .agg(F.count(F.lit(1)).alias("loaded"))
     )
     quarantined = (
-        _read_landed(spark, quarantine_target, QUARANTINE_SCHEMA)
+        landed.read("quarantine", QUARANTINE_SCHEMA)
         .groupBy(F.col("source_file").alias("ledger_path"))
         .agg(F.count(F.lit(1)).alias("quarantined"))
     )
@@ -147,45 +105,34 @@ STATE_COLUMNS = ("branch_id", "row_no", *LOOKUP_COLUMNS)
 
 
 def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Merge directory lines, batch ``floor(row_no / batch_size)`` at a time, into a
-    current-state table under ``target``.
-
-    Each commit writes a new state snapshot (``state/v=<n>``) and then records
-    the batches it applied in a progress log; a snapshot without a log entry is
-    ignored and rewritten, so a stop at any point is safe. Batches already in
-    the log are skipped, so replaying one changes nothing. Pending batches are
-    merged in one commit: the merge keeps the larger ``row_no`` per key, which
-    gives the same state whatever the order or grouping of batches.
+    """Merge directory lines into a current-state table under ``target``.
+
+    A line applies if its key is new or its ``row_no`` is larger than the key's
+    in the state. That alone decides, so lines may arrive in any order, also
+    inside a batch that was applied before, and replaying lines changes nothing.
+    Each commit writes a new snapshot (``state/v=<n>``) and then logs it with
+    the batches ``floor(row_no / batch_size)`` it took lines from; a snapshot
+    without a log entry is ignored, so a stop at any point is safe.
     """
     spark = directory.sparkSession
-    progress_path = os.path.join(target, "progress")
-    lines = directory.where(F.col("row_no").isNotNull()).withColumn(
-        "batch", F.floor(F.col("row_no") / F.lit(batch_size)).cast("bigint")
-    )
+    progress_path, state_dir = os.path.join(target, "progress"), os.path.join(target, "state")
+    lines = directory.where(F.col("row_no").isNotNull() & F.col("branch_id").isNotNull())
+    current, version = spark.createDataFrame([], DIRECTORY_SCHEMA), -1
     if table_exists(spark, progress_path):
-        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-        version = progress.agg(F.max("version")).first()[0]
-        pending = lines.join(progress.select("batch").distinct(), "batch", "left_anti")
-    else:
-        progress, version = None, None
-        pending = lines
-    pending_batches = pending.select("batch").distinct()
-    state_dir = os.path.join(target, "state")
-    if version is not None:
+        version = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).agg(F.max("version")).first()[0]
         current = spark.read.schema(DIRECTORY_SCHEMA).parquet(os.path.join(state_dir, f"v={version}"))
-    else:
-        current = spark.createDataFrame([], DIRECTORY_SCHEMA)
-    if pending_batches.isEmpty():
+    applied = current.select("branch_id", F.col("row_no").alias("applied"))
+    newer = F.coalesce(F.col("row_no") > F.col("applied"), F.lit(True))
+    pending = lines.join(applied, "branch_id", "left").where(newer).select(*DIRECTORY_COLUMNS)
+    if version >= 0 and pending.isEmpty():
         return current.select(*STATE_COLUMNS)
-    new_version = 0 if version is None else version + 1
-    merged = latest_branches(current.unionByName(pending.drop("batch")))
-    merged.select(*DIRECTORY_COLUMNS).write.mode("overwrite").parquet(os.path.join(state_dir, f"v={new_version}"))
-    pending_batches.select(F.lit(new_version).cast("bigint").alias("version"), "batch").write.mode("append").parquet(
-        progress_path
-    )
-    return spark.read.schema(DIRECTORY_SCHEMA).parquet(os.path.join(state_dir, f"v={new_version}")).select(
-        *STATE_COLUMNS
-    )
+    path = os.path.join(state_dir, f"v={version + 1}")
+    merged = latest_branches(current.unionByName(pending))
+    merged.select(*DIRECTORY_COLUMNS).write.mode("overwrite").parquet(path)
+    batch = F.floor(F.col("row_no") / F.lit(batch_size)).cast("bigint").alias("batch")
+    log = pending.select(F.lit(version + 1).cast("bigint").alias("version"), batch).distinct()
+    log.coalesce(1).write.mode("append").parquet(progress_path)
+    return spark.read.schema(DIRECTORY_SCHEMA).parquet(path).select(*STATE_COLUMNS)
 
 
 def quarantine_by_folder(files: DataFrame, sheet_rows: DataFrame, rules: ReportRules) -> DataFrame:

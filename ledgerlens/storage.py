@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,27 +25,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.removeprefix("file:")
 
 
-def _code_fingerprint() -> str:
-    """Digest of this package's source, so state written by other code is never reused."""
-    package = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as handle:
-                digest.update(handle.read())
-    return digest.hexdigest()[:12]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+#: Part of every state folder's name; raise it when the stored format changes.
+STATE_VERSION = 2
 
 
 def state_path(spark: SparkSession, job: str, key: str) -> str:
     """A stable folder for ``job`` keyed by ``key`` (e.g. the input folder).
 
-    The same job over the same input with the same code resumes from its
-    state; changed code starts a fresh folder instead of reading old state.
+    The same job over the same input resumes from its state until
+    :data:`STATE_VERSION` changes.
     """
-    digest = hashlib.sha1(f"{key}|{CODE_FINGERPRINT}".encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(f"{key}|{STATE_VERSION}".encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "ledgerlens", job, digest)
 
 
@@ -62,3 +54,56 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return False
         raise
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files rather than one file."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
+class ReplacedTables:
+    """Tables under one folder in which each run replaces all rows of some keys at once.
+
+    A run writes its rows and its list of keys to new folders and then adds one
+    line to the log of commits. That line is a single file, and readers only see
+    runs that have one, so a stop at any point leaves the old rows or the new
+    ones. A key whose new version has no rows keeps none. Other keys' rows are
+    never rewritten. One run writes at a time; superseded rows stay on disk.
+    """
+
+    LOG_SCHEMA = "number bigint, run string, whole boolean"
+
+    def __init__(self, spark: SparkSession, path: str, key: str, key_type: str = "string"):
+        self._spark, self._path, self._key = spark, path, key
+        self._key_schema = f"{key} {key_type}"
+
+    def _at(self, name: str) -> str:
+        return os.path.join(self._path, name)
+
+    def replace(self, tables: dict[str, DataFrame], keys: DataFrame | None = None) -> None:
+        """Put ``tables`` in place of all rows of ``keys``, or of everything if there are no keys."""
+        number = 0
+        if table_exists(self._spark, self._at("commits")):
+            log = self._spark.read.schema(self.LOG_SCHEMA).parquet(self._at("commits"))
+            number = log.agg(F.max("number")).first()[0] + 1
+        run = f"r{uuid.uuid4().hex}"
+        for name, rows in tables.items():
+            by_year = ["year"] if "year" in rows.columns else []
+            rows.write.partitionBy(*by_year).parquet(os.path.join(self._at(name), f"run={run}"))
+        listed = self._spark.createDataFrame([], self._key_schema) if keys is None else keys.select(self._key).distinct()
+        listed.write.parquet(os.path.join(self._at("keys"), f"run={run}"))
+        commit = self._spark.createDataFrame([(number, run, keys is None)], self.LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._at("commits"))
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """The current rows of a table with the columns of ``schema``, which must hold the key."""
+        read = self._spark.read
+        log = read.schema(self.LOG_SCHEMA).parquet(self._at("commits"))
+        whole = log.where("whole").agg(F.max("number")).first()[0]
+        live = log.where(F.col("number") >= (whole or 0)).select("run", "number")
+        keys = read.schema(f"{self._key_schema}, run string").parquet(self._at("keys"))
+        latest = keys.join(live, "run").groupBy(self._key).agg(F.max("number").alias("latest"))
+        rows = read.schema(f"{schema}, run string").parquet(self._at(name)).join(live, "run")
+        current = F.col("number") == F.coalesce("latest", F.lit(whole))
+        return rows.join(latest, self._key, "left").where(current).drop("run", "number", "latest")

@@ -11,6 +11,7 @@ from ledgerlens import jobs
 from ledgerlens.operators import directory as dir_ops
 from ledgerlens.plans import export, landing
 from ledgerlens.sources import sheets, tables, workbooks
+from ledgerlens.storage import ReplacedTables
 
 from .fixture_a import write_fixture
 from .helpers import assert_same_rows
@@ -29,15 +30,49 @@ def test_landing_twice_equals_input_and_relanding_replaces_one_file(spark, odd,
     first = jobs.ledger_landing_write(spark, odd, target=target).toPandas()
     second = jobs.ledger_landing_write(spark, odd, target=target).toPandas()
     assert_same_rows(first, second)
-    landed = spark.read.parquet(target).select(*LEDGER_COLS)
+    landed = landing.read_landed(spark, target).select(*LEDGER_COLS)
     assert_same_rows(landed.toPandas(), ledger.toPandas())
     # Re-land one workbook with changed amounts: only its rows change.
     one = ledger.select("source_file").distinct().orderBy("source_file").first()[0]
     changed = ledger.where(F.col("source_file") == one).withColumn("actual", F.lit(1).cast("decimal(18,4)"))
-    landing.land_by_file(changed, target, landing.LANDED_SCHEMA)
-    landed = spark.read.parquet(target).select(*LEDGER_COLS)
+    landing.ledger_landing_write(changed, target)
+    landed = landing.read_landed(spark, target).select(*LEDGER_COLS)
     expected = ledger.where(F.col("source_file") != one).unionByName(changed)
     assert_same_rows(landed.toPandas(), expected.toPandas())
+    # A year that the new version of a workbook lacks is gone.
+    year = changed.agg(F.max("year")).first()[0]
+    landing.ledger_landing_write(changed.where(F.col("year") != year).unionByName(changed.limit(1).withColumn("year", F.lit(1999))), target)
+    assert landing.read_landed(spark, target).where((F.col("source_file") == one) & (F.col("year") == year)).isEmpty()
+
+
+def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    tables_ = ReplacedTables(spark, str(tmp_path / "t"), "k")
+    old = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+    tables_.replace({"x": old, "y": old})
+    new = spark.createDataFrame([("a", 9)], "k string, v int")
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(type(old), "coalesce", stop)  # the commit is the only write that is made a single file
+        with pytest.raises(KeyboardInterrupt):
+            tables_.replace({"x": new, "y": new}, new)
+    for name in "xy":
+        assert sorted(tables_.read(name, "k string, v int").collect()) == [("a", 1), ("a", 2), ("b", 3)]
+    tables_.replace({"x": new, "y": new.limit(0)}, new)
+    assert sorted(tables_.read("x", "k string, v int").collect()) == [("a", 9), ("b", 3)]
+    assert tables_.read("y", "k string, v int").collect() == [("b", 3)]
+
+
+def test_a_corrected_upload_leaves_the_quarantine(spark, odd, tmp_path):
+    files, rules = tables.read_workbook_files(spark, odd), jobs.rules_of(spark, odd)
+    rows, target = tables.read_sheet_rows(spark, odd), str(tmp_path / "ingest")
+    first = landing.folder_ledger_ingest(files, rows, rules, target).toPandas()
+    assert first["quarantined"].sum() > 0
+    bad = sheets.sheet_ledger_quarantine(rows).select("file_path", "row_no")
+    after = landing.folder_ledger_ingest(files, rows.join(bad, ["file_path", "row_no"], "left_anti"), rules, target).toPandas()
+    assert after["quarantined"].sum() == 0 and after["loaded"].sum() == first["loaded"].sum()
 
 
 def test_folder_ingest_is_rerunnable_and_accounts_for_every_row(spark, odd, tmp_path):
@@ -58,8 +93,8 @@ def test_directory_upsert_any_batch_grouping_and_replay(spark, odd, tmp_path):
     target = str(tmp_path / "upsert")
     directory = tables.read_directory(spark, odd)
     expected = dir_ops.latest_branches(directory).toPandas()
-    # Later batches first, then everything: older lines must not win.
-    late = directory.where(F.col("row_no") >= 20)
+    # Later lines first, from the middle of a batch on, then everything: older lines must not win.
+    late = directory.where(F.col("row_no") >= 25)
     landing.branch_directory_upsert(late, target, batch_size=10)
     state = landing.branch_directory_upsert(directory, target, batch_size=10)
     assert_same_rows(state.toPandas(), expected)
@@ -67,6 +102,11 @@ def test_directory_upsert_any_batch_grouping_and_replay(spark, odd, tmp_path):
     assert_same_rows(replay.toPandas(), expected)
     versions = spark.read.parquet(os.path.join(target, "progress")).select("version").distinct().count()
     assert versions == 2
+    # The directory grows inside batches that were applied.
+    grown = str(tmp_path / "grown")
+    for part in (0, 1, 2):
+        state = landing.branch_directory_upsert(directory.where(F.col("row_no") % 3 <= part), grown)
+    assert_same_rows(state.toPandas(), expected)
 
 
 def test_json_export_reads_back_with_document_names(spark, tmp_path):
@@ -111,10 +151,10 @@ def test_sections_write_rerun_and_single_year_refresh(spark, data_root, tmp_path
     expected = jobs.branch_summary(spark, folder).groupBy("year").count().collect()
     got = {int(r["year"]): int(r["rows"]) for _, r in first[first["section"] == "branch_summary"].iterrows()}
     assert got == {r["year"]: r["count"] for r in expected}
-    before_2024 = spark.read.parquet(os.path.join(target, "branch_summary")).where("year = 2024").toPandas()
+    before_2024 = export.read_section(spark, target, "branch_summary").where("year = 2024").toPandas()
     refreshed = jobs.report_year_refresh(spark, folder, year=2025, target=target).toPandas()
     assert sorted(refreshed["section"]) == sorted(export.SECTION_QUERIES)
-    after = spark.read.parquet(os.path.join(target, "branch_summary"))
+    after = export.read_section(spark, target, "branch_summary")
     assert_same_rows(after.where("year = 2024").toPandas(), before_2024)
     full = jobs.branch_summary(spark, folder).where("year = 2025").toPandas()
     assert_same_rows(after.where("year = 2025").select(*full.columns).toPandas(), full)

@@ -99,3 +99,12 @@ def test_directory_state_keeps_largest_row_no_in_any_order(spark, odd, tmp_path)
     state = ls.stream_directory_state(ls.directory_stream(spark, landing, max_files=1), str(tmp_path / "s"))
     expected = dir_ops.latest_branches(tables.read_directory(spark, odd))
     assert_same_rows(state.toPandas(), expected.toPandas())
+
+
+@pytest.mark.parametrize("name", ["stream_daily_arrivals", "stream_directory_state"])
+def test_tables_of_many_files_stream_like_one_file(spark, odd, tmp_path, name):
+    folder = str(tmp_path)
+    for table in ("ledger_entries", "branch_directory"):
+        split_table(os.path.join(odd, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"), 3)
+    job = getattr(jobs, name)
+    assert_same_rows(job(spark, folder).toPandas(), job(spark, odd).toPandas())
