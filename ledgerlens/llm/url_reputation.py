@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.staging import staged
+
 
 class UrlRule(NamedTuple):
     """A verdict for a host with its subdomains, on paths that start alike."""
@@ -92,14 +94,18 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
     ``bad`` of ``n`` labelled pages of a host were bad. Each frame has the
     level's key, ``mean`` and ``strength``; a level holds only keys with labels.
     """
-    hosts = outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).filter("n > 0").withColumns(_levels(F.col("host")))
+    # Every level is written before the next reads it, or each plan would hold all plans above it several times.
+    hosts = outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).filter("n > 0")
+    hosts = staged(hosts.withColumns(_levels(F.col("host"))), "host-outcomes")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     # Half a bad and half a good page keep the overall share off 0 and 1.
     whole = suffixes.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("prior"))
-    of_suffix = _shrunk(suffixes.withColumn("prior", whole.scalar()), "suffix")
-    of_domain = _shrunk(domains.join(of_suffix.select("suffix", F.col("mean").alias("prior")), "suffix"), "domain")
-    of_host = _shrunk(hosts.join(of_domain.select("domain", F.col("mean").alias("prior")), "domain"), "host")
+    of_suffix = staged(_shrunk(suffixes.withColumn("prior", whole.scalar()), "suffix"), "suffix-reputation")
+    of_domain = domains.join(of_suffix.select("suffix", F.col("mean").alias("prior")), "suffix")
+    of_domain = staged(_shrunk(of_domain, "domain"), "domain-reputation")
+    of_host = hosts.join(of_domain.select("domain", F.col("mean").alias("prior")), "domain")
+    of_host = staged(_shrunk(of_host, "host"), "host-reputation")
     return {"suffix": of_suffix, "domain": of_domain, "host": of_host}
 
 
