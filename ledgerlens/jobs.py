@@ -341,7 +341,7 @@ def branch_directory_upsert(spark: SparkSession, folder: str, target: str | None
 
 
 def shared_base(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    """The report base checkpointed once, for jobs that derive several sections from it."""
+    """The report base stored once, for jobs that derive several sections from it."""
     return materialize(base_of(spark, folder, year))
 
 
@@ -350,21 +350,20 @@ def year_report(spark: SparkSession, folder: str, year: int | None = None) -> Da
 
 
 def multi_year_document(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    return report.multi_year_document(report.year_report(shared_base(spark, folder, year)))
+    return report.multi_year_document(materialize(year_report(spark, folder, year)))
 
 
 def budget_report_export(
     spark: SparkSession, folder: str, path: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """Write the multi-year JSON document; one status row (nothing written on a problem)."""
+    """Write the multi-year JSON document to a new folder in ``path``; one status row (nothing written on a problem)."""
     path = path or state_path(spark, "report_document", folder)
     try:
-        document = export.budget_report_export(
+        return export.budget_report_export(
             tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder, year), path
         )
     except export.ReportValidationError as refused:
-        return export.export_status(spark, path, None, refused)
-    return export.export_status(spark, path, document, None)
+        return export.refused_export(spark, path, refused)
 
 
 def report_sections_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

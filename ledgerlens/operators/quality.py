@@ -89,14 +89,20 @@ def account_group_variants(ledger: DataFrame, rules: ReportRules) -> DataFrame:
 
 
 def duplicate_ledger_rows(ledger: DataFrame) -> DataFrame:
-    """(source_file, sheet_row) pairs landed more than once, and whether the copies differ."""
+    """(source_file, sheet_row) pairs landed more than once, and whether the copies differ.
+
+    Copies are told apart by a 64-bit hash of their other columns, so that only
+    two numbers per pair are shuffled instead of whole rows.
+    """
     others = [c for c in ledger.columns if c not in ("source_file", "sheet_row")]
-    row = F.struct(*others)
+    # The hash passes over nulls, so it also takes in which columns are null.
+    content = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
     return (
-        ledger.groupBy("source_file", "sheet_row")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        ledger.select("source_file", "sheet_row", content.alias("_content"))
+        .groupBy("source_file", "sheet_row")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("_content").alias("_lo"), F.max("_content").alias("_hi"))
         .where(F.col("copies") >= 2)
-        .select("source_file", "sheet_row", "copies", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing"))
+        .select("source_file", "sheet_row", "copies", (F.col("_lo") != F.col("_hi")).alias("differing"))
     )
 
 

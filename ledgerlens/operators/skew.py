@@ -44,17 +44,9 @@ def join_group_stats(
     """
     keys = list(keys)
     parts = int(parts or shuffle_parts(rows))
-    total = stats.agg(F.sum(count_col).alias("_total"))
-    # ``total`` is a single row; joining on a constant key broadcasts it.
-    sized = (
-        stats.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-        .withColumn(
-            "_buckets",
-            F.greatest(F.lit(1), F.ceil(F.col(count_col) * F.lit(parts) / F.col("_total"))).cast("int"),
-        )
-        .drop("_one", "_total")
-    )
+    total = stats.agg(F.sum(count_col)).scalar()
+    buckets = F.greatest(F.lit(1), F.ceil(F.col(count_col) * F.lit(parts) / total)).cast("int")
+    sized = stats.withColumn("_buckets", buckets)
     # Fewer than ``parts`` groups can each hold more than total/parts rows.
     hot = sized.where(F.col("_buckets") > 1).select(*keys, "_buckets")
     salted_rows = (

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import materialize
 from .skew import join_group_stats
 from .summaries import branch_month_summary
 
@@ -107,19 +108,15 @@ def _candidates(base: DataFrame, history: DataFrame, target: int, cutoff: int) -
             F.sum(F.when(F.col("year") == target - 1, F.col("x")).otherwise(0.0)).alias("before"),
         )
     )
-    overall = ytd.agg(F.sum("cur").alias("g_cur"), F.sum("before").alias("g_before"))
-    g = F.coalesce(F.try_divide(F.col("g_cur"), F.col("g_before")), F.lit(1.0))
+    g = ytd.agg(F.coalesce(F.try_divide(F.sum("cur"), F.sum("before")), F.lit(1.0))).scalar()
     lo, hi = GROWTH_BOUNDS
     own = F.try_divide(F.col("cur"), F.col("before"))
     own = F.least(F.greatest(F.coalesce(own, g), F.lit(lo)), F.lit(hi))
     prev = F.coalesce(F.col("prev"), F.lit(0.0))
-    # ``overall`` is a single row; joining on a constant key broadcasts it.
     return (
         grid.join(same, ["branch_id", "month"], "left")
         .join(ytd, "branch_id", "left")
         .fillna(0.0, ["cur", "before"])
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one")
         .select(
             "branch_id",
             F.lit(int(target)).alias("year"),
@@ -188,7 +185,8 @@ def ledger_anomaly_scores(entries: DataFrame) -> DataFrame:
     Medians and MADs come from ``percentile_approx`` per peer group (mergeable,
     combined map-side). Entries meet their group's median and MAD through
     ``join_group_stats``, which splits peer groups holding a large share of the
-    rows over several tasks. The spread has a floor of 1% of the median's size
+    rows over several tasks. Entries with their median are stored, so the spread
+    is derived from them without reading the ledger again. The spread has a floor of 1% of the median's size
     (and 0.01) so flat peer groups do not divide by zero. Entries without an
     actual or a full peer key get no score.
     """
@@ -201,7 +199,9 @@ def ledger_anomaly_scores(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("peers"),
     )
     row_id = ("source_file", "sheet_row", "year")
-    with_centre = join_group_stats(keyed, centre, PEERS, "peers", row_id)
+    with_centre = materialize(
+        join_group_stats(keyed.select("source_file", "sheet_row", "year", *PEERS, "actual"), centre, PEERS, "peers", row_id)
+    )
     deviation = F.abs(F.col("actual").cast("double") - F.col("typical"))
     spread = with_centre.groupBy(*PEERS).agg(
         F.percentile_approx(deviation, 0.5, 1000).alias("mad"), F.count(F.lit(1)).alias("_n")

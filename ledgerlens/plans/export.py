@@ -1,14 +1,15 @@
 """Report outputs: the multi-year JSON document and flat section tables by year.
 
 Every export validates first and writes nothing when a problem comes back.
-The report base is checkpointed once into the shared checkpoint folder, so the
-sections and figures written afterwards reuse it instead of re-reading the
-ledger, and a lost executor does not send the job back to the raw scan.
+The report base is written once to the shared checkpoint folder, so the sections
+and figures derived from it do not read the ledger again, and a lost executor
+does not send the job back to the raw scan.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ STATUS_SCHEMA = "path string, written boolean, active_year int, years array<int>
 
 
 def validated_base(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
-    """Checkpointed report base, after checking that the report may run."""
+    """Stored report base, after checking that the report may run."""
     base = materialize(facts.report_base(ledger, directory, rules))
     # At most two problems per year and one more.
     problems = quality.ledger_validation(ledger, base, rules).collect()
@@ -59,31 +60,26 @@ def budget_report_export(
 ) -> DataFrame:
     """Validate, build every year's report and write the multi-year JSON document.
 
-    Returns the document as read back from ``path``.
+    Each export makes a new folder in ``path``; earlier ones stay. Its part
+    files, one after the other in the order of their names, are the document.
+    Returns one status row that names the folder.
     """
-    base = validated_base(ledger, directory, rules)
-    document = report.multi_year_document(report.year_report(base))
-    (
-        document.coalesce(1)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .json(path)
+    reports = materialize(report.year_report(validated_base(ledger, directory, rules)))
+    written = os.path.join(path, f"document-{uuid.uuid4().hex}")
+    report.multi_year_document(reports).orderBy("place").select("line").write.text(written)
+    # One row per report year.
+    return reports.where(F.col("part") == report.META).agg(
+        F.lit(written).alias("path"),
+        F.lit(True).alias("written"),
+        F.max("year").alias("active_year"),
+        F.array_sort(F.collect_set("year")).alias("years"),
+        F.array().cast("array<string>").alias("problems"),
     )
-    spark = ledger.sparkSession
-    return spark.read.schema(document.schema).json(path)
-
-
-def export_status(spark: SparkSession, path: str, document: DataFrame | None, error: ReportValidationError | None) -> DataFrame:
-    """One status row for an export: where it went, whether it was written, and why not."""
-    if document is not None:
-        return document.select(
-            F.lit(path).alias("path"),
-            F.lit(True).alias("written"),
-            F.col("ano_ativo").cast("int").alias("active_year"),
-            F.array_sort(F.transform(F.map_keys("anos"), lambda k: k.cast("int"))).alias("years"),
-            F.array().cast("array<string>").alias("problems"),
-        )
-    problems = [f"{problem}({year})" for year, problem in (error.problems if error else [])]
+
+
+def refused_export(spark: SparkSession, path: str, refused: ReportValidationError) -> DataFrame:
+    """The status row of an export that wrote nothing, with the reasons."""
+    problems = [f"{problem}({year})" for year, problem in refused.problems]
     return spark.createDataFrame([(path, False, None, [], problems)], STATUS_SCHEMA)
 
 

@@ -8,6 +8,7 @@ any point, gives the same table, and other workbooks' rows are not rewritten.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def folder_ledger_ingest(
 
 BATCH_SIZE = 1000
 DIRECTORY_SCHEMA = ", ".join(f"{c} {t}" for c, t in DIRECTORY_COLUMNS.items())
-PROGRESS_SCHEMA = "version bigint, batch bigint"
+PROGRESS_SCHEMA = "version bigint, batch bigint, snapshot string"
 STATE_COLUMNS = ("branch_id", "row_no", *LOOKUP_COLUMNS)
 
 
@@ -110,7 +111,7 @@ def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int =
     A line applies if its key is new or its ``row_no`` is larger than the key's
     in the state. That alone decides, so lines may arrive in any order, also
     inside a batch that was applied before, and replaying lines changes nothing.
-    Each commit writes a new snapshot (``state/v=<n>``) and then logs it with
+    Each commit writes a new snapshot (a folder in ``state``) and then logs it with
     the batches ``floor(row_no / batch_size)`` it took lines from; a snapshot
     without a log entry is ignored, so a stop at any point is safe.
     """
@@ -119,18 +120,20 @@ def branch_directory_upsert(directory: DataFrame, target: str, batch_size: int =
     lines = directory.where(F.col("row_no").isNotNull() & F.col("branch_id").isNotNull())
     current, version = spark.createDataFrame([], DIRECTORY_SCHEMA), -1
     if table_exists(spark, progress_path):
-        version = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).agg(F.max("version")).first()[0]
-        current = spark.read.schema(DIRECTORY_SCHEMA).parquet(os.path.join(state_dir, f"v={version}"))
+        log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+        version, snapshot = log.agg(F.max("version"), F.max_by("snapshot", "version")).first()
+        current = spark.read.schema(DIRECTORY_SCHEMA).parquet(os.path.join(state_dir, snapshot))
     applied = current.select("branch_id", F.col("row_no").alias("applied"))
     newer = F.coalesce(F.col("row_no") > F.col("applied"), F.lit(True))
     pending = lines.join(applied, "branch_id", "left").where(newer).select(*DIRECTORY_COLUMNS)
     if version >= 0 and pending.isEmpty():
         return current.select(*STATE_COLUMNS)
-    path = os.path.join(state_dir, f"v={version + 1}")
+    snapshot = f"{version + 1}-{uuid.uuid4().hex}"
+    path = os.path.join(state_dir, snapshot)
     merged = latest_branches(current.unionByName(pending))
-    merged.select(*DIRECTORY_COLUMNS).write.mode("overwrite").parquet(path)
+    merged.select(*DIRECTORY_COLUMNS).write.parquet(path)
     batch = F.floor(F.col("row_no") / F.lit(batch_size)).cast("bigint").alias("batch")
-    log = pending.select(F.lit(version + 1).cast("bigint").alias("version"), batch).distinct()
+    log = pending.select(F.lit(version + 1).cast("bigint").alias("version"), batch, F.lit(snapshot).alias("snapshot")).distinct()
     log.coalesce(1).write.mode("append").parquet(progress_path)
     return spark.read.schema(DIRECTORY_SCHEMA).parquet(path).select(*STATE_COLUMNS)
 

@@ -1,14 +1,16 @@
 """The dashboard document: per-year reports and the multi-year wrapper.
 
-Field names follow the dashboard's document format (Portuguese keys). Each
-section becomes an array of records ordered as the dashboard lists them,
-built with ``collect_list`` of (sort key, record) structs and ``sort_array``,
-one group per year. The document holds whole sections by design; consumers
-too large for one document read the flat tables of ``export.write_report_sections``.
+Field names follow the dashboard's document format (Portuguese keys). Branches
+grow with the data, so no row or task holds a whole section: a report is one
+row for each record, with its place in the order in which the dashboard lists
+them, and the document is a table of text lines. Written in order, the lines
+make one JSON document.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,13 @@ META_FIELDS = (
     ("exp_var", "dev_desp"),
 )
 
+#: Parts of a year's report, in order: the headline figures and the seven sections.
+META = "meta"
 SECTION_NAMES = ("filiais", "meses", "filiais_mes", "regionais", "auditores", "grupos", "grupos_filial")
+PARTS = (META, *SECTION_NAMES)
+
+#: What records are ordered by inside their section; a section leaves those it does not use null.
+PLACE = {"amount": "decimal(38,4)", "number": "bigint", "month": "int", "label": "string"}
 
 
 def _amount(c: str) -> Column:
@@ -49,122 +57,109 @@ def _measures() -> list[Column]:
     return [_amount(src).alias(dst) for src, dst in MEASURE_FIELDS]
 
 
-def _section(df: DataFrame, name: str, sort_keys: list[Column], record: list[Column]) -> DataFrame:
-    keyed = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_keys)], F.struct(*record).alias("r"))
-    return df.groupBy("year").agg(
-        F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["r"]).alias(name)
+def _records(df: DataFrame, part: str, record: list[Column], **place: Column) -> DataFrame:
+    """``(year, part_no, part, place, record)`` with each row of ``df`` as a JSON record."""
+    keys = [place.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PLACE.items()]
+    return df.select(
+        "year",
+        F.lit(PARTS.index(part)).alias("part_no"),
+        F.lit(part).alias("part"),
+        F.struct(*keys).alias("place"),
+        F.to_json(F.struct(*record), {"ignoreNullFields": "false"}).alias("record"),
     )
 
 
-def year_sections(base: DataFrame) -> dict[str, DataFrame]:
-    """The seven sections of every year, each as ``(year, <name> array)``."""
-    branches = summaries.branch_summary(base)
-    months = summaries.month_summary(base)
-    branch_months = summaries.branch_month_summary(base)
-    regions = summaries.region_summary(base)
-    auditors = summaries.auditor_summary(base)
-    groups = summaries.account_group_summary(base)
-    branch_groups = summaries.branch_account_group_summary(base)
-    return {
-        "filiais": _section(
-            branches,
-            "filiais",
-            [-F.col("rev_actual"), F.col("branch_id")],
-            [
-                F.col("branch_id").alias("ID_FILIAL"),
-                F.col("code").alias("SIGLA"),
-                F.col("store").alias("LOJA"),
-                F.col("region").alias("REGIONAL"),
-                F.col("auditor").alias("AUDITOR"),
-                F.col("manager").alias("GERENTE"),
-                F.col("supervisor").alias("SUPERVISOR"),
-                F.col("state").alias("ESTADO"),
-                *_measures(),
-                F.col("exp_ratio").alias("PERC_DESP"),
-                F.col("rev_var").alias("DESVIO_FAT"),
-                F.col("exp_var").alias("DESVIO_DESP"),
-            ],
-        ),
-        "meses": _section(
-            months,
-            "meses",
-            [F.col("month")],
-            [F.col("month").alias("MES"), *_measures(), F.col("month_name").alias("NOME"), F.col("exp_ratio").alias("PERC_DESP")],
-        ),
-        "filiais_mes": _section(
-            branch_months,
-            "filiais_mes",
-            [F.col("branch_id"), F.col("month")],
-            [F.col("branch_id").alias("ID_FILIAL"), F.col("month").alias("MES"), *_measures()],
-        ),
-        "regionais": _section(
-            regions,
-            "regionais",
-            [F.col("region")],
-            [F.col("region").alias("REGIONAL"), *_measures(), F.col("exp_ratio").alias("PERC_DESP")],
-        ),
-        "auditores": _section(
-            auditors,
-            "auditores",
-            [F.col("auditor")],
-            [F.col("auditor").alias("AUDITOR"), *_measures(), F.col("exp_ratio").alias("PERC_DESP")],
-        ),
-        "grupos": _section(
-            groups,
-            "grupos",
-            [F.col("position")],
-            [
-                F.col("account_group").alias("GRUPO_CONTA"),
-                _amount("exp_actual").alias("DESP_REAL"),
-                _amount("exp_budget").alias("DESP_PREV"),
-                F.col("exp_var").alias("DESVIO"),
-            ],
-        ),
-        "grupos_filial": _section(
-            branch_groups,
-            "grupos_filial",
-            [F.col("branch_id"), F.col("account_group")],
-            [
-                F.col("branch_id").alias("ID_FILIAL"),
-                F.col("account_group").alias("GRUPO_CONTA"),
-                _amount("exp_actual").alias("DESP_REAL"),
-                _amount("exp_budget").alias("DESP_PREV"),
-            ],
-        ),
-    }
-
-
-def meta_record(kpi: DataFrame) -> DataFrame:
-    fields = [F.col(src).alias(dst) for src, dst in META_FIELDS]
-    return kpi.select("year", F.struct(*fields).alias("meta"))
-
-
 def year_report(base: DataFrame) -> DataFrame:
-    """One row per report year: ``meta`` and the seven ordered sections (empty when none)."""
-    out = meta_record(kpis.year_kpis(base))
-    sections = year_sections(base)
-    for name in SECTION_NAMES:
-        out = out.join(sections[name], "year", "left")
-    cols = [F.col("year"), F.col("meta")]
-    for name in SECTION_NAMES:
-        element = out.schema[name].dataType
-        cols.append(F.coalesce(F.col(name), F.array().cast(element)).alias(name))
-    return out.select(*cols)
+    """Every year's headline figures and sections, one row for each JSON record.
+
+    Order by ``year, part_no, place`` to list them as the dashboard does. A
+    section without records has no rows.
+    """
+    meta = [F.col(src).alias(dst) for src, dst in META_FIELDS]
+    branches = [
+        F.col("branch_id").alias("ID_FILIAL"),
+        F.col("code").alias("SIGLA"),
+        F.col("store").alias("LOJA"),
+        F.col("region").alias("REGIONAL"),
+        F.col("auditor").alias("AUDITOR"),
+        F.col("manager").alias("GERENTE"),
+        F.col("supervisor").alias("SUPERVISOR"),
+        F.col("state").alias("ESTADO"),
+        *_measures(),
+        F.col("exp_ratio").alias("PERC_DESP"),
+        F.col("rev_var").alias("DESVIO_FAT"),
+        F.col("exp_var").alias("DESVIO_DESP"),
+    ]
+    months = [F.col("month").alias("MES"), *_measures(), F.col("month_name").alias("NOME"), F.col("exp_ratio").alias("PERC_DESP")]
+    branch_months = [F.col("branch_id").alias("ID_FILIAL"), F.col("month").alias("MES"), *_measures()]
+    regions = [F.col("region").alias("REGIONAL"), *_measures(), F.col("exp_ratio").alias("PERC_DESP")]
+    auditors = [F.col("auditor").alias("AUDITOR"), *_measures(), F.col("exp_ratio").alias("PERC_DESP")]
+    expense = [_amount("exp_actual").alias("DESP_REAL"), _amount("exp_budget").alias("DESP_PREV")]
+    groups = [F.col("account_group").alias("GRUPO_CONTA"), *expense, F.col("exp_var").alias("DESVIO")]
+    branch_groups = [F.col("branch_id").alias("ID_FILIAL"), F.col("account_group").alias("GRUPO_CONTA"), *expense]
+    branch, month, group = F.col("branch_id"), F.col("month"), F.col("account_group")
+    parts = [
+        _records(kpis.year_kpis(base), META, meta),
+        _records(summaries.branch_summary(base), "filiais", branches, amount=-F.col("rev_actual"), number=branch),
+        _records(summaries.month_summary(base), "meses", months, month=month),
+        _records(summaries.branch_month_summary(base), "filiais_mes", branch_months, number=branch, month=month),
+        _records(summaries.region_summary(base), "regionais", regions, label=F.col("region")),
+        _records(summaries.auditor_summary(base), "auditores", auditors, label=F.col("auditor")),
+        _records(summaries.account_group_summary(base), "grupos", groups, number=F.col("position")),
+        _records(summaries.branch_account_group_summary(base), "grupos_filial", branch_groups, number=branch, label=group),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _line(at_root: bool, part_no: int, step: int, text: Column) -> Column:
+    return F.struct(F.lit(at_root).alias("at_root"), F.lit(part_no).alias("part_no"), F.lit(step).alias("step"), text.alias("line"))
+
+
+def _frame(at_root: bool, head: Column) -> list[Column]:
+    """The lines around the records of one report: ``head`` and the figures, then each section's brackets."""
+    lines = [_line(at_root, 0, 0, F.concat(head, F.lit(f'"{META}":'), F.col("record")))]
+    for no, name in enumerate(SECTION_NAMES, 1):
+        lines += [_line(at_root, no, 0, F.lit(f',"{name}":[')), _line(at_root, no, 2, F.lit("]"))]
+    return [*lines, _line(at_root, len(PARTS), 0, F.lit("}"))]
 
 
 def multi_year_document(reports: DataFrame) -> DataFrame:
-    """One row: multi-year flag, active (latest) year, year → report map, and the
-    active year's sections again at the root."""
-    body = F.struct(F.col("meta"), *[F.col(n) for n in SECTION_NAMES])
-    doc = reports.agg(
-        F.max("year").alias("ano_ativo"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col("year").cast("string"), body)))).alias("anos"),
-        F.max_by(body, F.col("year")).alias("_active"),
+    """``(place, line)``: the lines of one JSON document, to be written in the order of ``place``.
+
+    The document holds the multi-year flag, the active (latest) year, a map from
+    year to report, and the active year's report again at the root. ``reports``
+    is read several times, so pass a stored :func:`year_report`. Without any
+    year there are no lines.
+    """
+    # One row per report year.
+    metas = reports.where(F.col("part") == META)
+    span = metas.agg(F.min("year").alias("first_year"), F.max("year").alias("active_year"))
+    first, active = span.select("first_year").scalar(), span.select("active_year").scalar()
+    metas = metas.select("year", "record", first.alias("first_year"), active.alias("active_year"))
+    opening = F.concat(F.lit('{"_multi_ano":true,"ano_ativo":'), F.col("active_year").cast("string"), F.lit(',"anos":{'))
+    head = F.concat(
+        F.when(F.col("year") == F.col("first_year"), opening).otherwise(F.lit(",")),
+        F.lit('"'), F.col("year").cast("string"), F.lit('":{'),
+    )
+    under_year, at_root = F.array(*_frame(False, head)), F.array(*_frame(True, F.lit("},")))
+    is_active = F.col("year") == F.col("active_year")
+    frame = metas.select(
+        "year", F.explode(F.when(is_active, F.concat(under_year, at_root)).otherwise(under_year)).alias("f")
+    ).select("year", "f.*", F.lit(None).cast(reports.schema["place"].dataType).alias("record_place"))
+
+    records = reports.where(F.col("part") != META)
+    # One row per year and section: its first record, which no comma precedes.
+    starts = records.groupBy("year", "part_no").agg(F.min("place").alias("start"))
+    listed = (
+        records.join(F.broadcast(starts), ["year", "part_no"])
+        .withColumn("active_year", active)
+        .withColumn("at_root", F.explode(F.when(is_active, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+        .select(
+            "year", "at_root", "part_no", F.lit(1).alias("step"),
+            F.concat(F.when(F.col("place") == F.col("start"), "").otherwise(","), F.col("record")).alias("line"),
+            F.col("place").alias("record_place"),
+        )
     )
-    return doc.select(
-        F.lit(True).alias("_multi_ano"),
-        "ano_ativo",
-        "anos",
-        F.col("_active.meta").alias("meta"),
-        *[F.col(f"_active.{n}").alias(n) for n in SECTION_NAMES],
+    return frame.unionByName(listed).select(
+        F.struct("at_root", "year", "part_no", "step", F.col("record_place").alias("record")).alias("place"), "line"
     )

@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 #: Part of every state folder's name; raise it when the stored format changes.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def state_path(spark: SparkSession, job: str, key: str) -> str:
@@ -40,9 +40,15 @@ def state_path(spark: SparkSession, job: str, key: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder: cuts lineage, survives executor loss."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the shared folder and read again.
+
+    This cuts the lineage, so a lost executor costs a re-read, and what is
+    derived from it reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "ledgerlens", "staged", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

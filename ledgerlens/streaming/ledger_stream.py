@@ -2,10 +2,10 @@
 
 Each job reads its source folder as a file stream, keeps its state in a
 streaming aggregation, and publishes the complete aggregate of every
-micro-batch by overwriting a result table (``foreachBatch``). Progress and
+micro-batch as a new snapshot of the result (``foreachBatch``). Progress and
 state live in a checkpoint under the cluster's shared ``spark.checkpoint.dir``:
 a restart resumes after the last committed batch, and a replayed batch
-rewrites the same result, so rows are neither lost nor counted twice. State
+publishes the same result again, so rows are neither lost nor counted twice. State
 is bounded by the grouping keys (years × months × branches × groups), not by
 the number of rows.
 
@@ -17,6 +17,7 @@ processing-time trigger.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from ..operators.summaries import BRANCH_MONTH_SUMMARY_SQL, side_measures
 from ..sources.tables import DIRECTORY_COLUMNS, LEDGER_COLUMNS, branch_scan, ledger_scan
 
 LEDGER_DDL = ", ".join(f"{c} {t}" for c, t in LEDGER_COLUMNS.items())
+PUBLISHED_SCHEMA = "batch bigint, snapshot string"
 DIRECTORY_DDL = ", ".join(f"{c} {t}" for c, t in DIRECTORY_COLUMNS.items())
 
 
@@ -59,12 +61,17 @@ def run_complete(
     """Run a streaming aggregation to the end of its input and return the published table.
 
     ``publish`` turns the complete aggregate into the published result (default: as is).
+    A snapshot counts once the log names it, so readers never meet half of one.
+    Superseded snapshots stay on disk.
     """
-    result_path = os.path.join(state_dir, "result")
+    results, log = os.path.join(state_dir, "results"), os.path.join(state_dir, "published")
     shape = publish or (lambda df: df)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(result_path)
+        snapshot = f"{batch_id}-{uuid.uuid4().hex}"
+        shape(batch).write.parquet(os.path.join(results, snapshot))
+        entry = batch.sparkSession.createDataFrame([(batch_id, snapshot)], PUBLISHED_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(log)
 
     query = (
         aggregated.writeStream.outputMode("complete")
@@ -75,7 +82,8 @@ def run_complete(
     )
     query.awaitTermination()
     spark = aggregated.sparkSession
-    return spark.read.parquet(result_path)
+    latest = spark.read.schema(PUBLISHED_SCHEMA).parquet(log).agg(F.max_by("snapshot", "batch")).first()[0]
+    return spark.read.parquet(os.path.join(results, latest))
 
 
 def kept_entries(stream: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:

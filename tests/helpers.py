@@ -62,11 +62,12 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in pdf[list(columns)].itertuples(index=False)]
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-6, columns=None):
-    """Same multiset of rows (order ignored); numbers within ``tol``."""
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-6, columns=None, exact=()):
+    """Same multiset of rows (order ignored); numbers within ``tol``, those of the columns ``exact`` equal."""
     columns = list(columns or actual.columns)
+    tols = [0.0 if c in exact else tol for c in columns]
     a = sorted(rows_of(actual, columns), key=repr)
     e = sorted(rows_of(expected, columns), key=repr)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert _close(x, y, tol), f"{x} != {y}"
+        assert all(map(_close, x, y, tols)), f"{x} != {y}"

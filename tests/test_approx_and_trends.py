@@ -117,16 +117,22 @@ def test_trend_smoothing_matches_recursion(spark, folder):
 
 def test_forecast_beats_repeating_last_year_in_backtest(spark, folder):
     base = jobs.base_of(spark, folder)
-    horizon = trends.forecast_horizon(base)
-    year, cutoff = horizon
-    history = trends._history(base)
-    errors = trends.backtest_errors(base, history, year, cutoff).first().asDict()
+    year, cutoff = trends.forecast_horizon(base)
     forecast = jobs.expense_forecast(spark, folder).toPandas()
     assert set(forecast["year"]) == {year}
     assert set(forecast["month"]) == set(range(cutoff + 1, 13))
     branches = {r.branch_id for r in base.where(f"year = {year} AND branch_id IS NOT NULL").select("branch_id").distinct().collect()}
     assert set(forecast["branch_id"]) == branches
-    assert min(errors.values()) <= errors["same_month"]
+    # Hide what came after the same month of the year before, and forecast that.
+    hidden = trends.expense_forecast(base.where((F.col("year") < year - 1) | ((F.col("year") == year - 1) & (F.col("month") <= cutoff))))
+    spent = {(r.branch_id, r.year, r.month): float(r.exp_actual) for r in jobs.branch_month_summary(spark, folder).collect()}
+    error = naive = 0.0
+    for r in hidden.collect():
+        assert r.year == year - 1 and r.month > cutoff
+        actual = spent.get((r.branch_id, r.year, r.month), 0.0)
+        error += abs(r.forecast - actual)
+        naive += abs(spent.get((r.branch_id, r.year - 1, r.month), 0.0) - actual)
+    assert 0 < error <= naive * (1 + 1e-9)
 
 
 def test_anomaly_scores_match_brute_force_on_peer_groups(spark, folder):

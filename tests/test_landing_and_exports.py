@@ -1,6 +1,7 @@
 """Writes: per-file landing, folder ingest, directory upsert, report exports.
 Every write is rerun to check that a second run leaves the same tables."""
 
+import glob
 import json
 import os
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import directory as dir_ops
-from ledgerlens.plans import export, landing
+from ledgerlens.plans import export, landing, report
 from ledgerlens.sources import sheets, tables, workbooks
 from ledgerlens.storage import ReplacedTables
 
@@ -24,6 +25,11 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
+def written_document(path: str) -> dict:
+    """The part files one after the other."""
+    return json.loads("".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/part-*"))))
+
+
 def test_landing_twice_equals_input_and_relanding_replaces_one_file(spark, odd, tmp_path):
     target = str(tmp_path / "landed")
     ledger = tables.read_ledger(spark, odd)
@@ -114,23 +120,45 @@ def test_json_export_reads_back_with_document_names(spark, tmp_path):
     out = str(tmp_path / "doc")
     status = jobs.budget_report_export(spark, folder, path=out).first()
     assert status["written"] and status["years"] == [2025, 2026] and status["problems"] == []
-    doc = spark.read.schema(jobs.multi_year_document(spark, folder).schema).json(out).first()
+    assert os.path.dirname(status["path"]) == out
+    doc = written_document(status["path"])
     assert doc["_multi_ano"] is True and doc["ano_ativo"] == 2026
     assert sorted(doc["anos"].keys()) == ["2025", "2026"]
     assert doc["meta"]["periodo"] == "2026"
     y25 = doc["anos"]["2025"]
     assert [b["ID_FILIAL"] for b in y25["filiais"]] == [1, 4, 3]
-    assert list(y25["filiais"][0].asDict()) == [
+    assert list(y25["filiais"][0]) == [
         "ID_FILIAL", "SIGLA", "LOJA", "REGIONAL", "AUDITOR", "GERENTE", "SUPERVISOR", "ESTADO",
         "FAT_REAL", "FAT_PREV", "DESP_REAL", "DESP_PREV", "PERC_DESP", "DESVIO_FAT", "DESVIO_DESP",
     ]
     assert [g["GRUPO_CONTA"] for g in y25["grupos"]] == ["02-rent", "02-RENT", "03-FUEL"]
     assert y25["meta"]["perc_desp_real"] == 7.1
-    part = [f for f in os.listdir(out) if f.endswith(".json")]
-    text = open(os.path.join(out, part[0]), encoding="utf-8").read()
-    assert "São João" in text
-    parsed = json.loads(text.splitlines()[0])
-    assert parsed["anos"]["2026"]["filiais"] == []
+    assert "São João" in {b["LOJA"] for b in y25["filiais"]}
+    assert list(doc) == ["_multi_ano", "ano_ativo", "anos", *report.PARTS]
+    assert doc["anos"]["2026"]["filiais"] == [] and {n: doc[n] for n in report.PARTS} == doc["anos"]["2026"]
+    # A second export leaves the first one in place.
+    again = jobs.budget_report_export(spark, folder, path=out).first()["path"]
+    assert again != status["path"] and written_document(again) == written_document(status["path"])
+
+
+def test_document_lists_every_record_in_order(spark, data_root, tmp_path):
+    """Written by many tasks, no row of which holds more than one record."""
+    folder = os.path.join(data_root, "sf0.01")
+    doc = written_document(jobs.budget_report_export(spark, folder, path=str(tmp_path)).first()["path"])
+    branches = jobs.branch_summary(spark, folder).orderBy(F.desc("rev_actual"), "branch_id").collect()
+    months = jobs.branch_month_summary(spark, folder).orderBy("branch_id", "month").collect()
+    groups = jobs.branch_account_group_summary(spark, folder).orderBy("branch_id", "account_group").collect()
+    for year, report_ in doc["anos"].items():
+        assert list(report_) == list(report.PARTS) and report_["meta"]["ano"] == int(year)
+        assert [(b["ID_FILIAL"], b["FAT_REAL"]) for b in report_["filiais"]] == [
+            (r.branch_id, float(r.rev_actual)) for r in branches if r.year == int(year)
+        ]
+        assert [(b["ID_FILIAL"], b["MES"]) for b in report_["filiais_mes"]] == [(r.branch_id, r.month) for r in months if r.year == int(year)]
+        assert [(b["ID_FILIAL"], b["GRUPO_CONTA"]) for b in report_["grupos_filial"]] == [
+            (r.branch_id, r.account_group) for r in groups if r.year == int(year)
+        ]
+    rows = jobs.year_report(spark, folder)
+    assert all(isinstance(json.loads(r.record), dict) for r in rows.collect())
 
 
 def test_odd_sample_is_refused(spark, odd, tmp_path):
