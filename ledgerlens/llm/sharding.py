@@ -71,13 +71,17 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
     dealt = staged(dealt, "shards")
     most = max(2, dealt.count() // (2 * shards))
     sizes = dealt.filter("team is not null").groupBy("team").agg(F.count("*").alias("members")).filter("members > 1")
-    known = dealt.join(sizes, "team", "left").withColumn("team", F.when(F.col("members").isNotNull(), F.col("team")))
-    large = running_total(known.filter(F.col("members") > most), ["team"], one, node, "place").withColumn(
+    # There are at most two such teams a shard. Without them, no team fills a task of the other join.
+    hot = F.broadcast(sizes.filter(F.col("members") > most).select("team"))
+    large = running_total(dealt.join(hot, "team"), ["team"], one, node, "place").withColumn(
         "team", F.concat_ws("/", "team", F.floor(F.col("place") / most).cast("string"))
     )
-    state = staged(
-        known.filter(F.coalesce(F.col("members") <= most, F.lit(True))).unionByName(large.drop("place")).drop("members"), "shards"
+    others = (
+        dealt.join(hot, "team", "left_anti")
+        .join(sizes.filter(F.col("members") <= most), "team", "left")
+        .withColumn("team", F.when(F.col("members").isNotNull(), F.col("team")))
     )
+    state = staged(others.drop("members").unionByName(large.drop("place")), "shards")
     for _ in range(rounds):
         wishing = staged(_wishes(state), "shard-wishes")
         # Nodes with a wish and those without neighbours line up; the others stay.
