@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.staging import staged
+from ledgerlens.operators.skew import join_group_stats
 
 #: Most fingerprints compared with each other in one go; larger buckets are cut into such blocks.
 BLOCK = 1024
@@ -142,11 +143,12 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     other columns are ignored.
     """
     prints = staged(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     grouped = connected_components(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(grouped, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = staged(rooted.join(least, "root").select("fingerprint", "component_id", "n"), "named-fingerprints")
+    # Thousands of copies can share a fingerprint, so those are dealt to several tasks.
+    return join_group_stats(prints, named, ["fingerprint"], "n", ["doc_id"]).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
