@@ -1,9 +1,11 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-A gear hash over the last sixteen bytes decides where a text is cut, so a
-passage is cut in the same places wherever it stands, also after insertions
-before it. Chunks are deduplicated by digest: the document with the least id
-keeps a chunk, and others lose stretches of chunks held by earlier documents.
+A text is cut where the gear hash of the last sixteen bytes is the least of a
+window, so a passage is cut in the same places wherever it stands, also after
+insertions before it, and no window inside it goes without a cut. Chunks are
+deduplicated by digest, short ones together with those after them: the document
+with the least id keeps a chunk, and others lose stretches of chunks held by
+earlier documents.
 """
 
 from __future__ import annotations
@@ -15,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import wordhash
 from ledgerlens.llm.staging import staged
 
-#: Leading zero bits of the gear hash at a cut: about 2 ** CUT_BITS bytes lie between cuts.
-CUT_BITS = 5
-#: Shorter chunks are too common to tell anything; they follow their neighbours.
+#: Every window of 2 ** WINDOW_BITS bytes has a cut; about half as many bytes lie between cuts.
+WINDOW_BITS = 6
+#: Shorter chunks are too common to tell anything alone; they count together with those after them.
 MIN_CHUNK = 16
 #: Bytes from which on a stretch of repeated chunks counts as a repeated passage.
 MIN_PASSAGE = 100
@@ -32,18 +35,28 @@ _PART = 1 << 20
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Positions after which the gear hash of the last sixteen bytes starts with zeros."""
+    """Positions after which the gear hash of the last sixteen bytes is the least of a window."""
+    window = 1 << WINDOW_BITS
     found = []
     for start in range(0, len(data), _PART):
-        since = max(0, start - 16)
-        h = _GEAR[data[since : start + _PART]]
+        since = max(0, start - window - 16)
+        h = _GEAR[data[since : start + _PART + window]]
+        if len(h) < window:
+            continue
         for width in (1, 2, 4, 8):
             h[width:] = h[width:] + (h[:-width] << np.uint64(width))
-        low = (h >> np.uint64(64 - CUT_BITS)) == 0
+        least = h
+        for bit in range(WINDOW_BITS):
+            least = np.minimum(least[: -(1 << bit)], least[1 << bit :])
+        # The greatest minimum of the windows around a position is its own hash if it is the least of one.
+        most = np.pad(least, window - 1)
+        for bit in range(WINDOW_BITS):
+            most = np.maximum(most[: -(1 << bit)], most[1 << bit :])
+        low = h == most
         # In a run of equal bytes every position would be a cut; only the first one is.
-        low[1:] &= ~low[:-1]
+        low[1:] &= h[1:] != h[:-1]
         at = np.flatnonzero(low) + since + 1
-        found.append(at[at > start])
+        found.append(at[(at > start) & (at <= start + _PART)])
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
@@ -68,17 +81,31 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, digests.view(np.int64)
 
 
+def spans(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each chunk, with as many after it as make up :data:`MIN_CHUNK` bytes: starts, ends and digests."""
+    starts, stops, digests = chunks(text)
+    digests = digests.view(np.uint64)
+    ends, joined, last = stops.copy(), digests.copy(), np.arange(len(starts))
+    short = np.flatnonzero(ends - starts < MIN_CHUNK)
+    while len(short := short[last[short] + 1 < len(starts)]):
+        last[short] += 1
+        joined[short] = wordhash.mixed(joined[short] * np.uint64(0x9E3779B97F4A7C15) + digests[last[short]])
+        ends[short] = stops[last[short]]
+        short = short[ends[short] - starts[short] < MIN_CHUNK]
+    whole = ends - starts >= MIN_CHUNK
+    return starts[whole], ends[whole], joined.view(np.int64)[whole]
+
+
 def _chunk_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), 256):
             part = batch.iloc[i : i + 256]
-            found = [chunks(text) for text in part["text"]]
+            found = [spans(text) for text in part["text"]]
             sizes = [len(s) for s, _, _ in found]
             starts, ends, digests = (np.concatenate(x) for x in zip(*found))
-            out = pd.DataFrame(
+            yield pd.DataFrame(
                 {"doc_id": np.repeat(part["doc_id"].to_numpy(), sizes), "since": starts, "size": ends - starts, "digest": digests}
             )
-            yield out[out["size"] >= MIN_CHUNK]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -86,7 +113,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Positions are UTF-8 bytes, the end exclusive. A passage is a stretch of
     chunks, each in some document with a smaller doc_id, of at least
-    :data:`MIN_PASSAGE` bytes; ``first_doc_id`` is the least such document of its
+    :data:`MIN_PASSAGE` bytes. Up to two windows and 30 bytes at a passage's ends
+    may go unseen, so all are found that are longer by as much, save where one
+    character fills a window. ``first_doc_id`` is the least such document of its
     first chunk. Null and empty texts have none; rows without doc_id are left
     out, and repeated rows count as one document. Other columns are ignored.
     """
