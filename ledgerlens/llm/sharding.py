@@ -19,15 +19,14 @@ SHARDS = 40
 ROUNDS = 4
 
 
-def _wishes(nodes: DataFrame) -> DataFrame:
+def _wishes(nodes: DataFrame, number: int) -> DataFrame:
     """``nodes`` with ``wish``: the shard with more neighbours than their own, if any."""
     counts = nodes.filter("team is not null").groupBy("team", "shard").agg(F.count("*").alias("near"))
-    # Shards without free documents can't take anybody, so nobody wishes to go there.
-    room = nodes.filter("team is null").select("shard").distinct().withColumn("room", F.lit(True))
-    # Ties go to a shard picked by hash, or all would rush to the same one.
-    rank = F.struct("near", F.xxhash64("team", "shard").alias("tie"), "shard")
+    # Ties go to a shard picked by hash, or all would rush to the same one. Each round picks
+    # anew, so that those who found nobody to swap with get other partners.
+    rank = F.struct("near", F.xxhash64("team", "shard", F.lit(number)).alias("tie"), "shard")
     ranked = counts.withColumn("rank", rank)
-    best = ranked.join(F.broadcast(room), "shard").groupBy("team").agg(F.max("rank").alias("best"))
+    best = ranked.groupBy("team").agg(F.max("rank").alias("best"))
     wish = ranked.join(best, "team").filter("best > rank").select("team", "shard", F.col("best.shard").alias("wish"))
     return nodes.join(wish, ["team", "shard"], "left")
 
@@ -82,8 +81,8 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
         .withColumn("team", F.when(F.col("members").isNotNull(), F.col("team")))
     )
     state = staged(others.drop("members").unionByName(large.drop("place")), "shards")
-    for _ in range(rounds):
-        wishing = staged(_wishes(state), "shard-wishes")
+    for number in range(rounds):
+        wishing = staged(_wishes(state, number), "shard-wishes")
         # Nodes with a wish and those without neighbours line up; the others stay.
         movable = "wish is not null or team is null"
         moves = staged(_moves(wishing), "shard-moves")
