@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    article_text,
     chunk_dedup,
     decontamination,
+    filter_audit,
     line_quality,
     mixing,
     secrets,
@@ -15,6 +17,7 @@ from ledgerlens.llm import (
     simhash,
     suffix_dedup,
     toxicity,
+    whitening,
 )
 
 #: Words of a SimHash shingle, and bits in which near duplicates may differ.
@@ -89,3 +92,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", "predicted", "toxic_for_lang"
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without menus, adverts and other surroundings."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return article_text.extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 32 leading components, scaled to variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes at each step of each order, by language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
