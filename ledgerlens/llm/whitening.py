@@ -26,18 +26,32 @@ _REACH = 1e17
 RESULT = "component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
-def on_grid(vector: Column) -> Column:
-    """The vector's entries as whole numbers; null if it has null or non-finite entries."""
-    entries = F.transform(vector, lambda c: c.cast("double"))
-    usable = F.forall(entries, lambda c: F.coalesce(F.abs(c) < _REACH, F.lit(False)))
-    return F.when(usable, F.transform(entries, lambda c: F.floor(c * STEPS) + SHIFT))
+def _usable(vector: Column) -> Column:
+    """Whether all entries are there and have a place on the grid."""
+    return F.forall(vector, lambda c: F.coalesce(F.abs(c) < _REACH, F.lit(False)))
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch with its vectors as a matrix."""
+def _on_grid(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The usable rows of each batch with their vectors as a matrix of whole numbers."""
     for batch in batches:
-        if len(batch):
-            yield batch, batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+        entries = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+        usable = (np.abs(entries) < _REACH).all(axis=1)  # false for NaN, which missing entries become
+        if usable.any():
+            yield batch.filter(pa.array(usable)), np.floor(entries[usable] * STEPS).astype(np.int64) + SHIFT
+
+
+def _sums(size: int) -> Callable:
+    """Sums over a partition of each entry."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=object)
+        for _, x in _on_grid(batches, size):
+            # Halves of 32 bits, whose sums cannot overflow.
+            total += (x >> 32).sum(axis=0).astype(object) * 2**32 + (x & 0xFFFFFFFF).sum(axis=0).astype(object)
+        sums = pa.array([Decimal(s) for s in total], pa.decimal128(38, 0))
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), sums], ["i", "sum"])
+
+    return add_up
 
 
 def _exact_products(x: np.ndarray) -> np.ndarray:
@@ -55,7 +69,7 @@ def _products(size: int, centre: np.ndarray) -> Callable:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for _, x in _matrices(batches, size):
+        for _, x in _on_grid(batches, size):
             part = _exact_products(x - centre)
             total = part if total is None else total + part
         if total is not None:
@@ -80,7 +94,7 @@ def _projected(size: int, centre: np.ndarray, n: int, rest: np.ndarray, projecti
     offset = (rest / n).astype(float)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, x in _matrices(batches, size):
+        for batch, x in _on_grid(batches, size):
             x = x - centre
             scores = (x - offset) @ projection.T
             starts = pa.array(np.arange(len(x) + 1) * len(projection), pa.int32())
@@ -117,19 +131,21 @@ def whiten(vectors: DataFrame, key: str, vector: str, components: int = 32) -> D
     """
     spark = vectors.sparkSession
     key_type = vectors.schema[key].dataType.simpleString()
-    grid = vectors.select(F.col(f"`{key}`").alias("key"), on_grid(F.col(f"`{vector}`")).alias("x")).filter("size(x) > 0")
-    common = grid.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    rows = vectors.select(F.col(f"`{key}`").alias("key"), F.col(f"`{vector}`").cast("array<double>").alias("vector")).filter("size(vector) > 0")
+    sizes = rows.filter(_usable(F.col("vector"))).groupBy(F.size("vector").alias("size")).count()
+    common = sizes.orderBy(F.desc("count"), F.desc("size")).first()
     if common is None:
         return spark.createDataFrame([], f"`{key}` {key_type}, {RESULT}")
     size, n = common
-    grid = grid.filter(F.size("x") == size)
+    rows = rows.filter(F.size("vector") == size)
+    entries = rows.select("vector")
 
     # One row for each dimension.
-    sums = grid.select(F.posexplode("x").alias("i", "entry")).groupBy("i").agg(F.sum(F.col("entry").cast("decimal(20,0)")).alias("sum"))
+    sums = entries.mapInArrow(_sums(size), "i int, sum decimal(38,0)").groupBy("i").agg(F.sum("sum").alias("sum"))
     sums = np.array([int(r["sum"]) for r in sums.orderBy("i").collect()], dtype=object)
     centre = np.array([(2 * s + n) // (2 * n) for s in sums], np.int64)  # the mean, rounded
     rest = sums - n * centre.astype(object)
-    products = grid.select("x").mapInArrow(_products(size, centre), "i int, j int, product decimal(38,0)")
+    products = entries.mapInArrow(_products(size, centre), "i int, j int, product decimal(38,0)")
     # One row for each pair of dimensions.
     exact = np.zeros((size, size), dtype=object)
     for i, j, product in products.groupBy("i", "j").agg(F.sum("product")).collect():
@@ -143,7 +159,7 @@ def whiten(vectors: DataFrame, key: str, vector: str, components: int = 32) -> D
     projection = directions[:found] / np.sqrt(values[:found])[:, None]
     explained = values[:found] / np.trace(covariance)
 
-    projected = grid.mapInArrow(
+    projected = rows.mapInArrow(
         _projected(size, centre, n, rest, projection), f"key {key_type}, deviation long, scores array<double>"
     )
     of_scores = projected.select("scores").mapInArrow(_score_sums(found), "i int, j int, product double")
