@@ -7,16 +7,18 @@ The returned DataFrames are lazy; nothing is collected here.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import ReportRules, load_rules
-from .operators import analytics, approx, trends
+from .operators import analytics, approx, closing, history, reconciliation, trends
 from .operators import directory as dir_ops
 from .operators import facts as fact_ops
 from .operators import kpis as kpi_ops
 from .operators import quality
 from .operators import summaries as sec
-from .plans import export, landing, report
+from .plans import export, folder_reports, landing, report
 from .sources import sheets, tables, workbooks
 from .storage import is_folder, materialize, state_path
 from .streaming import ledger_stream
@@ -252,6 +254,51 @@ def expense_mix_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.expense_mix_share(base_of(spark, folder))
 
 
+# Reconciliation, history and closing ------------------------------------------
+
+
+def section_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.section_reconciliation(base_of(spark, folder))
+
+
+def double_booked_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.double_booked_entries(tables.read_ledger(spark, folder))
+
+
+def published_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.published_report_history(
+        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder)
+    )
+
+
+def report_change_causes(
+    spark: SparkSession,
+    folder: str,
+    start: dt.datetime = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    return history.report_change_causes(
+        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder), start, end
+    )
+
+
+def year_end_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return closing.year_end_outlook(base_of(spark, folder))
+
+
+def expense_accruals(
+    spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    facts = fact_ops.ledger_facts(
+        tables.read_ledger(spark, folder), tables.read_directory(spark, folder), rules_of(spark, folder), "loaded_at"
+    )
+    return closing.expense_accruals(facts, as_of)
+
+
+def full_cost_results(spark: SparkSession, folder: str, head_office: int = 1) -> DataFrame:
+    return closing.full_cost_results(shared_base(spark, folder), head_office)
+
+
 # Approximate summaries, sampling and trends ----------------------------------
 
 
@@ -332,6 +379,14 @@ def folder_ledger_ingest(spark: SparkSession, folder: str, target: str | None =
     )
 
 
+def folder_directory_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every upload folder's branch directory and its rejected rows; the directory as written."""
+    target = target or state_path(spark, "folder_directories", folder)
+    return landing.folder_directory_ingest(
+        tables.read_workbook_files(spark, folder), tables.read_directory_sheet_rows(spark, folder), rules_of(spark, folder), target
+    )
+
+
 def branch_directory_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     target = target or state_path(spark, "directory_upsert", folder)
     return landing.branch_directory_upsert(tables.read_directory(spark, folder), target)
@@ -366,6 +421,17 @@ def budget_report_export(
         return export.refused_export(spark, path, refused)
 
 
+def folder_report_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write a JSON document for every upload folder that allows one; problems or headline figures per folder."""
+    return folder_reports.folder_report_export(
+        tables.read_workbook_files(spark, folder),
+        tables.read_sheet_rows(spark, folder),
+        tables.read_directory_sheet_rows(spark, folder),
+        rules_of(spark, folder),
+        target or state_path(spark, "folder_reports", folder),
+    )
+
+
 def report_sections_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the eight section tables by year; rows per written table and year (none on a problem)."""
     target = target or state_path(spark, "report_sections", folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from ..sources.tables import ATTRIBUTES, DIRECTORY_COLUMNS
 LOOKUP_COLUMNS = ("code",) + ATTRIBUTES
 
 
-def latest_branches(directory: DataFrame) -> DataFrame:
-    """One row per non-null ``branch_id``: the line with the largest ``row_no``.
+def latest_branches(directory: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null ``branch_id`` (and ``scope``): the line with the largest ``row_no``.
 
     Written as ``max(struct(row_no, ...))`` rather than a window so Spark can
     combine partially before the shuffle; ``row_no`` is unique, so the winner
@@ -23,9 +25,9 @@ def latest_branches(directory: DataFrame) -> DataFrame:
     fields = [c for c in DIRECTORY_COLUMNS if c != "branch_id"]
     return (
         directory.where(F.col("branch_id").isNotNull())
-        .groupBy("branch_id")
+        .groupBy(*scope, "branch_id")
         .agg(F.max(F.struct(*fields)).alias("line"))
-        .select("branch_id", *[F.col(f"line.{c}").alias(c) for c in fields])
+        .select(*scope, "branch_id", *[F.col(f"line.{c}").alias(c) for c in fields])
     )
 
 

@@ -11,10 +11,16 @@ Two grains are offered:
   reduction and every report section is derived from it. Its size is bounded
   by months × branches × groups however long the ledger grows, and the partial
   aggregation absorbs hot branches before the shuffle.
+
+Many reports can be made at once: ``scope`` names further key columns of the
+ledger and the directory, such as the upload folder. Each of their values is a
+report of its own, with its own branches and comparable months.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +32,7 @@ from .directory import LATEST_BRANCHES_SQL, LOOKUP_COLUMNS, is_excluded, latest_
 LEDGER_KEYS = ("year", "month", "branch_id", "account_group")
 
 
-def attach_branches(df: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
+def attach_branches(df: DataFrame, directory: DataFrame, rules: ReportRules, scope: Sequence[str] = ()) -> DataFrame:
     """Left-join the latest directory line on ``branch_id`` and fill report attributes.
 
     The directory side is reduced to one row per key first, so a repeated key
@@ -34,8 +40,8 @@ def attach_branches(df: DataFrame, directory: DataFrame, rules: ReportRules) ->
     its measured size is under the broadcast threshold and falls back to a
     shuffled join, with skew splitting for hot branches, when it is not.
     """
-    latest = latest_branches(directory).select("branch_id", *LOOKUP_COLUMNS)
-    return report_attributes(df.join(latest, "branch_id", "left"), rules)
+    latest = latest_branches(directory, scope).select(*scope, "branch_id", *LOOKUP_COLUMNS)
+    return report_attributes(df.join(latest, [*scope, "branch_id"], "left"), rules)
 
 
 def enrich_ledger(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
@@ -58,22 +64,23 @@ def is_revenue(rules: ReportRules) -> Column:
     return matches_any("account_group", rules.revenue_groups)
 
 
-def mark_comparable(df: DataFrame, positive: Column) -> DataFrame:
+def mark_comparable(df: DataFrame, positive: Column, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``is_comparable``: the row's (year, month) holds a revenue row with ``positive``.
 
-    The month set is bounded by the ledger's time span (years × months), so it
-    is broadcast; the join keeps the big side unshuffled.
+    For one report the month set is bounded by the ledger's time span (years ×
+    months), so it is broadcast; the join keeps the big side unshuffled. For
+    many reports the planner chooses by size.
     """
-    months = comparable_months_of(df, positive).withColumn("is_comparable", F.lit(True))
-    return df.join(F.broadcast(months), ["year", "month"], "left").withColumn(
+    months = comparable_months_of(df, positive, scope).withColumn("is_comparable", F.lit(True))
+    return df.join(months if scope else F.broadcast(months), [*scope, "year", "month"], "left").withColumn(
         "is_comparable", F.coalesce(F.col("is_comparable"), F.lit(False))
     )
 
 
-def comparable_months_of(df: DataFrame, positive: Column) -> DataFrame:
+def comparable_months_of(df: DataFrame, positive: Column, scope: Sequence[str] = ()) -> DataFrame:
     return (
         df.where(F.col("is_revenue") & positive & F.col("month").isNotNull())
-        .select("year", "month")
+        .select(*scope, "year", "month")
         .distinct()
     )
 
@@ -91,14 +98,14 @@ def ledger_facts(ledger: DataFrame, directory: DataFrame, rules: ReportRules, *m
     )
 
 
-def entry_totals(ledger: DataFrame) -> DataFrame:
+def entry_totals(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ledger reduced to one row per (year, month, branch_id, raw group), null keys kept.
 
     ``entries`` counts rows, ``actual_entries`` non-null actuals; ``has_positive``
     records whether any single row had ``actual > 0``, which a summed amount
     cannot tell.
     """
-    return ledger.groupBy(*LEDGER_KEYS).agg(
+    return ledger.groupBy(*scope, *LEDGER_KEYS).agg(
         F.sum("actual").alias("actual"),
         F.sum("budget").alias("budget"),
         F.count("actual").alias("actual_entries"),
@@ -107,20 +114,23 @@ def entry_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def report_base(ledger: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
+def report_base(ledger: DataFrame, directory: DataFrame, rules: ReportRules, scope: Sequence[str] = ()) -> DataFrame:
     """Reduced, enriched, filtered and classified ledger; the source of every section."""
-    return base_from_totals(entry_totals(ledger.where(year_filter(rules))), directory, rules)
+    return base_from_totals(entry_totals(ledger.where(year_filter(rules)), scope), directory, rules, scope)
 
 
-def base_from_totals(totals: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
-    """The report base from :func:`entry_totals` output (batch or streaming state)."""
-    totals = totals.where(year_filter(rules))
-    kept = (
-        attach_branches(totals, directory, rules)
+def kept_totals(totals: DataFrame, directory: DataFrame, rules: ReportRules, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`entry_totals` output of the reported years, exclusions applied, marked revenue or expense."""
+    return (
+        attach_branches(totals.where(year_filter(rules)), directory, rules, scope)
         .where(~is_excluded(rules))
         .withColumn("is_revenue", is_revenue(rules))
     )
-    return mark_comparable(kept, F.col("has_positive"))
+
+
+def base_from_totals(totals: DataFrame, directory: DataFrame, rules: ReportRules, scope: Sequence[str] = ()) -> DataFrame:
+    """The report base from :func:`entry_totals` output (batch or streaming state)."""
+    return mark_comparable(kept_totals(totals, directory, rules, scope), F.col("has_positive"), scope)
 
 
 def comparable_months(base: DataFrame) -> DataFrame:

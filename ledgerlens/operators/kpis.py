@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,11 @@ from ..functions import month_name, normalize_label, pct, round_amount, total, v
 from ..functions.labels import normalize_sql
 from ..functions.money import pct_sql, sum_sql
 from .facts import FACTS_CTE_SQL
-from .summaries import BRANCH_SUMMARY_SQL, branch_summary, month_name_sql
+from .summaries import BRANCH_SUMMARY_SQL, month_name_sql
+
+
+#: Totals over a year's comparable months, then budgets over its whole length.
+YEAR_TOTALS = ("rev_actual", "rev_budget", "exp_actual", "exp_budget", "rev_budget_year", "exp_budget_year")
 
 
 def _year_aggregates() -> list:
@@ -19,7 +25,6 @@ def _year_aggregates() -> list:
     return [
         F.min(cmonth).alias("first_month"),
         F.max(cmonth).alias("last_month"),
-        F.count_distinct(cmonth).alias("months"),
         total(F.when(comp & rev, F.col("actual"))).alias("rev_actual"),
         total(F.when(comp & rev, F.col("budget"))).alias("rev_budget"),
         total(F.when(comp & ~rev, F.col("actual"))).alias("exp_actual"),
@@ -31,7 +36,8 @@ def _year_aggregates() -> list:
 
 def year_figures(base: DataFrame) -> DataFrame:
     """One aggregation per year holding the period, comparable totals and budgets."""
-    return base.groupBy("year").agg(*_year_aggregates())
+    months = F.count_distinct(F.when(F.col("is_comparable"), F.col("month"))).alias("months")
+    return base.groupBy("year").agg(*_year_aggregates(), months)
 
 
 def period_text():
@@ -59,14 +65,31 @@ def annual_budget(base: DataFrame) -> DataFrame:
     return year_figures(base).select("year", "rev_budget_year", "exp_budget_year")
 
 
-def year_kpis(base: DataFrame) -> DataFrame:
-    """Headline record per year: label, branch count, rounded totals, ratios, result."""
-    counts = branch_summary(base).groupBy("year").agg(F.count(F.lit(1)).alias("branch_count"))
-    figures = year_figures(base).join(counts, "year", "left")
+def year_kpis(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Headline record per year: label, branch count, rounded totals, ratios, result.
+
+    Branches are added up first, so that the branches with comparable revenue
+    rows are counted in the same pass as the totals.
+    """
+    branches = base.groupBy(*scope, "year", "branch_id").agg(
+        *_year_aggregates(), F.bool_or(F.col("is_revenue") & F.col("is_comparable")).alias("has_rev")
+    )
+    figures = branches.groupBy(*scope, "year").agg(
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+        F.count_if("has_rev").alias("branch_count"),
+        *[total(c).alias(c) for c in YEAR_TOTALS],
+    )
+    return headline(figures, *scope)
+
+
+def headline(figures: DataFrame, *keys: str) -> DataFrame:
+    """The headline record from exact figures: first and last comparable month, ``branch_count``, :data:`YEAR_TOTALS`."""
     return figures.select(
+        *keys,
         "year",
         period_text().alias("period"),
-        F.coalesce(F.col("branch_count"), F.lit(0)).cast("bigint").alias("branch_count"),
+        "branch_count",
         round_amount("rev_actual").alias("rev_actual"),
         round_amount("rev_budget").alias("rev_budget"),
         round_amount("exp_actual").alias("exp_actual"),

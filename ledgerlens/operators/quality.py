@@ -15,20 +15,24 @@ from .facts import ENRICHED_SQL, FACTS_CTE_SQL, in_rules_sql, attach_branches, i
 MICROS_PER_DAY = 86_400_000_000
 
 
-def ledger_validation(ledger: DataFrame, base: DataFrame, rules: ReportRules) -> DataFrame:
+def ledger_validation(ledger: DataFrame, base: DataFrame, rules: ReportRules, reports: DataFrame | None = None) -> DataFrame:
     """Problems that must stop a report: ``no_year``, ``no_revenue``, ``bad_month``.
 
     ``base`` is the report base of the same rules. Selected years come from the
     ledger before exclusions, so a year whose rows were all excluded still fails.
+    Where the ledger holds many reports, ``reports`` lists them, one row each;
+    its columns are their keys, and each report is checked by itself.
     """
     spark = ledger.sparkSession
-    if rules.year is None:
-        selected = ledger.where(F.col("year").isNotNull()).select("year").distinct()
-    else:
-        selected = spark.range(1).select(F.lit(int(rules.year)).cast("int").alias("year"))
-    revenue_years = base.where(F.col("is_revenue")).select("year").distinct()
-    no_revenue = selected.join(revenue_years, "year", "left_anti").select(
-        "year", F.lit("no_revenue").alias("problem")
+    scope = [] if reports is None else reports.columns
+    years = ledger.where(F.col("year").isNotNull()).select(*scope, "year").distinct()
+    selected = years
+    if rules.year is not None:
+        listed = spark.range(1) if reports is None else reports
+        selected = listed.select(*scope, F.lit(int(rules.year)).cast("int").alias("year"))
+    revenue_years = base.where(F.col("is_revenue")).select(*scope, "year").distinct()
+    no_revenue = selected.join(revenue_years, [*scope, "year"], "left_anti").select(
+        *scope, "year", F.lit("no_revenue").alias("problem")
     )
     bad_month = (
         base.where(
@@ -36,15 +40,15 @@ def ledger_validation(ledger: DataFrame, base: DataFrame, rules: ReportRules) ->
             & F.col("has_positive")
             & (F.col("month").isNull() | ~F.col("month").between(1, 12))
         )
-        .select("year")
+        .select(*scope, "year")
         .distinct()
-        .select("year", F.lit("bad_month").alias("problem"))
-    )
-    no_year = (
-        ledger.agg(F.count("year").alias("n"))
-        .where(F.col("n") == 0)
-        .select(F.lit(None).cast("int").alias("year"), F.lit("no_year").alias("problem"))
+        .select(*scope, "year", F.lit("bad_month").alias("problem"))
     )
+    if reports is None:
+        without_year = ledger.agg(F.count("year").alias("n")).where(F.col("n") == 0)
+    else:
+        without_year = reports.join(years, scope, "left_anti")
+    no_year = without_year.select(*scope, F.lit(None).cast("int").alias("year"), F.lit("no_year").alias("problem"))
     return no_year.unionByName(no_revenue).unionByName(bad_month)
 
 

@@ -2,11 +2,14 @@
 
 Revenue and expense are aligned with conditional sums in one aggregation
 instead of summing each side and joining them: ``has_rev`` / ``has_exp`` keep
-the presence rules of each section (left, inner or full alignment).
+the presence rules of each section (left, inner or full alignment). ``scope``
+names the further keys of a base that holds many reports.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +41,15 @@ def comparable(base: DataFrame) -> DataFrame:
     return base.where(F.col("is_comparable"))
 
 
-def branch_summary(base: DataFrame) -> DataFrame:
+def branch_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per year and branch with comparable revenue rows: measures, ratio, variances."""
     return (
         comparable(base)
-        .groupBy("year", "branch_id", *LOOKUP_COLUMNS)
+        .groupBy(*scope, "year", "branch_id", *LOOKUP_COLUMNS)
         .agg(*side_measures())
         .where(F.col("has_rev"))
         .select(
+            *scope,
             "year",
             "branch_id",
             *LOOKUP_COLUMNS,
@@ -67,14 +71,15 @@ def branch_ranking(base: DataFrame) -> DataFrame:
     return ranked.select("year", "branch_id", "rev_actual", "position")
 
 
-def month_summary(base: DataFrame) -> DataFrame:
+def month_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Whole year by month, months having both sides: measures, name, ratio."""
     return (
         base.where(F.col("month").isNotNull())
-        .groupBy("year", "month")
+        .groupBy(*scope, "year", "month")
         .agg(*side_measures())
         .where(F.col("has_rev") & F.col("has_exp"))
         .select(
+            *scope,
             "year",
             "month",
             month_name("month").alias("month_name"),
@@ -84,32 +89,32 @@ def month_summary(base: DataFrame) -> DataFrame:
     )
 
 
-def branch_month_summary(base: DataFrame) -> DataFrame:
+def branch_month_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Whole year by branch and month, either side present: the four measures."""
     return (
         base.where(F.col("branch_id").isNotNull() & F.col("month").isNotNull())
-        .groupBy("year", "branch_id", "month")
+        .groupBy(*scope, "year", "branch_id", "month")
         .agg(*side_measures(with_presence=False))
     )
 
 
-def attribute_summary(base: DataFrame, attribute: str) -> DataFrame:
+def attribute_summary(base: DataFrame, attribute: str, scope: Sequence[str] = ()) -> DataFrame:
     """Comparable months by one branch attribute, keys having both sides."""
     return (
         comparable(base)
-        .groupBy("year", attribute)
+        .groupBy(*scope, "year", attribute)
         .agg(*side_measures())
         .where(F.col("has_rev") & F.col("has_exp"))
-        .select("year", attribute, *MEASURES, pct("exp_actual", "rev_actual").alias("exp_ratio"))
+        .select(*scope, "year", attribute, *MEASURES, pct("exp_actual", "rev_actual").alias("exp_ratio"))
     )
 
 
-def region_summary(base: DataFrame) -> DataFrame:
-    return attribute_summary(base, "region")
+def region_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return attribute_summary(base, "region", scope)
 
 
-def auditor_summary(base: DataFrame) -> DataFrame:
-    return attribute_summary(base, "auditor")
+def auditor_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return attribute_summary(base, "auditor", scope)
 
 
 def supervisor_summary(base: DataFrame) -> DataFrame:
@@ -144,27 +149,27 @@ def comparable_expense(base: DataFrame) -> DataFrame:
     return comparable(base).where(~F.col("is_revenue") & F.col("account_group").isNotNull())
 
 
-def account_group_summary(base: DataFrame) -> DataFrame:
+def account_group_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Comparable expense by raw group, ranked by realised spend."""
     groups = (
         comparable_expense(base)
-        .groupBy("year", "account_group")
+        .groupBy(*scope, "year", "account_group")
         .agg(total("actual").alias("exp_actual"), total("budget").alias("exp_budget"))
         .withColumn("exp_var", variance("exp_actual", "exp_budget"))
     )
     # A year holds one row per account-group label: bounded by the chart of
     # accounts, not by ledger size, so a per-year window is the cheap exact way.
-    order = Window.partitionBy("year").orderBy(F.col("exp_actual").desc(), F.col("account_group").asc())
+    order = Window.partitionBy(*scope, "year").orderBy(F.col("exp_actual").desc(), F.col("account_group").asc())
     ranked = groups.withColumn("position", F.row_number().over(order))
-    return ranked.select("year", "account_group", "exp_actual", "exp_budget", "exp_var", "position")
+    return ranked.select(*scope, "year", "account_group", "exp_actual", "exp_budget", "exp_var", "position")
 
 
-def branch_account_group_summary(base: DataFrame) -> DataFrame:
+def branch_account_group_summary(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Comparable expense by branch and raw group, branches without revenue included."""
     return (
         comparable_expense(base)
         .where(F.col("branch_id").isNotNull())
-        .groupBy("year", "branch_id", "account_group")
+        .groupBy(*scope, "year", "branch_id", "account_group")
         .agg(total("actual").alias("exp_actual"), total("budget").alias("exp_budget"))
     )
 

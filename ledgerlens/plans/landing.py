@@ -50,6 +50,7 @@ def folder_ledger_ingest(
 
     Rows of other workbooks in the folder are ignored. Typed rows take the
     workbook's modification time as ``loaded_at``, so reruns write identical rows.
+    The tables are replaced as a whole, so a workbook that is chosen no longer leaves them.
     """
     spark = files.sparkSession
     chosen = (
@@ -74,7 +75,7 @@ def folder_ledger_ingest(
         "bad_value",
     )
     landed = landed_tables(spark, target)
-    landed.replace({"ledger": typed, "quarantine": rejected}, chosen.select(F.col("ledger_path").alias("source_file")))
+    landed.replace({"ledger": typed, "quarantine": rejected})
     loaded = (
         landed.read("ledger", LANDED_SCHEMA)
         .groupBy(F.col("source_file").alias("ledger_path"))
@@ -97,6 +98,31 @@ def folder_ledger_ingest(
     )
 
 
+FOLDER_DIRECTORY = {"folder": "string", "branch_id": "bigint", "row_no": "bigint"} | {c: "string" for c in LOOKUP_COLUMNS}
+FOLDER_DIRECTORY_SCHEMA = ", ".join(f"{c} {t}" for c, t in FOLDER_DIRECTORY.items())
+
+
+def folder_directory_ingest(files: DataFrame, sheet_rows: DataFrame, rules: ReportRules, target: str) -> DataFrame:
+    """Per landing folder: choose the directory workbook, type its first sheet and keep each branch's latest line.
+
+    The table ``directory`` under ``target`` and the rejected rows in
+    ``quarantine`` are replaced as a whole in one commit, so a stop at any point
+    leaves the old pair or the new one. Returns the directory as written.
+    """
+    chosen = workbooks.choose_workbooks(files, rules).where(F.col("directory_path").isNotNull())
+    chosen = chosen.select("folder", F.col("directory_path").alias("file_path"))
+    lines = sheets.sheet_directory_scan(sheet_rows).join(chosen, "file_path")
+    rejected = sheets.sheet_directory_quarantine(sheet_rows).join(chosen, "file_path")
+    written = ReplacedTables(files.sparkSession, target, "folder")
+    written.replace(
+        {
+            "directory": latest_branches(lines, ["folder"]).select(*FOLDER_DIRECTORY),
+            "quarantine": rejected.select("folder", F.col("file_path").alias("source_file"), "row_no", "bad_column", "bad_value"),
+        }
+    )
+    return written.read("directory", FOLDER_DIRECTORY_SCHEMA).select(*FOLDER_DIRECTORY)
+
+
 # Directory upsert ------------------------------------------------------------
 
 BATCH_SIZE = 1000
@@ -155,6 +181,16 @@ def quarantine_by_folder(files: DataFrame, sheet_rows: DataFrame, rules: ReportR
     )
 
 
+FOLDER_DIRECTORY_SQL = workbooks.CHOICES_CTE_SQL + f"""
+, lines AS ({sheets.DIRECTORY_LINES_SQL}),
+numbered AS (
+  SELECT folder, lines.*, row_number() OVER (PARTITION BY folder, branch_id ORDER BY row_no DESC) AS n
+  FROM lines JOIN per_folder ON file_path = coalesce(d_exact_path, d_sim_path)
+  WHERE branch_id IS NOT NULL
+)
+SELECT {', '.join(FOLDER_DIRECTORY)} FROM numbered WHERE n = 1
+"""
+
 QUARANTINE_BY_FOLDER_SQL = workbooks.CHOICES_CTE_SQL + f"""
 , chosen AS (
   SELECT folder, coalesce(l_exact_path, l_sim_path) AS ledger_path FROM per_folder

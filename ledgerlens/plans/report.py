@@ -5,13 +5,17 @@ grow with the data, so no row or task holds a whole section: a report is one
 row for each record, with its place in the order in which the dashboard lists
 them, and the document is a table of text lines. Written in order, the lines
 make one JSON document.
+
+``scope`` names the further keys of a base that holds many reports; each of
+their values gets a document of its own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import kpis, summaries
@@ -57,10 +61,11 @@ def _measures() -> list[Column]:
     return [_amount(src).alias(dst) for src, dst in MEASURE_FIELDS]
 
 
-def _records(df: DataFrame, part: str, record: list[Column], **place: Column) -> DataFrame:
-    """``(year, part_no, part, place, record)`` with each row of ``df`` as a JSON record."""
+def _records(scope: Sequence[str], df: DataFrame, part: str, record: list[Column], **place: Column) -> DataFrame:
+    """``(*scope, year, part_no, part, place, record)`` with each row of ``df`` as a JSON record."""
     keys = [place.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PLACE.items()]
     return df.select(
+        *scope,
         "year",
         F.lit(PARTS.index(part)).alias("part_no"),
         F.lit(part).alias("part"),
@@ -69,7 +74,7 @@ def _records(df: DataFrame, part: str, record: list[Column], **place: Column) ->
     )
 
 
-def year_report(base: DataFrame) -> DataFrame:
+def year_report(base: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every year's headline figures and sections, one row for each JSON record.
 
     Order by ``year, part_no, place`` to list them as the dashboard does. A
@@ -98,15 +103,16 @@ def year_report(base: DataFrame) -> DataFrame:
     groups = [F.col("account_group").alias("GRUPO_CONTA"), *expense, F.col("exp_var").alias("DESVIO")]
     branch_groups = [F.col("branch_id").alias("ID_FILIAL"), F.col("account_group").alias("GRUPO_CONTA"), *expense]
     branch, month, group = F.col("branch_id"), F.col("month"), F.col("account_group")
+    records = partial(_records, scope)
     parts = [
-        _records(kpis.year_kpis(base), META, meta),
-        _records(summaries.branch_summary(base), "filiais", branches, amount=-F.col("rev_actual"), number=branch),
-        _records(summaries.month_summary(base), "meses", months, month=month),
-        _records(summaries.branch_month_summary(base), "filiais_mes", branch_months, number=branch, month=month),
-        _records(summaries.region_summary(base), "regionais", regions, label=F.col("region")),
-        _records(summaries.auditor_summary(base), "auditores", auditors, label=F.col("auditor")),
-        _records(summaries.account_group_summary(base), "grupos", groups, number=F.col("position")),
-        _records(summaries.branch_account_group_summary(base), "grupos_filial", branch_groups, number=branch, label=group),
+        records(kpis.year_kpis(base, scope), META, meta),
+        records(summaries.branch_summary(base, scope), "filiais", branches, amount=-F.col("rev_actual"), number=branch),
+        records(summaries.month_summary(base, scope), "meses", months, month=month),
+        records(summaries.branch_month_summary(base, scope), "filiais_mes", branch_months, number=branch, month=month),
+        records(summaries.region_summary(base, scope), "regionais", regions, label=F.col("region")),
+        records(summaries.auditor_summary(base, scope), "auditores", auditors, label=F.col("auditor")),
+        records(summaries.account_group_summary(base, scope), "grupos", groups, number=F.col("position")),
+        records(summaries.branch_account_group_summary(base, scope), "grupos_filial", branch_groups, number=branch, label=group),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -123,8 +129,8 @@ def _frame(at_root: bool, head: Column) -> list[Column]:
     return [*lines, _line(at_root, len(PARTS), 0, F.lit("}"))]
 
 
-def multi_year_document(reports: DataFrame) -> DataFrame:
-    """``(place, line)``: the lines of one JSON document, to be written in the order of ``place``.
+def multi_year_document(reports: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``(*scope, place, line)``: the lines of one JSON document, to be written in the order of ``place``.
 
     The document holds the multi-year flag, the active (latest) year, a map from
     year to report, and the active year's report again at the root. ``reports``
@@ -132,10 +138,10 @@ def multi_year_document(reports: DataFrame) -> DataFrame:
     year there are no lines.
     """
     # One row per report year.
-    metas = reports.where(F.col("part") == META)
-    span = metas.agg(F.min("year").alias("first_year"), F.max("year").alias("active_year"))
-    first, active = span.select("first_year").scalar(), span.select("active_year").scalar()
-    metas = metas.select("year", "record", first.alias("first_year"), active.alias("active_year"))
+    years = Window.partitionBy(*scope)
+    metas = reports.where(F.col("part") == META).select(
+        *scope, "year", "record", F.min("year").over(years).alias("first_year"), F.max("year").over(years).alias("active_year")
+    )
     opening = F.concat(F.lit('{"_multi_ano":true,"ano_ativo":'), F.col("active_year").cast("string"), F.lit(',"anos":{'))
     head = F.concat(
         F.when(F.col("year") == F.col("first_year"), opening).otherwise(F.lit(",")),
@@ -144,22 +150,22 @@ def multi_year_document(reports: DataFrame) -> DataFrame:
     under_year, at_root = F.array(*_frame(False, head)), F.array(*_frame(True, F.lit("},")))
     is_active = F.col("year") == F.col("active_year")
     frame = metas.select(
-        "year", F.explode(F.when(is_active, F.concat(under_year, at_root)).otherwise(under_year)).alias("f")
-    ).select("year", "f.*", F.lit(None).cast(reports.schema["place"].dataType).alias("record_place"))
+        *scope, "year", F.explode(F.when(is_active, F.concat(under_year, at_root)).otherwise(under_year)).alias("f")
+    ).select(*scope, "year", "f.*", F.lit(None).cast(reports.schema["place"].dataType).alias("record_place"))
 
     records = reports.where(F.col("part") != META)
     # One row per year and section: its first record, which no comma precedes.
-    starts = records.groupBy("year", "part_no").agg(F.min("place").alias("start"))
+    starts = records.groupBy(*scope, "year", "part_no").agg(F.min("place").alias("start"))
+    starts = starts.join(metas.select(*scope, "year", "active_year"), [*scope, "year"])
     listed = (
-        records.join(F.broadcast(starts), ["year", "part_no"])
-        .withColumn("active_year", active)
+        records.join(starts if scope else F.broadcast(starts), [*scope, "year", "part_no"])
         .withColumn("at_root", F.explode(F.when(is_active, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
         .select(
-            "year", "at_root", "part_no", F.lit(1).alias("step"),
+            *scope, "year", "at_root", "part_no", F.lit(1).alias("step"),
             F.concat(F.when(F.col("place") == F.col("start"), "").otherwise(","), F.col("record")).alias("line"),
             F.col("place").alias("record_place"),
         )
     )
     return frame.unionByName(listed).select(
-        F.struct("at_root", "year", "part_no", "step", F.col("record_place").alias("record")).alias("place"), "line"
+        *scope, F.struct("at_root", "year", "part_no", "step", F.col("record_place").alias("record")).alias("place"), "line"
     )

@@ -59,6 +59,20 @@ SHEET_COLUMNS = {
     "memo_cell": "string",
 }
 
+DIRECTORY_SHEET_COLUMNS = {
+    "file_path": "string",
+    "sheet_index": "int",
+    "row_no": "bigint",
+    "branch_cell": "string",
+    "code_cell": "string",
+    "store_cell": "string",
+    "region_cell": "string",
+    "auditor_cell": "string",
+    "manager_cell": "string",
+    "supervisor_cell": "string",
+    "state_cell": "string",
+}
+
 ATTRIBUTES = ("store", "region", "auditor", "manager", "supervisor", "state")
 
 
@@ -103,3 +117,8 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, "sheet_rows")), SHEET_COLUMNS, "sheet rows")
+
+
+def read_directory_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = spark.read.parquet(table_path(folder, "directory_sheet_rows"))
+    return conform(rows, DIRECTORY_SHEET_COLUMNS, "directory sheet rows")

@@ -106,10 +106,15 @@ class ReplacedTables:
         """The current rows of a table with the columns of ``schema``, which must hold the key."""
         read = self._spark.read
         log = read.schema(self.LOG_SCHEMA).parquet(self._at("commits"))
-        whole = log.where("whole").agg(F.max("number")).first()[0]
-        live = log.where(F.col("number") >= (whole or 0)).select("run", "number")
+        whole = log.where("whole").agg(F.max(F.struct("number", "run"))).first()[0]
+        live = log.where(F.col("number") > (whole["number"] if whole else -1))
         keys = read.schema(f"{self._key_schema}, run string").parquet(self._at("keys"))
-        latest = keys.join(live, "run").groupBy(self._key).agg(F.max("number").alias("latest"))
-        rows = read.schema(f"{schema}, run string").parquet(self._at(name)).join(live, "run")
-        current = F.col("number") == F.coalesce("latest", F.lit(whole))
-        return rows.join(latest, self._key, "left").where(current).drop("run", "number", "latest")
+        latest = keys.join(live, "run").groupBy(self._key).agg(F.max_by("run", "number").alias("latest"))
+        rows = read.schema(f"{schema}, run string").parquet(self._at(name))
+        # At most one name for each commit since the last one of everything; other runs' files are not read.
+        runs = {r["latest"] for r in latest.select("latest").distinct().collect()}
+        if not runs:
+            return rows.where(F.col("run") == (whole["run"] if whole else "")).drop("run")
+        rows = rows.where(F.col("run").isin([*runs, *([whole["run"]] if whole else [])]))
+        current = F.col("run") == F.coalesce("latest", F.lit(whole["run"] if whole else None))
+        return rows.join(latest, self._key, "left").where(current).drop("run", "latest")

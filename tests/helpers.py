@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ledger_entries", "branch_directory", "report_rules", "workbook_files", "sheet_rows")
+TABLES = ("ledger_entries", "branch_directory", "report_rules", "workbook_files", "sheet_rows", "directory_sheet_rows")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
