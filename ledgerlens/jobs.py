@@ -18,10 +18,10 @@ from .operators import facts as fact_ops
 from .operators import kpis as kpi_ops
 from .operators import quality
 from .operators import summaries as sec
-from .plans import export, folder_reports, landing, report
+from .plans import export, folder_reports, landing, report, workbook_shares
 from .sources import sheets, tables, workbooks
 from .storage import is_folder, materialize, state_path
-from .streaming import ledger_stream
+from .streaming import ledger_stream, live_report
 
 
 def rules_of(spark: SparkSession, folder: str, year: int | None = None) -> ReportRules:
@@ -282,6 +282,15 @@ def report_change_causes(
     )
 
 
+def workbook_withdrawal_impact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every workbook's share of the report; the headline figures without each of them."""
+    target = target or state_path(spark, "workbook_shares", folder)
+    workbook_shares.store_shares(tables.read_ledger(spark, folder), target, everything=True)
+    return workbook_shares.withdrawal_impact(
+        workbook_shares.read_shares(spark, target), tables.read_directory(spark, folder), rules_of(spark, folder)
+    )
+
+
 def year_end_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return closing.year_end_outlook(base_of(spark, folder))
 
@@ -512,3 +521,12 @@ def stream_late_entries(spark: SparkSession, folder: str, days: int = 45) -> Dat
 def stream_directory_state(spark: SparkSession, folder: str) -> DataFrame:
     stream = ledger_stream.directory_stream(spark, *_stream_source(spark, folder, "branch_directory"))
     return ledger_stream.stream_directory_state(stream, _stream_state(spark, "stream_directory_state", folder))
+
+
+def stream_live_report(spark: SparkSession, folder: str) -> DataFrame:
+    return live_report.stream_live_report(
+        ledger_stream.ledger_stream(spark, *_stream_source(spark, folder, "ledger_entries")),
+        ledger_stream.directory_stream(spark, *_stream_source(spark, folder, "branch_directory")),
+        rules_of(spark, folder),
+        _stream_state(spark, "stream_live_report", folder),
+    )

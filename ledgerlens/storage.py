@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 #: Part of every state folder's name; raise it when the stored format changes.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def state_path(spark: SparkSession, job: str, key: str) -> str:
@@ -118,3 +120,57 @@ class ReplacedTables:
         rows = rows.where(F.col("run").isin([*runs, *([whole["run"]] if whole else [])]))
         current = F.col("run") == F.coalesce("latest", F.lit(whole["run"] if whole else None))
         return rows.join(latest, self._key, "left").where(current).drop("run", "latest")
+
+
+class KeyedTable:
+    """A table of which each batch writes only the rows that are new, changed or gone.
+
+    Of the rows of a key the latest batch's counts, unless it is marked
+    ``gone``. Every :attr:`WHOLE_EVERY` batches the table is written as a whole,
+    so readers meet few runs and the cost of a batch stays that of its changes.
+    A run counts once the log names it. A batch that is repeated after a stop
+    brings the same rows again and changes nothing.
+    """
+
+    WHOLE_EVERY = 20
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        self._spark, self._schema, self._keys = spark, schema, list(keys)
+        self._rows, self._log = os.path.join(path, "rows"), os.path.join(path, "runs")
+        self._columns = schema.fieldNames()
+
+    def _runs(self, before: int | None) -> list[str]:
+        """The last run of everything and those after it, up to the batch ``before``."""
+        if not table_exists(self._spark, self._log):
+            return []
+        log = self._spark.read.schema("run string, whole boolean").parquet(self._log)
+        if before is not None:
+            log = log.where(F.col("run") < f"{before:012d}")
+        whole = log.where("whole").agg(F.max("run")).first()[0]
+        # Fewer than twice WHOLE_EVERY names.
+        return [r["run"] for r in log.where(F.col("run") >= (whole or "")).collect()]
+
+    def _add(self, run: str, rows: DataFrame, whole: bool) -> None:
+        by_year = ["year"] if "year" in self._keys else []
+        rows.write.partitionBy(*by_year).parquet(os.path.join(self._rows, f"run={run}"))
+        self._spark.createDataFrame([(run, whole)], "run string, whole boolean").coalesce(1).write.mode("append").parquet(self._log)
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Add the changes of ``batch``; rows with a true column ``gone`` remove their key."""
+        gone = F.col("gone") if "gone" in rows.columns else F.lit(False)
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._schema]
+        self._add(f"{batch:012d}-0-{uuid.uuid4().hex}", rows.select(*columns, gone.alias("gone")), False)
+        if len(self._runs(None)) > self.WHOLE_EVERY:
+            self._add(f"{batch:012d}-1-{uuid.uuid4().hex}", self.read().withColumn("gone", F.lit(False)), True)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before a batch."""
+        runs = self._runs(before)
+        if not runs:
+            return self._spark.createDataFrame([], self._schema)
+        schema = StructType([*self._schema, StructField("gone", BooleanType()), StructField("run", StringType())])
+        rows = self._spark.read.schema(schema).parquet(self._rows).where(F.col("run").isin(runs))
+        if len(runs) > 1:
+            values = [c for c in [*self._columns, "gone"] if c not in self._keys]
+            rows = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "run").alias("row")).select(*self._keys, "row.*")
+        return rows.where("NOT gone").select(*self._columns)

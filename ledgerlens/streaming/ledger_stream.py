@@ -1,11 +1,11 @@
 """Keeping report figures current while ledger rows and directory lines land.
 
 Each job reads its source folder as a file stream, keeps its state in a
-streaming aggregation, and publishes the complete aggregate of every
-micro-batch as a new snapshot of the result (``foreachBatch``). Progress and
-state live in a checkpoint under the cluster's shared ``spark.checkpoint.dir``:
+streaming aggregation, and merges the rows that a micro-batch changed into the
+result (``foreachBatch``), so the work of a batch follows what arrived. Progress
+and state live in a checkpoint under the cluster's shared ``spark.checkpoint.dir``:
 a restart resumes after the last committed batch, and a replayed batch
-publishes the same result again, so rows are neither lost nor counted twice. State
+publishes the same rows again, so rows are neither lost nor counted twice. State
 is bounded by the grouping keys (years × months × branches × groups), not by
 the number of rows.
 
@@ -17,8 +17,7 @@ processing-time trigger.
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +31,9 @@ from ..operators.kpis import YEAR_KPIS_SQL
 from ..operators.quality import LATE_ENTRIES_SQL
 from ..operators.summaries import BRANCH_MONTH_SUMMARY_SQL, side_measures
 from ..sources.tables import DIRECTORY_COLUMNS, LEDGER_COLUMNS, branch_scan, ledger_scan
+from ..storage import KeyedTable
 
 LEDGER_DDL = ", ".join(f"{c} {t}" for c, t in LEDGER_COLUMNS.items())
-PUBLISHED_SCHEMA = "batch bigint, snapshot string"
 DIRECTORY_DDL = ", ".join(f"{c} {t}" for c, t in DIRECTORY_COLUMNS.items())
 
 
@@ -53,37 +52,18 @@ def directory_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
     return branch_scan(read_stream(spark, folder, pattern, DIRECTORY_DDL, max_files))
 
 
-def run_complete(
-    aggregated: DataFrame,
-    state_dir: str,
-    publish: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Run a streaming aggregation to the end of its input and return the published table.
-
-    ``publish`` turns the complete aggregate into the published result (default: as is).
-    A snapshot counts once the log names it, so readers never meet half of one.
-    Superseded snapshots stay on disk.
-    """
-    results, log = os.path.join(state_dir, "results"), os.path.join(state_dir, "published")
-    shape = publish or (lambda df: df)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot = f"{batch_id}-{uuid.uuid4().hex}"
-        shape(batch).write.parquet(os.path.join(results, snapshot))
-        entry = batch.sparkSession.createDataFrame([(batch_id, snapshot)], PUBLISHED_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(log)
-
+def run_updates(aggregated: DataFrame, keys: Sequence[str], state_dir: str) -> DataFrame:
+    """Run a streaming aggregation to the end of its input and return the result by ``keys``."""
+    result = KeyedTable(aggregated.sparkSession, os.path.join(state_dir, "result"), aggregated.schema, keys)
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch: result.write(batch, changed))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    spark = aggregated.sparkSession
-    latest = spark.read.schema(PUBLISHED_SCHEMA).parquet(log).agg(F.max_by("snapshot", "batch")).first()[0]
-    return spark.read.parquet(os.path.join(results, latest))
+    return result.read()
 
 
 def kept_entries(stream: DataFrame, directory: DataFrame, rules: ReportRules) -> DataFrame:
@@ -103,7 +83,7 @@ def stream_branch_month_totals(stream: DataFrame, directory: DataFrame, rules: R
         .groupBy("year", "branch_id", "month")
         .agg(*side_measures(with_presence=False))
     )
-    return run_complete(aggregated, state_dir)
+    return run_updates(aggregated, ["year", "branch_id", "month"], state_dir)
 
 
 def stream_comparable_months(stream: DataFrame, directory: DataFrame, rules: ReportRules, state_dir: str) -> DataFrame:
@@ -114,20 +94,19 @@ def stream_comparable_months(stream: DataFrame, directory: DataFrame, rules: Rep
         .groupBy("year", "month")
         .agg(F.min("loaded_at").alias("first_loaded_at"))
     )
-    return run_complete(aggregated, state_dir)
+    return run_updates(aggregated, ["year", "month"], state_dir)
 
 
 def stream_year_kpis(stream: DataFrame, directory: DataFrame, rules: ReportRules, state_dir: str) -> DataFrame:
     """Headline figures kept current as entries land.
 
-    The streaming state is the report base (entries reduced per year, month,
-    branch and raw group). Every micro-batch recomputes the figures from the
-    whole state, so a month that turns comparable later revises earlier totals.
+    What is kept current are the entries' totals by year, month, branch and raw
+    group. The figures are made from those when they are read, so a month that
+    turns comparable later revises earlier totals.
     """
     totals = facts.entry_totals(stream.where(facts.year_filter(rules)))
-    return run_complete(
-        totals, state_dir, lambda state: kpis.year_kpis(facts.base_from_totals(state, directory, rules))
-    )
+    current = run_updates(totals, facts.LEDGER_KEYS, state_dir)
+    return kpis.year_kpis(facts.base_from_totals(current, directory, rules))
 
 
 def utc_day(ts: str = "loaded_at"):
@@ -143,15 +122,13 @@ def stream_daily_arrivals(stream: DataFrame, state_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("actual").alias("actual"), F.sum("budget").alias("budget")
     )
 
-    def by_day(state: DataFrame) -> DataFrame:
-        return state.groupBy("day").agg(
-            F.sum("rows").alias("rows"),
-            F.count(F.lit(1)).alias("files"),
-            total("actual").alias("actual"),
-            total("budget").alias("budget"),
-        )
-
-    return run_complete(per_file, state_dir, by_day)
+    current = run_updates(per_file, ["day", "source_file"], state_dir)
+    return current.groupBy("day").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("files"),
+        total("actual").alias("actual"),
+        total("budget").alias("budget"),
+    )
 
 
 def stream_late_entries(stream: DataFrame, state_dir: str, days: int = 45) -> DataFrame:
@@ -166,7 +143,7 @@ def stream_late_entries(stream: DataFrame, state_dir: str, days: int = 45) -> Da
             F.max(F.floor(F.col("delay_micros") / F.lit(quality.MICROS_PER_DAY))).cast("bigint").alias("max_delay_days"),
         )
     )
-    return run_complete(aggregated, state_dir)
+    return run_updates(aggregated, ["year", "month", "branch_id"], state_dir)
 
 
 def stream_directory_state(stream: DataFrame, state_dir: str) -> DataFrame:
@@ -177,11 +154,8 @@ def stream_directory_state(stream: DataFrame, state_dir: str) -> DataFrame:
         .groupBy("branch_id")
         .agg(F.max(F.struct(*fields)).alias("line"))
     )
-    return run_complete(
-        aggregated,
-        state_dir,
-        lambda state: state.select("branch_id", *[F.col(f"line.{c}").alias(c) for c in fields]),
-    )
+    current = run_updates(aggregated, ["branch_id"], state_dir)
+    return current.select("branch_id", *[F.col(f"line.{c}").alias(c) for c in fields])
 
 
 # Reference SQL (DuckDB) for the final state after all rows arrived, used by the tests.

@@ -5,12 +5,15 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from ledgerlens import jobs
 from ledgerlens.config import load_rules
 from ledgerlens.operators import directory as dir_ops
 from ledgerlens.sources import tables
+from ledgerlens.storage import KeyedTable
 from ledgerlens.streaming import ledger_stream as ls
+from ledgerlens.streaming import live_report
 
 from .helpers import assert_same_rows
 
@@ -108,3 +111,60 @@ def test_tables_of_many_files_stream_like_one_file(spark, odd, tmp_path, name):
         split_table(os.path.join(odd, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"), 3)
     job = getattr(jobs, name)
     assert_same_rows(job(spark, folder).toPandas(), job(spark, odd).toPandas())
+
+
+def batch_sections(spark, folder):
+    return live_report.all_sections(jobs.shared_base(spark, folder)).toPandas()
+
+
+def test_live_report_of_mixed_arrivals_equals_batch(spark, odd, tmp_path):
+    """Directory lines before, between and after the entries they describe, with a restart."""
+    entries = split_table(os.path.join(odd, "ledger_entries.parquet"), str(tmp_path / "e"), 3, seed=2)
+    lines = split_table(os.path.join(odd, "branch_directory.parquet"), str(tmp_path / "l"), 4, seed=4)
+    rules, state = _static(spark, odd)[1], str(tmp_path / "state")
+    for name in ("entries", "lines"):
+        os.makedirs(tmp_path / name)
+
+    def run():
+        ledger = ls.ledger_stream(spark, str(tmp_path / "entries"), max_files=1)
+        directory = ls.directory_stream(spark, str(tmp_path / "lines"), max_files=2)
+        return live_report.stream_live_report(ledger, directory, rules, state)
+
+    os.link(lines[0], tmp_path / "lines/0.parquet")
+    assert run().isEmpty()
+    for i in (0, 1):
+        os.link(entries[i], tmp_path / f"entries/{i}.parquet")
+    assert not run().isEmpty()
+    os.link(entries[2], tmp_path / "entries/2.parquet")
+    for i in (1, 2, 3):
+        os.link(lines[i], tmp_path / f"lines/{i}.parquet")
+    expected = batch_sections(spark, odd)
+    assert_same_rows(run().toPandas(), expected)
+    assert_same_rows(run().toPandas(), expected)
+
+
+def test_a_repeated_batch_of_the_live_report_changes_nothing(spark, odd, tmp_path):
+    ledger, directory = tables.read_ledger(spark, odd), tables.read_directory(spark, odd)
+    live = live_report.LiveReport(spark, _static(spark, odd)[1], str(tmp_path))
+    one = ledger.where("year = 2025 AND month = 3")
+    live.add(0, ledger.where("NOT (year <=> 2025 AND month <=> 3)"), directory)
+    live.add(1, one, directory.limit(0))
+    live.add(1, one, directory.limit(0))
+    expected = batch_sections(spark, odd)
+    assert_same_rows(live.sections.read().toPandas(), expected)
+    # The second batch published rows of its year only, and only those that changed.
+    published = spark.read.parquet(str(tmp_path / "sections/rows")).where("run >= '000000000001'")
+    assert {r["year"] for r in published.select("year").distinct().collect()} == {2025}
+    assert published.where("section = 'branch_month_summary' AND month <> 3").isEmpty()
+
+
+def test_keyed_tables_keep_the_latest_row_of_a_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 3)
+    schema = StructType.fromDDL("k int, v string")
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"])
+    assert table.read().isEmpty()
+    for batch in range(9):
+        rows = [(batch % 4, f"b{batch}", False), (None, f"n{batch}", batch == 8), (7, None, batch > 0)]
+        table.write(batch, spark.createDataFrame(rows, "k int, v string, gone boolean"))
+    assert sorted(table.read().collect()) == [(0, "b8"), (1, "b5"), (2, "b6"), (3, "b7")]
+    assert {tuple(r) for r in table.read(before=2).collect()} == {(0, "b0"), (1, "b1"), (None, "n1")}
