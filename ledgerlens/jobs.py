@@ -396,6 +396,14 @@ def folder_directory_ingest(spark: SparkSession, folder: str, target: str | None
     )
 
 
+def company_directory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write one directory of all upload folders' branches; the directory as written."""
+    target = target or state_path(spark, "company_directory", folder)
+    return landing.company_directory(
+        tables.read_workbook_files(spark, folder), tables.read_directory_sheet_rows(spark, folder), rules_of(spark, folder), target
+    )
+
+
 def branch_directory_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     target = target or state_path(spark, "directory_upsert", folder)
     return landing.branch_directory_upsert(tables.read_directory(spark, folder), target)

@@ -62,34 +62,26 @@ def branch_report_attributes(directory: DataFrame, rules: ReportRules) -> DataFr
     return report_attributes(latest, rules).withColumn("excluded_by", excluded_by(rules))
 
 
-def directory_key_conflicts(directory: DataFrame) -> DataFrame:
-    """Keys listed more than once: line count, winning line and changed attributes.
+def disputed_attributes(df: DataFrame, keys: Sequence[str], *aggregates: Column, name: str = "disputed") -> DataFrame:
+    """Per key the attributes whose values are not all equal, a null differing from any text, after ``aggregates``.
 
-    An attribute changed when its values are not all equal across the key's
-    lines, a null differing from any text.
+    The least and the greatest value tell that as well as a count of distinct
+    values would, without multiplying the rows.
     """
-    changed_flags = []
-    aggs = [F.count(F.lit(1)).alias("lines"), F.max("row_no").alias("winning_row_no")]
-    for c in LOOKUP_COLUMNS:
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_{c}_values"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"_{c}_null"))
-        aggs.append(F.min(F.col(c).isNull().cast("int")).alias(f"_{c}_allnull"))
-        differs = (F.col(f"_{c}_values") > 1) | (
-            (F.col(f"_{c}_null") == 1) & (F.col(f"_{c}_allnull") == 0)
-        )
-        changed_flags.append(F.when(differs, F.lit(c)))
-    return (
-        directory.where(F.col("branch_id").isNotNull())
-        .groupBy("branch_id")
-        .agg(*aggs)
-        .where(F.col("lines") >= 2)
-        .select(
-            "branch_id",
-            "lines",
-            "winning_row_no",
-            F.filter(F.array(*changed_flags), lambda x: x.isNotNull()).alias("changed"),
-        )
-    )
+    ends = [end(F.col(c)).alias(f"_{at}_{c}") for c in LOOKUP_COLUMNS for at, end in (("min", F.min), ("max", F.max), ("n", F.count))]
+    found = df.groupBy(*keys).agg(*aggregates, *ends, F.count("*").alias("_n"))
+    differs = [
+        F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}")) | (F.col(f"_n_{c}").between(1, F.col("_n") - 1)), F.lit(c)) for c in LOOKUP_COLUMNS
+    ]
+    kept = [c for c in found.columns if not c.startswith("_")]
+    return found.select(*kept, F.array_compact(F.array(*differs)).alias(name))
+
+
+def directory_key_conflicts(directory: DataFrame) -> DataFrame:
+    """Keys listed more than once: line count, winning line and changed attributes."""
+    lines = directory.where(F.col("branch_id").isNotNull())
+    counts = F.count("*").alias("lines"), F.max("row_no").alias("winning_row_no")
+    return disputed_attributes(lines, ["branch_id"], *counts, name="changed").where(F.col("lines") >= 2)
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests -------------------

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ReportRules
-from ..operators.directory import LOOKUP_COLUMNS, latest_branches
+from ..operators.directory import LOOKUP_COLUMNS, disputed_attributes, latest_branches
 from ..sources import sheets, workbooks
 from ..sources.tables import DIRECTORY_COLUMNS, LEDGER_COLUMNS
 from ..storage import ReplacedTables, table_exists
@@ -123,6 +123,28 @@ def folder_directory_ingest(files: DataFrame, sheet_rows: DataFrame, rules: Repo
     return written.read("directory", FOLDER_DIRECTORY_SCHEMA).select(*FOLDER_DIRECTORY)
 
 
+COMPANY_DIRECTORY_SCHEMA = (
+    "branch_id bigint, folder string, " + ", ".join(f"{c} string" for c in LOOKUP_COLUMNS) + ", folders bigint, disputed array<string>"
+)
+
+
+def company_directory(files: DataFrame, sheet_rows: DataFrame, rules: ReportRules, target: str) -> DataFrame:
+    """Merge all folders' branch directories into one under ``target``, each branch as its most recent folder has it.
+
+    A folder is as recent as its directory workbook; of equally recent ones the
+    smaller name counts. ``disputed`` lists the attributes on which folders disagree.
+    """
+    lines = folder_directory_ingest(files, sheet_rows, rules, os.path.join(target, "folders"))
+    chosen = workbooks.choose_workbooks(files, rules).select("folder", F.col("directory_path").alias("file_path"))
+    dated = chosen.join(files.select("file_path", "modified_at"), "file_path").select("folder", "modified_at")
+    line = F.struct("folder", *LOOKUP_COLUMNS)
+    latest = F.min_by(line, F.struct(-F.unix_micros("modified_at"), F.col("folder"))).alias("line")
+    merged = disputed_attributes(lines.join(dated, "folder"), ["branch_id"], latest, F.count("*").alias("folders"))
+    written = ReplacedTables(files.sparkSession, os.path.join(target, "company"), "branch_id", "bigint")
+    written.replace({"directory": merged.select("branch_id", "line.*", "folders", "disputed")})
+    return written.read("directory", COMPANY_DIRECTORY_SCHEMA)
+
+
 # Directory upsert ------------------------------------------------------------
 
 BATCH_SIZE = 1000
@@ -191,6 +213,21 @@ numbered AS (
 SELECT {', '.join(FOLDER_DIRECTORY)} FROM numbered WHERE n = 1
 """
 
+COMPANY_DIRECTORY_SQL = f"""
+WITH lines AS ({FOLDER_DIRECTORY_SQL}),
+dated AS (
+  SELECT l.*, row_number() OVER (PARTITION BY branch_id ORDER BY modified_at DESC, l.folder) AS n
+  FROM lines l JOIN ({workbooks.CHOOSE_WORKBOOKS_SQL}) c ON l.folder = c.folder JOIN workbook_files w ON w.file_path = c.directory_path
+),
+counts AS (
+  SELECT branch_id, count(*) AS folders,
+    list_filter([{', '.join(f"CASE WHEN count(DISTINCT coalesce({c}, chr(0))) > 1 THEN '{c}' END" for c in LOOKUP_COLUMNS)}],
+                lambda x: x IS NOT NULL) AS disputed
+  FROM lines GROUP BY branch_id
+)
+SELECT d.branch_id, folder, {', '.join(LOOKUP_COLUMNS)}, folders, disputed FROM dated d JOIN counts c ON d.branch_id = c.branch_id WHERE n = 1
+"""
+
 QUARANTINE_BY_FOLDER_SQL = workbooks.CHOICES_CTE_SQL + f"""
 , chosen AS (
   SELECT folder, coalesce(l_exact_path, l_sim_path) AS ledger_path FROM per_folder
