@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.staging import unused_name
 from ledgerlens.llm.wordhash import mixed, word_hashes
 
 MIN_WORDS = 50
@@ -105,27 +106,30 @@ def _cleaned(texts: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else "\n".join(x for x in t.split("\n") if not bad_line(x)) for t in texts], dtype=object)
 
 
-def quality(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
-    """``docs`` with a struct ``quality``: the measures, ``base_failed`` and ``kept``.
+def quality(docs: DataFrame, max_lost: float = MAX_LOST, name: str = "quality") -> DataFrame:
+    """``docs`` with a struct ``name``: the measures, ``base_failed``, ``kept`` and the words in bad lines.
 
     Words are runs without ASCII white space. ``n_dup_lines`` counts lines with
     a word that equal an earlier line, ``n_repeat_words`` the words in
     three-word windows that occur again. Null and empty texts have no words,
-    so they fail. Repeated rows are judged alike; other columns pass through.
+    so they fail. Repeated rows are judged alike; other columns pass through,
+    but for one that is already called ``name``.
     """
-    m = F.col("_measured")
+    measured = unused_name(docs, "_measured")
+    m = F.col(measured)
     failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
     return (
-        docs.withColumn("_measured", _measured("text"))
+        docs.withColumn(measured, _measured("text"))
         .withColumn(
-            "quality",
+            name,
             F.struct(
-                *[m[name].alias(name) for name in _MEASURES],
+                *[m[measure].alias(measure) for measure in _MEASURES[:-1]],
                 failed.alias("base_failed"),
                 (~failed & (m["n_lost_words"] <= max_lost * m["n_words"])).alias("kept"),
+                m["n_lost_words"].alias("n_lost_words"),
             ),
         )
-        .drop("_measured")
+        .drop(measured)
     )
 
 
@@ -134,7 +138,8 @@ def clean(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
 
     ``n_chars``, where there is one, follows the cleaned text.
     """
-    kept = quality(docs, max_lost).filter("quality.kept")
-    text = F.when(F.col("quality.n_lost_words") > 0, _cleaned("text")).otherwise(F.col("text"))
-    out = kept.withColumn("text", text).drop("quality")
+    verdict = unused_name(docs, "quality")
+    kept = quality(docs, max_lost, verdict).filter(f"{verdict}.kept")
+    text = F.when(F.col(f"{verdict}.n_lost_words") > 0, _cleaned("text")).otherwise(F.col("text"))
+    out = kept.withColumn("text", text).drop(verdict)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

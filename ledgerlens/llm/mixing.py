@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import running_total, staged
+from ledgerlens.llm.staging import running_total, staged, unused_name
 
 #: Words of a block.
 BLOCK = 4096
@@ -151,10 +151,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Columns stay the same. Documents without words and those without doc_id
     stay as they are. Rows that share a doc_id share the first one's figures.
     """
-    taken = mix(docs).filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("size", "taken")).alias("mix"))
-    copies = F.when(F.coalesce(F.col("mix.size"), F.lit(0)) == 0, 1).otherwise(F.round(F.col("mix.taken") / F.col("mix.size")))
+    mix_of = unused_name(docs, "mix")
+    taken = mix(docs).filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("size", "taken")).alias(mix_of))
+    size, words = F.col(f"{mix_of}.size"), F.col(f"{mix_of}.taken")
+    copies = F.when(F.coalesce(size, F.lit(0)) == 0, 1).otherwise(F.round(words / size))
     return (
         docs.join(taken, "doc_id", "left")
-        .withColumn("mix", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-        .select(*docs.columns)
+        .withColumn(mix_of, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .select(*[f"`{c}`" for c in docs.columns])
     )

@@ -17,8 +17,10 @@ from ledgerlens.llm import (
     simhash,
     suffix_dedup,
     toxicity,
+    url_reputation,
     whitening,
 )
+from ledgerlens.llm.staging import shared_folder
 
 #: Words of a SimHash shingle, and bits in which near duplicates may differ.
 SHINGLE, RADIUS = 4, 4
@@ -35,8 +37,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets: counts, all spans, and a digest of the three basic kinds' spans."""
-    found = secrets.find_secrets(table(spark, folder, "documents"))
+    """Every document's secrets: counts, all spans, and a digest of the three basic kinds' spans.
+
+    The ledger stays in the shared folder, so a later run scans only new contents.
+    """
+    ledger = secrets.SecretLedger(spark, f"{shared_folder(spark)}/secret-ledger")
+    found = secrets.find_secrets(table(spark, folder, "documents"), ledger)
     basic = ("assign", "access", "hex")
 
     def count(kind: str):
@@ -60,6 +66,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(table(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, rule and verdict."""
+    pages = table(spark, folder, "pages")
+    outcomes = url_reputation.page_outcomes(pages, table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return url_reputation.filter_urls(pages.select("page_id", "url"), outcomes)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into the mix."""
     return mixing.mix(table(spark, folder, "documents"))

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import staged
+from ledgerlens.operators.skew import join_group_stats
+from ledgerlens.storage import table_exists
 
 
 class Rule(NamedTuple):
@@ -48,11 +50,11 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0),
 )
 
-_SPAN = "struct<start: int, rank: int, kind: string, end: int>"
+LEDGER_SCHEMA = "blob string, rules_version string, spans array<struct<start: int, rank: int, kind: string, end: int>>"
 
 
-def _spans(text: Column, rank: int, rule: Rule) -> Column:
-    """Spans of one rule. The pieces between the matches give the positions."""
+def _lengths(text: Column, rule: Rule) -> Column:
+    """For each match of a rule the characters since the one before, of the match and of what counts of it."""
     pattern = F.lit(rule.pattern)
     pieces = F.split(text, rule.pattern, -1)
     matches = F.arrays_zip(
@@ -60,40 +62,35 @@ def _spans(text: Column, rank: int, rule: Rule) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("counted"),
     )
-    state = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
-
-    def add(done: Column, m: Column) -> Column:
-        start = done["at"] + F.length(m["piece"])
-        end = start + F.length(m["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        long_enough = F.length(m["counted"]) >= rule.min_length
-        return F.struct(
-            end.alias("at"),
-            F.when(long_enough, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
-        )
-
-    found = F.aggregate(matches, state, add, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.expr(f"cast(array() as array<{_SPAN}>)"))
-
-
-def spans_in(text: Column) -> Column:
-    """All rules' spans in ``text``, by start and then by the rules' order."""
-    return F.array_sort(F.concat(*[_spans(text, i, rule) for i, rule in enumerate(RULES)]))
+    lengths = F.transform(
+        matches, lambda m: F.struct(F.length(m["piece"]).alias("gap"), F.length(m["match"]).alias("size"), F.length(m["counted"]).alias("counted"))
+    )
+    return F.when(text.rlike(rule.pattern), lengths)
 
 
-def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules_version: str = RULES_VERSION) -> DataFrame:
-    """New ledger rows ``(blob, rules_version, spans)`` for what ``ledger`` has not seen.
+def scan(contents: DataFrame) -> DataFrame:
+    """``(blob, spans)`` for each row of ``contents(blob, text)``: all rules' spans, by start and then by the rules' order.
 
-    ``versions`` has ``blob`` and ``text``; of versions with the same blob one is
-    scanned. Append the rows to the ledger's table to keep them.
+    A match's place is the sum of the lengths before it, so the work grows with
+    the matches of a text and not with their square.
     """
-    versions = versions.select("blob", "version", "text")
-    unseen = versions.groupBy("blob").agg(F.min("version").alias("version"))
-    if ledger is not None:
-        known = ledger.filter(F.col("rules_version") == rules_version).select("blob")
-        unseen = unseen.join(known, "blob", "left_anti")
-    chosen = versions.join(unseen, ["blob", "version"], "left_semi")
-    return chosen.select("blob", F.lit(rules_version).alias("rules_version"), spans_in(F.col("text")).alias("spans"))
+    found = F.array(*[F.struct(F.lit(i).alias("rank"), _lengths(F.col("text"), rule).alias("matches")) for i, rule in enumerate(RULES)])
+    matches = (
+        contents.select("blob", F.explode_outer(F.filter(found, lambda r: F.size(r["matches"]) > 0)).alias("found"))
+        .select("blob", "found.rank", F.posexplode_outer("found.matches").alias("place", "m"))
+        .repartition("blob")
+    )
+    before = Window.partitionBy("blob", "rank").orderBy("place")
+    end = F.sum(F.col("m.gap") + F.col("m.size")).over(before).cast("int")
+    kinds, least = F.lit([r.kind for r in RULES]), F.lit([r.min_length for r in RULES])
+    placed = matches.withColumn("end", end).select(
+        "blob",
+        F.when(
+            F.col("m.counted") >= F.element_at(least, F.col("rank") + 1),
+            F.struct((F.col("end") - F.col("m.size")).alias("start"), "rank", F.element_at(kinds, F.col("rank") + 1).alias("kind"), "end"),
+        ).alias("span"),
+    )
+    return placed.groupBy("blob").agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
 
 def blob_of(text: Column) -> Column:
@@ -101,24 +98,53 @@ def blob_of(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def find_secrets(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """``docs(doc_id, text)`` as versions: every row's doc_id and ``spans``, found through the ledger.
+class SecretLedger:
+    """What was scanned under which version of the rules, kept in a table that runs add to."""
+
+    def __init__(self, spark: SparkSession, path: str, rules_version: str = RULES_VERSION):
+        self._spark, self._path, self._version = spark, path, rules_version
 
+    def read(self) -> DataFrame:
+        """One row for each content scanned under this version of the rules."""
+        if not table_exists(self._spark, self._path):
+            return self._spark.createDataFrame([], LEDGER_SCHEMA)
+        rows = self._spark.read.schema(LEDGER_SCHEMA).parquet(self._path)
+        # Runs at the same time may both have scanned a content.
+        return rows.filter(F.col("rules_version") == self._version).dropDuplicates(["blob"])
+
+    def add(self, docs: DataFrame, versions: DataFrame) -> int:
+        """Scan the contents of ``docs(doc_id, text)`` that the ledger lacks, each once; returns how many there were.
+
+        ``versions`` has each row's ``doc_id`` and ``blob``.
+        """
+        seen = self.read().select("blob")
+        unseen = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(seen, "blob", "left_anti")
+        unseen = staged(unseen, "unseen-contents")
+        count = unseen.count()
+        if count:
+            texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", blob_of(F.col("text")))
+            same = (texts["blob"] == unseen["blob"]) & texts["doc_id"].eqNullSafe(unseen["doc_id"])
+            chosen = texts.join(unseen, same, "left_semi")
+            found = scan(chosen.select("blob", "text")).select("blob", F.lit(self._version).alias("rules_version"), "spans")
+            found.write.mode("append").parquet(self._path)
+        return count
+
+
+def find_secrets(docs: DataFrame, ledger: SecretLedger) -> DataFrame:
+    """``(doc_id, blob, spans)`` for each row of ``docs(doc_id, text)``, found through the ledger.
+
+    Only contents that the ledger does not know under its version of the rules
+    are scanned; a later run over more or changed documents scans what is new.
     Repeated rows and equal texts share one scan and all get its findings. Null
     texts count as empty and have none. Rows without doc_id are scanned too.
     Other columns are ignored.
     """
-    versions = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
-        {"blob": blob_of(F.col("text")), "version": F.coalesce("doc_id", F.lit(-1))}
-    )
-    new = staged(scan_unseen(versions, ledger).dropDuplicates(["blob"]), "secret-ledger")
-    full = new if ledger is None else ledger.filter(F.col("rules_version") == RULES_VERSION).unionByName(new)
-    findings = full.filter(F.size("spans") > 0).select("blob", "spans")
-    return (
-        versions.select("doc_id", "blob")
-        .join(findings, "blob", "left")
-        .select("doc_id", "blob", F.coalesce("spans", F.expr(f"cast(array() as array<{_SPAN}>)")).alias("spans"))
-    )
+    versions = staged(docs.select("doc_id", blob_of(F.col("text")).alias("blob")), "versions")
+    ledger.add(docs, versions)
+    counts = versions.groupBy("blob").agg(F.count("*").alias("n"))
+    findings = ledger.read().select("blob", "spans").join(counts, "blob")
+    # Thousands of documents can share a content, so those are dealt to several tasks.
+    return join_group_stats(versions, findings, ["blob"], "n", ["doc_id"]).select("doc_id", "blob", "spans")
 
 
 def listed(spans: Column) -> Column:

@@ -104,3 +104,11 @@ def running_total(
         .withColumn(name, F.col("_before") + F.col("_start"))
         .drop("_hash", "_slice", "_value", "_before", "_of", "_start", *[f"_key_{i}" for i in range(len(keys))])
     )
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

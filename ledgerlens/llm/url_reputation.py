@@ -6,6 +6,10 @@ registered domain, domains towards their suffix, suffixes towards the whole.
 How strongly is learned from how much the shares differ (an empirical
 beta-binomial prior). A host is blocked if even the lower bound of its posterior
 share is too high.
+
+Pages carry no labels of their own. A page's article is the whole text of the
+document it was made from, so the labels of documents with that text are taken
+as the page's.
 """
 
 from __future__ import annotations
@@ -61,10 +65,45 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    suffix = F.regexp_extract(host, rf"((?:(?:{_SHARED_LABELS})\.[a-z][a-z]|[^.]*))$", 1)
-    domain = F.regexp_extract(host, rf"([^.]*\.?(?:(?:{_SHARED_LABELS})\.[a-z][a-z]|[^.]*))$", 1)
-    return {"suffix": suffix, "domain": domain}
+def levels(host: Column) -> dict[str, Column]:
+    """The host's suffix and registered domain, without port; an IP address is both itself."""
+    name = F.regexp_replace(host, r"^.*@|:[0-9]*$|\.$", "")
+    address = name.rlike(r"^(\[.*|[0-9]+(\.[0-9]+){3})$")
+    suffix = rf"(?:{_SHARED_LABELS})\.[a-z][a-z]|[^.]*"
+    patterns = {"suffix": rf"(?:^|\.)({suffix})$", "domain": rf"(?:^|\.)([^.]+\.(?:{suffix})|[^.]*)$"}
+    return {level: F.when(address, name).otherwise(F.regexp_extract(name, pattern, 1)) for level, pattern in patterns.items()}
+
+
+def _text_key(text: Column) -> Column:
+    """A hash of the text without white space, which markup doesn't keep."""
+    return F.sha2(F.regexp_replace(text, r"\s+", ""), 256)
+
+
+def _article_key(html: Column) -> Column:
+    """The key of the text in the page's article, without its headline; null if it has none."""
+    article = F.nullif(F.regexp_extract(html, "(?s)<article>.*</article>", 0), F.lit(""))
+    text = F.regexp_replace(article, "(?s)<h1>.*?</h1>|<[^>]*>", "")
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return _text_key(text)
+
+
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(host, bad, n)``: labelled pages by host, and those of poor quality or toxic.
+
+    Of documents with the same text one bad label is enough. Pages without an
+    article, and texts without labels, do not count.
+    """
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    known = (
+        docs.select("doc_id", _text_key(F.col("text")).alias("shown"))
+        .join(labels.filter(bad.isNotNull()).select("doc_id", bad.cast("int").alias("bad")), "doc_id")
+        .groupBy("shown")
+        .agg(F.max("bad").alias("bad"))
+    )
+    # Pages that show the same text on the same host are counted before they meet its label.
+    shown = pages.groupBy(host_of(F.col("url")).alias("host"), _article_key(F.col("html")).alias("shown")).agg(F.count("*").alias("n"))
+    return shown.join(known, "shown").groupBy("host").agg(F.sum(F.col("bad") * F.col("n")).alias("bad"), F.sum("n").alias("n"))
 
 
 def _shrunk(children: DataFrame, key: str) -> DataFrame:
@@ -96,7 +135,7 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
     """
     # Every level is written before the next reads it, or each plan would hold all plans above it several times.
     hosts = outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).filter("n > 0")
-    hosts = staged(hosts.withColumns(_levels(F.col("host"))), "host-outcomes")
+    hosts = staged(hosts.withColumns(levels(F.col("host"))), "host-outcomes")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     # Half a bad and half a good page keep the overall share off 0 and 1.
@@ -117,7 +156,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, max_bad: flo
     page is allowed. Repeated rows are judged alike, and other columns ignored.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    judged = parts.withColumns({"found": matching_rule(F.col("host"), F.col("path"), rules), **_levels(F.col("host"))})
+    judged = parts.withColumns({"found": matching_rule(F.col("host"), F.col("path"), rules), **levels(F.col("host"))})
     means, strengths = [], []
     for level, posterior in reversed(host_reputation(outcomes).items()):
         judged = judged.join(posterior.withColumnsRenamed({"mean": f"{level}_mean", "strength": f"{level}_strength"}), level, "left")
