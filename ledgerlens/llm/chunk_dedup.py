@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import wordhash
 from ledgerlens.llm.staging import staged
+from ledgerlens.operators.skew import join_group_stats
 
 #: Every window of 2 ** WINDOW_BITS bytes has a cut; about half as many bytes lie between cuts.
 WINDOW_BITS = 6
@@ -124,9 +125,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .filter("doc_id is not null and text is not null")
         .mapInPandas(_chunk_rows, "doc_id long, since long, size long, digest long")
     )
-    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("n"))
     shared = staged(firsts.filter("first_doc_id < last_doc_id").drop("last_doc_id"), "shared-chunks")
-    again = rows.join(shared, "digest").filter("first_doc_id < doc_id").distinct()
+    # A license line can stand in a third of all documents, so common chunks are dealt to several tasks.
+    again = join_group_stats(rows, shared, ["digest"], "n", ["doc_id", "since"]).drop("n").filter("first_doc_id < doc_id").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("since")
     # Stretches with gaps shorter than a chunk that counts are one passage.
     apart = F.col("since") - F.lag("until").over(in_order) >= MIN_CHUNK

@@ -1,30 +1,48 @@
 """Shards of equally many documents that keep linked documents together.
 
 Balanced label propagation: documents start dealt out evenly, and in each round
-move towards the shard that holds most of their neighbours. A move needs a
+move towards a shard that holds many of their neighbours. A move needs a
 document going the other way, either one that gains too or one without
-neighbours, so the shards' sizes never change. All of it is DataFrame
-expressions; rounds are joined to tables of at most shards x shards rows.
+neighbours, so the shards' sizes never change. It ends when rounds no longer
+bring neighbours together. All of it is DataFrame expressions; rounds are joined
+to tables of at most shards x shards rows.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import running_total, staged
 
 SHARDS = 40
-#: Most rounds; it ends earlier when nothing moves any more.
-ROUNDS = 4
+#: Rounds in a row without gain after which it ends. Each draws other shards to gather at.
+PATIENCE = 2
+
+
+def _parts(nodes: DataFrame) -> DataFrame:
+    """``near``: how many of each team are in each shard."""
+    return nodes.filter("team is not null").groupBy("team", "shard").agg(F.count("*").alias("near"))
+
+
+def _strays(nodes: DataFrame) -> int:
+    """How many nodes are not where most of their team is."""
+    outside = _parts(nodes).groupBy("team").agg((F.sum("near") - F.max("near")).alias("outside"))
+    return outside.agg(F.coalesce(F.sum("outside"), F.lit(0))).first()[0]
 
 
 def _wishes(nodes: DataFrame, number: int) -> DataFrame:
-    """``nodes`` with ``wish``: the shard with more neighbours than their own, if any."""
-    counts = nodes.filter("team is not null").groupBy("team", "shard").agg(F.count("*").alias("near"))
-    # Ties go to a shard picked by hash, or all would rush to the same one. Each round picks
-    # anew, so that those who found nobody to swap with get other partners.
-    rank = F.struct("near", F.xxhash64("team", "shard", F.lit(number)).alias("tie"), "shard")
+    """``nodes`` with ``wish``: the shard where their team gathers in this round, if it is not their own.
+
+    A team draws one of its shards by lot, each as likely as it is full of the
+    team. Were it always the fullest, hardly anybody would leave that one, and
+    those who want to get there would find nobody to swap with.
+    """
+    counts = _parts(nodes)
+    lot = (F.xxhash64("team", "shard", F.lit(number)).bitwiseAND(F.lit((1 << 52) - 1)) + 1) / F.lit(float(1 << 52))
+    rank = F.struct((F.log(lot) / F.col("near")).alias("lot"), "shard")
     ranked = counts.withColumn("rank", rank)
     best = ranked.groupBy("team").agg(F.max("rank").alias("best"))
     wish = ranked.join(best, "team").filter("best > rank").select("team", "shard", F.col("best.shard").alias("wish"))
@@ -58,7 +76,7 @@ def _moves(wishing: DataFrame) -> DataFrame:
     return linked.unionByName(unlinked).filter("high > low")
 
 
-def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(nodes: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``nodes`` with ``shard``, from 0 on, and ``slot``, gapless from 0 in each shard.
 
     ``nodes`` has a ``node`` id and a ``team``, null or a key that linked nodes
@@ -81,14 +99,17 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
         .withColumn("team", F.when(F.col("members").isNotNull(), F.col("team")))
     )
     state = staged(others.drop("members").unionByName(large.drop("place")), "shards")
-    for number in range(rounds):
+    best, fewest, idle = state, _strays(state), 0
+    for number in count():
+        if not fewest or idle == PATIENCE:
+            break
         wishing = staged(_wishes(state, number), "shard-wishes")
         # Nodes with a wish and those without neighbours line up; the others stay.
         movable = "wish is not null or team is null"
         moves = staged(_moves(wishing), "shard-moves")
-        if moves.isEmpty():
-            break
-        lined = running_total(wishing.filter(movable), ["shard", "wish"], one, node, "place")
+        # Those of a team go one after the other, so that most teams move as a whole.
+        alone = F.coalesce("team", F.col("node").cast("string"))
+        lined = running_total(wishing.filter(movable), ["shard", "wish"], one, node, "place", alone)
         here = (F.col("shard") == F.col("origin")) & F.col("wish").eqNullSafe(F.col("wished"))
         moved = (
             lined.join(F.broadcast(moves), here & (F.col("place") >= F.col("low")) & (F.col("place") < F.col("high")), "left")
@@ -96,7 +117,11 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
             .select(*state.columns)
         )
         state = staged(moved.unionByName(wishing.filter(f"not ({movable})").select(*state.columns)), "shards")
-    return running_total(state, ["shard"], one, node, "slot").drop("team")
+        strays = _strays(state)
+        idle = 0 if strays < fewest else idle + 1
+        if strays < fewest:
+            best, fewest = state, strays
+    return running_total(best, ["shard"], one, node, "slot").drop("team")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -66,7 +66,7 @@ SLICES = 1024
 
 
 def running_total(
-    df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column], name: str
+    df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column], name: str, together: Column | None = None
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of each group.
 
@@ -74,10 +74,13 @@ def running_total(
     shuffle of the rows. Each group is cut into :data:`SLICES` hash ranges;
     totals of earlier ranges are added to the running total inside a range.
     ``value`` must not be null. Rows equal in ``keys`` and ``order`` follow
-    one another in no fixed order.
+    one another in no fixed order. Rows equal in ``together``, where that is
+    given, are not parted by others.
     """
-    keys = list(keys)
-    hashed = df.withColumns({"_hash": F.xxhash64(*order), "_value": value.cast("long")}).withColumn(
+    keys, shuffled = list(keys), [*order]
+    if together is not None:
+        shuffled, order = [together], [together, *order]
+    hashed = df.withColumns({"_hash": F.xxhash64(*shuffled), "_value": value.cast("long")}).withColumn(
         "_slice", F.shiftrightunsigned("_hash", 54).cast("int")
     )
     by_key = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
