@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import StageFolder
+from ledgerlens.operators.skew import join_group_stats
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -15,9 +16,12 @@ def _signature(edges: DataFrame) -> tuple:
 
 
 def _towards_minimum(edges: DataFrame, of: str, other: str) -> DataFrame:
-    """Each ``of`` with its neighbours in ``other`` and ``low``, the least of them all."""
-    low = edges.groupBy(of).agg(F.least(F.min(other), F.col(of)).alias("low"))
-    return edges.join(low, of)
+    """Each ``of`` with its neighbours in ``other`` and ``low``, the least of them all.
+
+    The middle of a large component has very many neighbours, which are dealt to several tasks.
+    """
+    low = edges.groupBy(of).agg(F.least(F.min(other), F.col(of)).alias("low"), F.count("*").alias("n"))
+    return join_group_stats(edges, low, [of], "n", [other]).drop("n")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,9 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = (
             _towards_minimum(both, "a", "b").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         ).distinct()
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = (
-            larger.join(low, "a")
+            _towards_minimum(larger, "a", "b")
             .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
             .filter("a <> b")
             .distinct()

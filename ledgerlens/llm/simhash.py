@@ -146,8 +146,9 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     grouped = connected_components(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(grouped, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = staged(rooted.join(least, "root").select("fingerprint", "component_id", "n"), "named-fingerprints")
+    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
+    named = join_group_stats(rooted, least, ["root"], "members", ["fingerprint"]).select("fingerprint", "component_id", "n")
+    named = staged(named, "named-fingerprints")
     # Thousands of copies can share a fingerprint, so those are dealt to several tasks.
     return join_group_stats(prints, named, ["fingerprint"], "n", ["doc_id"]).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
