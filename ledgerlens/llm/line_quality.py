@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,19 +75,24 @@ def _in_repeated_windows(text: bytes) -> int:
     return int(found.sum())
 
 
-def measures(text: str | None) -> tuple[int, int, int, int, int, int]:
-    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the words in bad lines."""
+def measures(text: str | None, good: list[str] | None = None) -> tuple[int, int, int, int, int, int]:
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the words in bad lines.
+
+    The lines that are not bad are added to ``good``, where it is given.
+    """
     text = text or ""
     data = text.encode()
     seen: set[str] = set()
     n_words = repeated = lost = 0
     for line in text.split("\n"):
-        n = len(line.encode().split())
+        n, bad = len(line.encode().split()), bad_line(line)
         if n:
             n_words += n
             repeated += line in seen
             seen.add(line)
-            lost += n * bad_line(line)
+            lost += n * bad
+        if good is not None and not bad:
+            good.append(line)
     spaces = len(data) - len(data.translate(None, _SPACES))
     symbols = len(data) - len(data.translate(None, _SYMBOLS))
     return n_words, len(text) - spaces, symbols, repeated, _in_repeated_windows(data), lost
@@ -101,36 +106,39 @@ def _measured(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([measures(t) for t in texts], columns=_MEASURES, dtype="int64")
 
 
-@F.pandas_udf(T.StringType())
-def _cleaned(texts: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else "\n".join(x for x in t.split("\n") if not bad_line(x)) for t in texts], dtype=object)
+@F.pandas_udf(T.StructType([*[T.StructField(name, T.LongType()) for name in _MEASURES], T.StructField("cleaned", T.StringType())]))
+def _measured_and_cleaned(texts: pd.Series) -> pd.DataFrame:
+    """The measures, and the text without its bad lines if that takes words away."""
+    rows = []
+    for text in texts:
+        good: list[str] = []
+        found = measures(text, good)
+        rows.append((*found, "\n".join(good) if found[-1] else None))
+    return pd.DataFrame(rows, columns=[*_MEASURES, "cleaned"]).astype(dict.fromkeys(_MEASURES, "int64"))
+
+
+def _verdict(m: Column, max_lost: float) -> Column:
+    """The measures ``m`` with ``base_failed``, ``kept`` and the words in bad lines."""
+    failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
+    return F.struct(
+        *[m[measure].alias(measure) for measure in _MEASURES[:-1]],
+        failed.alias("base_failed"),
+        (~failed & (m["n_lost_words"] <= max_lost * m["n_words"])).alias("kept"),
+        m["n_lost_words"].alias("n_lost_words"),
+    )
 
 
-def quality(docs: DataFrame, max_lost: float = MAX_LOST, name: str = "quality") -> DataFrame:
-    """``docs`` with a struct ``name``: the measures, ``base_failed``, ``kept`` and the words in bad lines.
+def quality(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
+    """``docs`` with a struct ``quality``: the measures, ``base_failed``, ``kept`` and the words in bad lines.
 
     Words are runs without ASCII white space. ``n_dup_lines`` counts lines with
     a word that equal an earlier line, ``n_repeat_words`` the words in
     three-word windows that occur again. Null and empty texts have no words,
     so they fail. Repeated rows are judged alike; other columns pass through,
-    but for one that is already called ``name``.
+    but for one that is already called ``quality``.
     """
     measured = unused_name(docs, "_measured")
-    m = F.col(measured)
-    failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
-    return (
-        docs.withColumn(measured, _measured("text"))
-        .withColumn(
-            name,
-            F.struct(
-                *[m[measure].alias(measure) for measure in _MEASURES[:-1]],
-                failed.alias("base_failed"),
-                (~failed & (m["n_lost_words"] <= max_lost * m["n_words"])).alias("kept"),
-                m["n_lost_words"].alias("n_lost_words"),
-            ),
-        )
-        .drop(measured)
-    )
+    return docs.withColumn(measured, _measured("text")).withColumn("quality", _verdict(F.col(measured), max_lost)).drop(measured)
 
 
 def clean(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
@@ -138,8 +146,8 @@ def clean(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
 
     ``n_chars``, where there is one, follows the cleaned text.
     """
-    verdict = unused_name(docs, "quality")
-    kept = quality(docs, max_lost, verdict).filter(f"{verdict}.kept")
-    text = F.when(F.col(f"{verdict}.n_lost_words") > 0, _cleaned("text")).otherwise(F.col("text"))
-    out = kept.withColumn("text", text).drop(verdict)
+    judged = unused_name(docs, "judged")
+    m = F.col(judged)
+    kept = docs.withColumn(judged, _measured_and_cleaned("text")).filter(_verdict(m, max_lost)["kept"])
+    out = kept.withColumn("text", F.coalesce(m["cleaned"], "text")).drop(judged)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
