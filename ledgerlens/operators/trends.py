@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import TOTAL
 from ..storage import materialize
 from .skew import join_group_stats
 from .summaries import branch_month_summary
@@ -17,60 +16,57 @@ from .summaries import branch_month_summary
 def audit_sample(facts: DataFrame, k: int = 25, seed: int = 7) -> DataFrame:
     """``min(k, n)`` entries per (year, auditor), drawn uniformly without replacement.
 
-    Every entry's key is a hash of the seed and its place in its workbook
-    (``source_file``, ``sheet_row``), and each stratum keeps its ``k`` smallest
-    keys. The rank filter lets Spark keep only ``k`` rows per stratum in each
-    partition before the shuffle, so a large stratum never travels whole. The
-    same seed gives the same sample however Spark deals out the rows.
+    Every entry's key is a hash of the seed, its place in its workbook
+    (``source_file``, ``sheet_row``) and, where it landed several times, the
+    number of the copy. Each stratum keeps its ``k`` smallest keys. The rank
+    filter lets Spark keep only ``k`` rows per stratum in each partition before
+    the shuffle, so a large stratum never travels whole. The same seed gives the
+    same sample however Spark deals out the rows.
     """
-    keyed = facts.withColumn("_key", F.xxhash64(F.lit(int(seed)), "source_file", "sheet_row"))
+    shown = ["year", "auditor", "branch_id", "month", "account_group", "actual", "budget"]
+    copies = facts.groupBy("source_file", "sheet_row", *shown).agg(F.count("*").alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    keyed = each.withColumn("_key", F.xxhash64(F.lit(int(seed)), "source_file", "sheet_row", "_copy"))
     w = Window.partitionBy("year", "auditor").orderBy("_key")
-    return (
-        keyed.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= int(k))
-        .select("year", "auditor", "branch_id", "month", "account_group", "actual", "budget")
-    )
+    return keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= int(k)).select(*shown)
 
 
 # Smoothing ----------------------------------------------------------------------
 
 SMOOTHING = 0.3
-TIMELINE_SCHEMA = "branch_id bigint, year int, month int, rev_actual decimal(28,4), smoothed double"
-
-
-def _smooth_branch(alpha: float):
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        index = pdf["year"].astype("int64") * 12 + pdf["month"].astype("int64") - 1
-        values = pd.Series(pdf["rev_actual"].to_numpy(), index=index.to_numpy())
-        timeline = np.arange(index.min(), index.max() + 1)
-        filled = values.reindex(timeline)
-        zero = type(values.iloc[0])(0) if len(values) else 0
-        filled = filled.where(filled.notna(), zero)
-        smoothed = filled.astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        return pd.DataFrame(
-            {
-                "branch_id": int(pdf["branch_id"].iloc[0]),
-                "year": (timeline // 12).astype("int32"),
-                "month": (timeline % 12 + 1).astype("int32"),
-                "rev_actual": filled.to_numpy(),
-                "smoothed": smoothed.to_numpy(),
-            }
-        )
-
-    return smooth
 
 
 def revenue_trend_smoothing(base: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     """Exponentially smoothed monthly revenue per branch, gaps filled with 0.
 
-    ``s_1 = x_1`` and ``s_t = α·x_t + (1 − α)·s_(t−1)``. The recursion runs per
-    branch in a grouped Pandas UDF; a branch's timeline is bounded by the
-    ledger's time span, and branches are spread over all tasks.
+    ``s_1 = x_1`` and ``s_t = α·x_t + (1 − α)·s_(t−1)``. A branch's timeline is
+    one array, bounded by the ledger's time span, over which the recursion runs.
     """
-    monthly = branch_month_summary(base.where(F.col("month").between(1, 12))).select(
-        "branch_id", "year", "month", "rev_actual"
+    monthly = branch_month_summary(base.where(F.col("month").between(1, 12)))
+    month = F.col("year") * 12 + F.col("month") - 1
+    branches = monthly.groupBy("branch_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(month.alias("at"), "rev_actual"))).alias("revenue"),
+        F.sequence(F.min(month), F.max(month)).alias("months"),
+    )
+    months = F.transform("months", lambda at: F.struct(at.alias("at"), F.coalesce(F.try_element_at("revenue", at), F.lit(0).cast(TOTAL)).alias("x")))
+    nothing = F.array().cast("array<double>")
+
+    def extend(smoothed: Column, month: Column) -> Column:
+        x = month["x"].cast("double")
+        last = F.try_element_at(smoothed, F.lit(-1))
+        return F.concat(smoothed, F.array(F.coalesce(F.lit(alpha) * x + F.lit(1 - alpha) * last, x)))
+
+    rows = branches.select("branch_id", months.alias("months")).select(
+        "branch_id", F.explode(F.arrays_zip("months", F.aggregate("months", nothing, extend).alias("smoothed"))).alias("row")
+    )
+    at = F.col("row.months.at")
+    return rows.select(
+        "branch_id",
+        F.floor(at / 12).cast("int").alias("year"),
+        (at % 12 + 1).alias("month"),
+        F.col("row.months.x").alias("rev_actual"),
+        F.col("row.smoothed").alias("smoothed"),
     )
-    return monthly.groupBy("branch_id").applyInPandas(_smooth_branch(alpha), TIMELINE_SCHEMA)
 
 
 # Forecast -----------------------------------------------------------------------

@@ -95,6 +95,17 @@ def test_audit_sample_sizes_and_membership(spark, folder):
     assert sorted(map(tuple, shuffled), key=repr) == sorted(map(tuple, sample.collect()), key=repr)
 
 
+def test_copies_are_drawn_like_other_entries(spark):
+    """Of an entry that landed twice and one that landed once, each of the three rows has the same chance."""
+    # Made-up entries: many strata of two copies and a single row.
+    columns = "source_file string, sheet_row long, year int, auditor string, branch_id long, month int, account_group string, actual int, budget int"
+    rows = [(f"f{i}", row, 2025, f"a{i}", 1, 1, "g", row, 0) for i in range(1500) for row in (1, 1, 2)]
+    facts = spark.createDataFrame(rows, columns)
+    drawn = trends.audit_sample(facts, k=1, seed=5).groupBy("actual").count().collect()
+    assert abs({r["actual"]: r["count"] for r in drawn}[2] / 1500 - 1 / 3) < 0.05
+    assert trends.audit_sample(facts, k=2).count() == 3000 and trends.audit_sample(facts, k=9).count() == 4500
+
+
 def test_trend_smoothing_matches_recursion(spark, folder):
     monthly = jobs.branch_month_summary(spark, folder).where("month BETWEEN 1 AND 12").toPandas()
     got = jobs.revenue_trend_smoothing(spark, folder).toPandas()
