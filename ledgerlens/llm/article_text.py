@@ -52,13 +52,16 @@ _CELL, _ROW = {"td", "th"}, {"td", "th", "tr"}
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELL, "th": _CELL, "tr": _ROW,
     "tbody": _ROW | {"thead", "tbody"}, "tfoot": _ROW | {"thead", "tbody"}, "body": {"head"},
-}
+}
+
+#: Elements that can be a whole article; others are parts of one.
+_CONTAINERS = frozenset("html body main article section div center form table tbody tr td".split())
 
 # Words in the names of elements that hold no article text: any word that starts so, and whole words.
 _NAME_STARTS = (
     "advert", "breadcrumb", "comment", "consent", "cookie", "disqus", "gdpr", "masthead", "navbar", "navigation", "newsletter",
     "pagination", "popup", "recommend", "related", "sidebar", "sponsor", "subscri", "toolbar",
-)
+)
 _NAMES = frozenset(
     "ad ads alert banner complementary contentinfo dialog footer form header login menu menubar modal nav notice notification"
     " overlay pager promo replies search share sharing signup social widget".split()
@@ -195,7 +198,7 @@ class _Page:
             _Element(
                 tag, node, path, aside, outer.in_link or tag == "a", outer.in_article or tag in ("article", "main"),
                 dropped, place if is_block else outer.block,
-            )
+            )
         )
 
     def candidates(self) -> list[_Block]:
@@ -266,10 +269,6 @@ def article_text(source: str | None) -> str:
     return "\n".join(b.text for b in kept)
 
 
-#: Elements that can be a whole article; others are parts of one.
-_CONTAINERS = frozenset("html body main article section div center form table tbody tr td".split())
-
-
 @F.pandas_udf(T.StringType())
 def _article_texts(sources: pd.Series) -> pd.Series:
     return pd.Series([article_text(s) for s in sources], dtype=object)

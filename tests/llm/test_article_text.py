@@ -65,5 +65,5 @@ def test_pages_keep_their_rows_and_other_columns(spark):
     assert got.columns == ["page_id", "a.b", "text"]
     assert sorted((r[0], r[1], len(r[2])) for r in got.collect()) == [
         (1, "a", 1), (1, "a", 1), (2, None, 0), (3, "b", len((LONG * 9000).strip())),
-    ]
+    ]
     assert extract_articles(pages.limit(0)).count() == 0

@@ -53,7 +53,7 @@ def test_every_step_matches_filtering_in_turn(spark):
     texts = [
         fine, fine, fine, repeated, fine.upper(), fine + " #", repeated.upper() + "$", "short", "SHORT", "", None, " \t\n\x0b ",
         " ".join(WORDS[:99]), " ".join(WORDS[:100]), "é " * 50, " ".join(WORDS * 40), "a\x1cb " * 100, "short", fine,
-    ]
+    ]
     docs = [(40 - i, t, [None, "en", "de", ""][i % 4]) for i, t in enumerate(texts)]
     docs += [docs[0], docs[0], (docs[3][0], fine, "en"), (None, fine, "en"), (None, None, None)]
     labels = [(40 - i, i % 2, None if i % 5 == 0 else i % 3 % 2) for i in range(12)] + [(40, 1, 1), (None, 1, 1)]
