@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from itertools import pairwise
 from typing import NamedTuple
 
 import pandas as pd
@@ -60,14 +61,16 @@ _CONTAINERS = frozenset("html body main article section div center form table tb
 # Words in the names of elements that hold no article text: any word that starts so, and whole words.
 _NAME_STARTS = (
     "advert", "breadcrumb", "comment", "consent", "cookie", "disqus", "gdpr", "masthead", "navbar", "navigation", "newsletter",
-    "pagination", "popup", "recommend", "related", "sidebar", "sponsor", "subscri", "toolbar",
+    "pagination", "popup", "recommend", "related", "repl", "sidebar", "sponsor", "subscri", "toolbar",
 )
 _NAMES = frozenset(
-    "ad ads alert banner complementary contentinfo dialog footer form header login menu menubar modal nav notice notification"
-    " overlay pager promo replies search share sharing signup social widget".split()
+    "ad ads adsbygoogle alert banner complementary contentinfo copyright dialog footer form header login menu menubar modal nav notice notification"
+    " overlay pager promo search share sharing signup social widget".split()
 )
-#: Words that turn a name into a statement about the page, as in "has-sidebar".
-_STATEMENTS = frozenset("has with no without open closed off enabled disabled".split())
+#: Words that turn a name into a statement about the page, as in "has-sidebar" or "tag-cookies".
+_STATEMENTS = frozenset("has with no without open closed off enabled disabled tag category".split())
+#: Parts of a page; a form around one of them is no form of the page but holds it.
+_PAGE_PARTS = frozenset("article header nav footer h2".split())
 
 
 def _is_named_aside(attributes: str) -> bool:
@@ -112,6 +115,7 @@ class _Page:
         self._paths: dict[tuple[int, str], int] = {}
         #: Elements that may turn out to surround the article: their outer one, and whether they do.
         self._outer_aside, self.is_article = [-1], [False]
+        self._is_form = [False]
         self._open = [_Element("", 0, 0, 0, False, False, False, 0)]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
@@ -184,13 +188,17 @@ class _Page:
             node = len(self.tags) - 1
         dropped = outer.dropped or tag in _NEVER or (tag == "header" and not outer.in_article)
         if tag in ("main", "h1"):  # whatever surrounds the headline is no aside
-            while aside and not self.is_article[aside]:
-                self.is_article[aside] = True
-                aside = self._outer_aside[aside]
-            aside = outer.aside
-        elif not dropped and tag not in ("html", "body") and (tag == "form" or _is_named_aside(attributes)):
+            around = aside
+            while around and not self.is_article[around]:
+                self.is_article[around] = True
+                around = self._outer_aside[around]
+        elif tag in _PAGE_PARTS and self._is_form[aside]:
+            self.is_article[aside] = True
+        is_named = tag not in ("html", "body", "main", "h1") and _is_named_aside(attributes)
+        if not dropped and (tag == "form" or is_named):
             self._outer_aside.append(aside)
             self.is_article.append(False)
+            self._is_form.append(tag == "form")
             aside = len(self.is_article) - 1
         place = len(self._open)
         self._places[tag].append(place)
@@ -202,7 +210,7 @@ class _Page:
         )
 
     def candidates(self) -> list[_Block]:
-        """The blocks that may be article text; all if every block stands in a form or has such a name."""
+        """The blocks that may be article text: those outside of asides."""
         hidden = [False] * len(self.is_article)
         for i in range(1, len(hidden)):
             hidden[i] = not self.is_article[i] or hidden[self._outer_aside[i]]
@@ -244,6 +252,10 @@ def article_text(source: str | None) -> str:
     for b in blocks:
         held[b.node] += len(b.text) if b.path in content else 0
         headlines[b.node] += page.tags[b.node] == "h1"
+    if not any(headlines):  # then the first lesser heading right before content is the headline
+        heads = [b.node for b, after in pairwise(blocks) if page.tags[b.node] == "h2" and after.path in content]
+        for node in heads[:1]:
+            headlines[node] = 1
     children = defaultdict(list)
     for node in range(len(page.tags) - 1, 0, -1):  # elements follow their parents
         parent = page.parents[node]

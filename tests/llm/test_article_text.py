@@ -49,6 +49,17 @@ def test_an_unmarked_article_is_found_by_its_tag_paths():
 
 def test_a_page_inside_a_form_keeps_its_article():
     assert article_text(f"<form id='page'><h1>T</h1><div>{LONG}</div></form>") == f"T\n{PARAGRAPH}"
+    assert article_text(f"<form><nav>Menu</nav><h2>T</h2><div>{LONG}</div><form>Search</form></form>").startswith(f"T\n{PARAGRAPH}")
+    assert article_text("<nav>Menu</nav><form><label>Name</label></form>") == ""
+
+
+def test_an_article_without_headline_is_found():
+    page = f"<body><div><span>Some words, by the way.</span></div><article><p>{LONG}</p><p>End.</p></article><div>Some words, as before.</div>"
+    assert article_text(page) == f"{PARAGRAPH}\nEnd."
+
+
+def test_names_about_the_page_are_no_asides():
+    assert article_text(f"<article class='post tag-cookies comments-open'><h2>T</h2><p>{LONG}</p></article>") == f"T\n{PARAGRAPH}"
 
 
 def test_broken_markup_takes_linear_time():
