@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import ReportRules
 from ..operators import facts, kpis, quality
 from ..sources import workbooks
-from ..storage import ReplacedTables, materialize
+from ..storage import ReplacedTables, materialize, write_text_by_key
 from . import landing, report
 
 SCOPE = ["folder"]
@@ -74,7 +74,7 @@ def folder_report_export(
     valid = valid.withColumn("folder", F.coalesce("folder", F.lit("")))
     reports = materialize(report.year_report(valid, SCOPE)).withColumn("folder", F.coalesce("folder", F.lit("")))
     lines = report.multi_year_document(reports, SCOPE)
-    lines.orderBy("folder", "place").select("folder", "line").write.partitionBy("folder").text(documents)
+    write_text_by_key(lines.orderBy("folder", "place").select("folder", "line"), documents)
 
     years = kpis.year_kpis(valid, SCOPE).groupBy("folder").agg(
         F.array_sort(F.collect_list("year")).alias("years"), F.max(F.struct("year", *FIGURES)).alias("active")

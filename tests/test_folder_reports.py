@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens import jobs
+from ledgerlens import jobs, storage
 from ledgerlens.operators import facts, kpis, quality
 from ledgerlens.plans import export, folder_reports, landing
 from ledgerlens.sources import tables, workbooks
-from ledgerlens.storage import ReplacedTables
+from ledgerlens.storage import ReplacedTables, write_text_by_key
 
 from .helpers import assert_same_rows
 
@@ -114,3 +114,28 @@ def test_a_bad_folder_changes_no_other_row(spark, inputs, reported, tmp_path):
     got = folder_reports.folder_report_export(*(inputs | {"sheet_rows": bad}).values(), str(tmp_path)).toPandas()
     assert list(got[got["folder"] == spoiled]["problems"].iloc[0]) == ["no_year"]
     assert_same_rows(got[got["folder"] != spoiled], status[status["folder"] != spoiled])
+
+
+def test_documents_cost_no_process_each(reported):
+    # Hadoop's local file system starts processes for the permissions of a new file and leaves a checksum beside it.
+    files = [f for path in glob.glob(f"{glob.escape(reported[0])}/documents-*") for _, _, names in os.walk(path) for f in names]
+    assert any(f.startswith("part-") for f in files) and not [f for f in files if f.endswith(".crc")]
+
+
+def test_text_by_key_is_laid_out_as_spark_does(spark, tmp_path, monkeypatch):
+    # Made-up names with every character that a partition's folder may not hold as it is.
+    keys = ["", "/a b/c", "/a b/c%2F", "x=1:y", "".join(map(chr, range(1, 128))), "São~é", "last"]
+    rows = [(k, n, None if n == 5 else f"{k.strip()[:3]} {n} ç") for k in keys for n in range(40)]
+    lines = spark.createDataFrame(rows, "key string, n int, line string").repartition(5).orderBy("key", "n").select("key", "line")
+
+    def texts(path):
+        assert all(not f.startswith(".part") or f.endswith(".crc") for _, _, names in os.walk(path) for f in names)
+        found = {d: sorted(glob.glob(f"{glob.escape(os.path.join(path, d))}/part-*")) for d in os.listdir(path) if "=" in d}
+        return {d: b"".join(open(f, "rb").read() for f in parts) for d, parts in found.items()}
+
+    write_text_by_key(lines, str(tmp_path / "tasks"))
+    with monkeypatch.context() as m:
+        m.setattr(storage, "mounted_path", lambda *_: None)  # as for a store that only Spark reaches
+        write_text_by_key(lines, str(tmp_path / "spark"))
+    got = texts(tmp_path / "tasks")
+    assert len(got) == len(keys) and got == texts(tmp_path / "spark")
