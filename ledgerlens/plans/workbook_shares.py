Follow only sales by branch when workbooks are withdrawn

Symptom: workbook_withdrawal_impact spills, because it groups all shares by workbook, month and branch with every amount, which makes hardly fewer rows than there are shares.
Evidence: On 4.2 million ledger entries (0.10 GB) with a 1 GB heap and 6 cores, that grouping wrote 188 of 588 MB spilled to disk; its rows were then read again by six stages.
Fix: Amounts are added up by workbook and month at once. Branches are followed only for the sales entries of months that count, which is all that the branch count needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 886 s, shuffle 4.95 -> 2.97 GB, spill 0.11 -> 0.00 GB, read 3.19 -> 1.71 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 1008 -> 906 MB; at 6 GB of input CPU 5945 -> 3484 s, shuffle 32.45 -> 18.53 GB, spill 6.50 -> 0.00 GB, read 22.41 -> 12.80 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1082 -> 906 MB; with hot keys, at 1 GB of input CPU 1067 -> 751 s, shuffle 4.58 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.58 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 874 -> 872 MB.

@@ -54,12 +54,11 @@ def base_from_shares(shares: DataFrame, directory: DataFrame, rules: ReportRules
 
 
 def _amounts() -> list[Column]:
-    """The four measures, the number of revenue entries and that of positive ones."""
+    """The four measures, the number of positive revenue entries and that of all entries."""
     rev = F.col("is_revenue")
     return [
         *[total(F.when(rev, F.col(c))).alias(f"rev_{c}") for c in ("actual", "budget")],
         *[total(F.when(~rev, F.col(c))).alias(f"exp_{c}") for c in ("actual", "budget")],
-        F.coalesce(F.sum(F.when(rev, F.col("entries"))), F.lit(0)).alias("sales"),
         F.coalesce(F.sum(F.when(rev, F.col("positives"))), F.lit(0)).alias("positives"),
         F.sum("entries").alias("entries"),
     ]
@@ -77,14 +76,12 @@ def withdrawal_impact(shares: DataFrame, directory: DataFrame, rules: ReportRule
     are null.
     """
     kept = facts.kept_totals(shares, directory, rules).withColumn("branch", F.struct("branch_id"))
-    cells = materialize(kept.groupBy(WORKBOOK, "year", "month", "branch").agg(*_amounts()))
-    sums = [F.sum(c).alias(c) for c in (*MEASURES, "sales", "positives", "entries")]
+    own = materialize(kept.groupBy(WORKBOOK, "year", "month").agg(*_amounts()))
 
     # One row for each month of the ledger's time span.
-    months = cells.groupBy("year", "month").agg(*sums)
+    months = own.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in (*MEASURES, "positives", "entries")])
     months = months.withColumn("counts", F.col("month").isNotNull() & (F.col("positives") > 0))
     whole = months.select("year", "month", "counts", *[F.col(c).alias(f"all_{c}") for c in (*MEASURES, "positives")])
-    own = cells.groupBy(WORKBOOK, "year", "month").agg(*sums)
     # Entries without a month count in a year's budget only.
     own = own.join(F.broadcast(whole), own["year"].eqNullSafe(whole["year"]) & own["month"].eqNullSafe(whole["month"])).drop(whole["year"], whole["month"])
     own = materialize(own.withColumn("lost", F.col("counts") & (F.col("positives") == F.col("all_positives"))))
@@ -103,7 +100,9 @@ def withdrawal_impact(shares: DataFrame, directory: DataFrame, rules: ReportRule
 
     # Branches that would have no sales entry left in a month that still counts.
     lost = own.where("lost").select(WORKBOOK, "year", "month")
-    by_branch = cells.join(F.broadcast(months.where("counts").select("year", "month")), ["year", "month"])
+    # Only sales entries matter here, a small part of the shares.
+    sold = kept.where("is_revenue").join(F.broadcast(months.where("counts").select("year", "month")), ["year", "month"])
+    by_branch = materialize(sold.groupBy(WORKBOOK, "year", "month", "branch").agg(F.sum("entries").alias("sales")))
     with_month = by_branch.select("year", "month", "branch", "sales").join(lost, ["year", "month"])
     without = by_branch.join(lost, [WORKBOOK, "year", "month"], "left_anti")
     leaving_sales = (
@@ -111,9 +110,8 @@ def withdrawal_impact(shares: DataFrame, directory: DataFrame, rules: ReportRule
         .unionByName(without.select(WORKBOOK, "year", "branch", "sales"))
         .groupBy(WORKBOOK, "year", "branch")
         .agg(F.sum("sales").alias("less"))
-        .where("less > 0")
     )
-    sales = by_branch.groupBy("year", "branch").agg(F.sum("sales").alias("sales"), F.count_distinct(WORKBOOK).alias("workbooks")).where("sales > 0")
+    sales = by_branch.groupBy("year", "branch").agg(F.sum("sales").alias("sales"), F.count_distinct(WORKBOOK).alias("workbooks"))
     gone = join_group_stats(leaving_sales, sales, ["year", "branch"], "workbooks", [WORKBOOK]).where("less = sales")
     gone = gone.groupBy(WORKBOOK, "year").agg(F.count("*").alias("less_branches"))
 

@@ -1,5 +1,6 @@
 """Shares of workbooks: replaced alone, adding up to the report, and withdrawn one at a time."""
 
+import dataclasses
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from ledgerlens import jobs
 from ledgerlens.operators import facts, kpis
 from ledgerlens.plans import workbook_shares as shares
 from ledgerlens.sources import tables
+from ledgerlens.storage import materialize
 
 from .helpers import assert_same_rows
 
@@ -53,6 +55,35 @@ def test_figures_without_each_workbook(spark, report, tmp_path):
                 assert row.period is None and row.branch_count != row.branch_count
 
 
+def test_only_sales_are_followed_by_branch(spark, report, tmp_path, monkeypatch):
+    ledger, directory, rules = report
+    ledger, written = split_up(ledger), []
+    monkeypatch.setattr(shares, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    shares.store_shares(ledger, str(tmp_path))
+    stored = shares.read_shares(spark, str(tmp_path))
+    shares.withdrawal_impact(stored, directory, rules)
+    (by_branch,) = [df for df in written if "branch" in df.columns]
+    assert by_branch.columns == ["source_file", "year", "month", "branch", "sales"]
+    sales = facts.kept_totals(stored, directory, rules).where("is_revenue AND month IS NOT NULL")
+    assert 0 < by_branch.count() <= sales.select("source_file", "year", "month", "branch_id").distinct().count()
+
+
+def test_sales_without_a_branch_or_month_and_repeated_rows(spark, report, tmp_path):
+    _, directory, rules = report
+    rules = dataclasses.replace(rules, excluded_regions=())
+    sale, cost = next(iter(rules.revenue_groups)), None
+    rows = [
+        ("a", 2025, 1, None, sale, 5), ("a", 2025, 1, None, sale, 5), ("a", 2025, 2, None, sale, 7), ("a", 2025, None, None, sale, 1),
+        ("b", 2025, 1, None, sale, -2), ("b", 2025, 2, None, cost, 3), ("b", None, 1, None, sale, 4), ("b", 2026, 1, None, cost, None),
+    ]
+    ledger = spark.createDataFrame(rows, "source_file string, year int, month int, branch_id bigint, account_group string, actual int")
+    ledger = ledger.withColumns({"actual": F.col("actual").cast("decimal(18,4)"), "budget": F.lit(1).cast("decimal(18,4)")})
+    shares.store_shares(ledger, str(tmp_path))
+    got = shares.withdrawal_impact(shares.read_shares(spark, str(tmp_path)), directory, rules).collect()
+    found = {(r.source_file, r.year): (r.branch_count, r.rev_actual, r.exp_actual, r.lost_months) for r in got}
+    assert found == {("a", 2025): (0, 0, 0, [1, 2]), ("b", 2025): (1, 17, 0, []), ("b", 2026): (None, None, None, [])}
+
+
 def test_a_workbook_landed_again_replaces_its_own_share(spark, report, tmp_path):
     ledger, directory, rules = report
     ledger, target = split_up(ledger), str(tmp_path)
