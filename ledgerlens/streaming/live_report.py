Read each batch of the live report once

Symptom: stream_live_report read every arriving ledger row twice, once for its amounts and once more to find the directory lines among them, and joined the stored totals to a copy of the new ones.
Evidence: On 4.2 million entries in one batch two stages scanned the whole input, with columns that no section uses; the join held 369 MB in a task.
Fix: Entries and directory lines are reduced in one pass over the needed columns. A flag in the sums marks totals that changed, in place of the join, and only years that the batch did not touch are searched for entries of changed branches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 669 s, shuffle 2.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.13 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3711 -> 3030 s, shuffle 18.02 -> 13.33 GB, spill 2.66 -> 2.72 GB, read 22.93 -> 13.24 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 793 -> 632 s, shuffle 2.63 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -66,6 +66,12 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(*keys, "new.*", F.col("new").isNull().alias("gone"))
 
 
+def arrivals(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows of both tables in one, with what the report needs of an entry or with a ``line``."""
+    needed = entries.select(*facts.LEDGER_KEYS, "actual", "budget")
+    return needed.unionByName(lines.select(F.struct(*DIRECTORY_COLUMNS).alias("line")), allowMissingColumns=True)
+
+
 class LiveReport:
     """The stored totals, directory lines and section rows, and how a batch changes them."""
 
@@ -81,27 +87,31 @@ class LiveReport:
 
     def add(self, batch: int, entries: DataFrame, lines: DataFrame) -> None:
         """Take in a batch. Everything is made from what was stored before it, so it may be repeated."""
-        arrived = materialize(facts.entry_totals(entries.where(facts.year_filter(self._rules))))
-        keys = list(facts.LEDGER_KEYS)
-        touched = arrived.select(*keys)
+        self.take_in(batch, arrivals(entries, lines))
+
+    def take_in(self, batch: int, arrived: DataFrame) -> None:
+        """:meth:`add` for the :func:`arrivals` of a batch, which are read once."""
+        reported = arrived.where(F.col("line").isNotNull() | facts.year_filter(self._rules))
+        # A line is a group of its own.
+        found = materialize(facts.entry_totals(reported, ["line"]))
+        arrived, lines = found.where("line IS NULL").drop("line"), found.where("line IS NOT NULL").select("line.*")
         # At most one row for each year of the ledger, here and below.
         years = [r["year"] for r in arrived.select("year").distinct().collect()]
         before = self._totals.read(batch).where(F.col("year").isin(years))
-        sums = before.unionByName(arrived).groupBy(*keys).agg(
-            *[F.sum(c).alias(c) for c in ("actual", "budget", "actual_entries", "entries")], F.bool_or("has_positive").alias("has_positive")
+        sums = before.withColumn("touched", F.lit(False)).unionByName(arrived.withColumn("touched", F.lit(True)))
+        sums = sums.groupBy(*facts.LEDGER_KEYS).agg(
+            *[F.sum(c).alias(c) for c in ("actual", "budget", "actual_entries", "entries")],
+            *[F.bool_or(c).alias(c) for c in ("has_positive", "touched")],
         )
-        same = F.lit(True)
-        for key in keys:
-            same = same & sums[key].eqNullSafe(touched[key])
-        self._totals.write(batch, sums.join(touched, same, "left_semi"))
+        self._totals.write(batch, sums.where("touched"))
 
         known = self._lines.read(batch)
-        latest = latest_branches(known.unionByName(lines.select(*DIRECTORY_COLUMNS))).select(*DIRECTORY_COLUMNS)
+        latest = latest_branches(known.unionByName(lines)).select(*DIRECTORY_COLUMNS)
         new_lines = materialize(changed_rows(known, latest, ["branch_id"]))
         self._lines.write(batch, new_lines)
 
         totals = self._totals.read(batch + 1)
-        moved = totals.join(new_lines.select("branch_id"), "branch_id", "left_semi")
+        moved = totals.where(~F.col("year").isin(years)).join(new_lines.select("branch_id"), "branch_id", "left_semi")
         years = sorted({*years, *(r["year"] for r in moved.select("year").distinct().collect())})
         if not years:
             return
@@ -114,13 +124,9 @@ def stream_live_report(entries: DataFrame, lines: DataFrame, rules: ReportRules,
     """Take in all that has arrived in both streams and return the sections' rows."""
     spark = entries.sparkSession
     live = LiveReport(spark, rules, state_dir)
-    arrivals = entries.select(F.struct("*").alias("entry")).unionByName(lines.select(F.struct("*").alias("line")), allowMissingColumns=True)
-
-    def add(batch: DataFrame, number: int) -> None:
-        live.add(number, batch.where("entry IS NOT NULL").select("entry.*"), batch.where("line IS NOT NULL").select("line.*"))
-
     query = (
-        arrivals.writeStream.foreachBatch(add)
+        arrivals(entries, lines)
+        .writeStream.foreachBatch(lambda arrived, batch: live.take_in(batch, arrived))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()

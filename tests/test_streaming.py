@@ -5,11 +5,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens import jobs
 from ledgerlens.config import load_rules
 from ledgerlens.operators import directory as dir_ops
+from ledgerlens.operators import facts
 from ledgerlens.sources import tables
 from ledgerlens.storage import KeyedTable
 from ledgerlens.streaming import ledger_stream as ls
@@ -143,6 +145,39 @@ def test_live_report_of_mixed_arrivals_equals_batch(spark, odd, tmp_path):
     assert_same_rows(run().toPandas(), expected)
 
 
+def test_the_live_report_reads_what_arrives_once(spark, odd, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(branch_id):
+        read.add(1)
+        return branch_id
+
+    ledger = ls.ledger_stream(spark, odd, "ledger_entries.parquet").withColumn("branch_id", counted("branch_id"))
+    directory = ls.directory_stream(spark, odd, "branch_directory.parquet")
+    live_report.stream_live_report(ledger, directory, _static(spark, odd)[1], str(tmp_path))
+    assert read.value == tables.read_ledger(spark, odd).count()
+
+
+def test_live_report_of_missing_keys_and_repeated_lines(spark, odd, tmp_path):
+    rules = _static(spark, odd)[1]
+    sale = rules.revenue_groups[0]
+    rows = [(2025, 1, 1, sale, 5), (2025, 1, 1, sale, 5), (2025, None, 1, None, 2), (2025, 1, None, None, 3), (None, 1, 1, sale, 7), (2025, 1, 2, "x", None)]
+    ledger = spark.createDataFrame(rows, "year int, month int, branch_id bigint, account_group string, actual int")
+    ledger = ledger.withColumns({"actual": F.col("actual").cast("decimal(18,4)"), "budget": F.lit(1).cast("decimal(18,4)")})
+    first, later = [(1, 1, "north"), (1, 1, "north"), (2, None, "south")], [(4, 1, None), (3, 1, "west"), (5, 2, "east")]
+
+    def lines(of):
+        found = spark.createDataFrame(of, "row_no bigint, branch_id bigint, region string")
+        return found.withColumns({c: F.lit(None).cast(t) for c, t in tables.DIRECTORY_COLUMNS.items() if c not in found.columns})
+
+    live = live_report.LiveReport(spark, rules, str(tmp_path))
+    for batch, (entries, of) in enumerate([(ledger, first), (ledger, first), (ledger.limit(0), later)]):
+        live.add(batch, entries, lines(of))
+        now = facts.report_base(ledger.unionByName(ledger) if batch else ledger, lines(first + later if batch == 2 else first), rules)
+        assert_same_rows(live.sections.read().toPandas(), live_report.all_sections(now).toPandas(), tol=0)
+
+
 def test_a_repeated_batch_of_the_live_report_changes_nothing(spark, odd, tmp_path):
     ledger, directory = tables.read_ledger(spark, odd), tables.read_directory(spark, odd)
     live = live_report.LiveReport(spark, _static(spark, odd)[1], str(tmp_path))
